@@ -17,10 +17,11 @@ from quarry.operators import aggregations as A
 from quarry.operators import quality as Q
 from quarry.operators import relational as R
 from quarry.plans import builds, taxi
-from quarry.schemas import TAXI_ZONES
+from quarry.schemas import FHV_TRIPS, TAXI_ZONES
 from quarry.session import prepare, work_dir
-from quarry.sources.files import read_table, table_path
-from quarry.sources.sinks import materialize_table, materialize_view, write_single_file
+from quarry.sources.convert import convert_csv_once, convert_months, converted_counts
+from quarry.sources.files import read_csv_inferred, read_table, table_path
+from quarry.sources.sinks import materialize_table, materialize_view, write_parquet, write_single_file
 
 
 def _fleets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -169,3 +170,33 @@ def taxi_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     result = builds.taxi_star_build(green, yellow, zones_seed(spark, data_dir),
                                     work_dir(spark, "taxi_star_build", data_dir))
     return result.row_counts(spark)
+
+
+# -- file conversions -------------------------------------------------------------
+
+def hired_trips_from_csv(spark: SparkSession, csv_path: str, parquet_dir: str,
+                         licence: str = "HV0003") -> DataFrame:
+    """Convert the for-hire trip CSV to Parquet (24 files) unless a finished
+    conversion exists, then list one licensee's trips from the Parquet."""
+    prepare(spark)
+    trips = convert_csv_once(spark, csv_path, parquet_dir, FHV_TRIPS, files=24)
+    return taxi.hired_trips(trips, licence)
+
+
+def zones_from_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Read the zone lookup from a headered CSV with inferred types and store it
+    as Parquet, overwriting."""
+    prepare(spark)
+    return write_parquet(read_csv_inferred(spark, csv_path), out_path)
+
+
+def convert_trip_months(spark: SparkSession, raw_dir: str, out_dir: str,
+                        taxi_types=("green", "yellow"), years=(2024,),
+                        months=tuple(range(1, 13))) -> DataFrame:
+    """Convert monthly trip CSVs to Parquet folders (4 files each), skipping
+    finished and missing months; returns the row count of every folder."""
+    prepare(spark)
+    outcomes = convert_months(spark, raw_dir, out_dir, taxi_types, years, months, files=4)
+    if not any(v in ("done", "skipped") for v in outcomes.values()):
+        return spark.createDataFrame([], "taxi_type string, year int, month int, row_count bigint")
+    return converted_counts(spark, out_dir)

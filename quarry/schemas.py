@@ -9,8 +9,21 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+# Simple type names used in the declarations below.
+_TYPES = {
+    "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+    "string": T.StringType(), "boolean": T.BooleanType(), "date": T.DateType(),
+    "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """``"name type, name type"`` to a StructType of nullable fields."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 # Green (street-hail and dispatch) trips, 20 columns.

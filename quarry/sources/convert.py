@@ -28,7 +28,7 @@ from quarry.sources.files import path_exists, read_csv_typed
 log = logging.getLogger("quarry")
 
 
-def raw_month_path(raw: str, taxi_type: str, year: int, month: int) -> str | None:
+def raw_month_path(raw: str, taxi_type: str, year: int, month: int) -> str:
     base = f"{raw.rstrip('/')}/{taxi_type}_tripdata_{year:04d}-{month:02d}"
     return base + ".csv.gz"
 
@@ -68,6 +68,16 @@ def convert_months(spark: SparkSession, raw: str, out: str, taxi_types: Sequence
         return dict(zip(tasks, results))
 
 
+def convert_csv_once(spark: SparkSession, csv_path: str, out: str, schema: T.StructType,
+                     files: int = 24) -> DataFrame:
+    """Convert one headered CSV to Parquet in ``files`` files unless the output
+    already carries a success marker; return the Parquet table."""
+    if not path_exists(spark, f"{out.rstrip('/')}/_SUCCESS"):
+        df = read_csv_typed(spark, csv_path, schema, mode="FAILFAST")
+        df.repartition(files).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def converted_counts(spark: SparkSession, out: str, schema: T.StructType | None = None) -> DataFrame:
     """Row count per converted folder: ``taxi_type, year, month, row_count``.
 

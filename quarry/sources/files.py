@@ -121,6 +121,11 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     fs, src = _fs_path(spark, source)
     _, dst = _fs_path(spark, target)
