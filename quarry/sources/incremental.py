@@ -52,6 +52,9 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
     """Replace the rows of ``target`` whose ``key`` is in ``[start, end)`` by
     the rows of ``df`` in that window; return the whole stored table.
 
+    The returned frame reads the table as it is after this call; a later
+    replace of the same table needs a fresh read.
+
     ``key`` is a timestamp or a date column.  A date key needs midnight bounds.
     ``full_refresh`` rebuilds the table from ``df`` alone.
     """
