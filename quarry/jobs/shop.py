@@ -72,8 +72,12 @@ def shop_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's declared data tests over staging and the stored marts."""
     prepare(spark)
-    return builds.shop_checks_report(_models(spark, data_dir))
+    result = builds.shop_marts_build(*(read_shop(spark, data_dir, n) for n in (
+        "shop_customers", "shop_orders", "shop_order_items", "shop_products", "shop_supplies")),
+        root=work_dir(spark, "shop_checks_report", data_dir))
+    return result.check_frame(spark).select("check_name", "violations", "status")
 
 
 def customer_monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

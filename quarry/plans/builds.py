@@ -40,6 +40,12 @@ class BuildResult:
             out = out.unionByName(p)
         return out
 
+    def check_frame(self, spark: SparkSession) -> DataFrame:
+        """The collected check results as ``asset, check_name, violations, status``."""
+        rows = [(r["asset"], r["check_name"], r["violations"], r["status"]) for r in self.checks]
+        return spark.createDataFrame(rows, "asset string, check_name string, violations bigint, "
+                                           "status string")
+
 
 class _Runner:
     """Runs models in order, evaluates their checks and tracks failures."""
@@ -158,39 +164,6 @@ def football_marts_build(plays_raw: DataFrame, roster: DataFrame, teams_raw: Dat
     return BuildResult(run.tables, run.checks, run.skipped)
 
 
-def football_checks_report(plays_raw: DataFrame, roster: DataFrame, teams_raw: DataFrame) -> DataFrame:
-    """Every declared football check over sources, staging, dimensions, fact and
-    marts, evaluated together: ``asset, check_name, violations, status``."""
-    typed = football.plays_typed(plays_raw)
-    stg_plays = football.stg_plays(typed)
-    stg_players = football.stg_players(roster)
-    stg_teams = football.stg_teams(teams_raw)
-    dim_players = football.dim_players(stg_players)
-    fact = football.fct_plays(stg_plays, stg_teams)
-    assets = [
-        ("source.plays", typed, football_source_checks("plays")),
-        ("source.players", roster, football_source_checks("players")),
-        ("source.teams", teams_raw, football_source_checks("teams")),
-        ("stg_nfl__plays", stg_plays, FOOTBALL_CHECKS["stg_plays"]),
-        ("stg_nfl__players", stg_players, FOOTBALL_CHECKS["stg_players"]),
-        ("stg_nfl__teams", stg_teams, FOOTBALL_CHECKS["stg_teams"]),
-        ("dim_players", dim_players, FOOTBALL_CHECKS["dim_players"]),
-        ("dim_teams", football.dim_teams(stg_teams), FOOTBALL_CHECKS["dim_teams"]),
-        ("fct_plays", fact, FOOTBALL_CHECKS["fct_plays"]),
-        ("mart_team_season_performance", football.team_season_performance(fact),
-         FOOTBALL_CHECKS["team_season_performance"]),
-        ("mart_quarterback_season", football.quarterback_season(fact, dim_players),
-         FOOTBALL_CHECKS["quarterback_season"]),
-        ("mart_weekly_play_trends", football.weekly_play_trends(fact),
-         FOOTBALL_CHECKS["weekly_play_trends"]),
-    ]
-    reports = [Q.check_report(df, checks, asset=name) for name, df, checks in assets]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 # -- shop ------------------------------------------------------------------------------------
 
 def shop_checks(stg_orders: DataFrame, stg_items: DataFrame, orders_mart: DataFrame,
@@ -241,16 +214,6 @@ def shop_models(customers: DataFrame, orders: DataFrame, items: DataFrame, produ
             "shop_orders": orders_mart, "shop_customers": customers_mart}
 
 
-def shop_checks_report(models: dict[str, DataFrame]) -> DataFrame:
-    groups = shop_checks(models["stg_orders"], models["stg_order_items"], models["shop_orders"],
-                         models["shop_customers"])
-    reports = [Q.check_report(df, checks) for df, checks in groups]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def shop_marts_build(customers: DataFrame, orders: DataFrame, items: DataFrame,
                      products: DataFrame, supplies: DataFrame, root: str) -> BuildResult:
     """Seeds to staging views and five stored marts; checks are reported."""
@@ -271,3 +234,17 @@ def shop_marts_build(customers: DataFrame, orders: DataFrame, items: DataFrame,
     for df, checks in shop_checks(stg_orders, stg_items, orders_mart, customers_mart):
         run.check("shop", df, checks)
     return BuildResult(run.tables, run.checks, run.skipped)
+
+
+# -- contacts seed ------------------------------------------------------------------
+
+# Networking channels the contacts seed accepts.
+CONTACT_CHANNELS = ["LinkedIn", "Twitter", "Facebook", "Instagram"]
+
+CONTACT_CHECKS = [Q.not_null("name"), Q.not_null("networking_through"),
+                  Q.accepted_values("networking_through", CONTACT_CHANNELS), Q.not_null("position")]
+
+
+def contacts_seed_report(contacts: DataFrame) -> DataFrame:
+    """Checks of the contacts seed: required fields and allowed channels."""
+    return Q.check_report(contacts, CONTACT_CHECKS, asset="raw.seed")

@@ -152,10 +152,13 @@ def customer_monthly_cohorts(orders: DataFrame) -> DataFrame:
     grid = with_cohort.groupBy("cohort_month", "months_since").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.sum("orders").cast("long").alias("orders"))
-    size = grid.where(F.col("months_since") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size"))
-    return grid.join(size, "cohort_month", "left").select(
-        "cohort_month", "months_since", "cohort_size", "active_customers", "orders")
+    # Every customer is active in month 0 of its cohort, so the cohort size is
+    # that cell; the grid holds one row per cohort and month, so this window
+    # is small.
+    per_cohort = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(per_cohort)
+    return grid.select("cohort_month", "months_since", size.alias("cohort_size"),
+                       "active_customers", "orders")
 
 
 def product_daily_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -155,3 +155,19 @@ def test_fct_trips_collapses_rows_differing_in_unhashed_columns(spark):
     facts = taxi.fct_trips(union).collect()
     assert len(facts) == 1 and facts[0].payment_type == "Credit card"
     assert facts[0].trip_type == 1 and facts[0].ehail_fee == D(0)
+
+
+def test_contacts_seed_checks(spark, scratch):
+    import os
+
+    from quarry.plans import builds
+    from quarry.sources.files import load_seed
+
+    path = os.path.join(scratch, "seed.csv")
+    with open(path, "w") as f:  # made-up contacts for the test
+        f.write("name,networking_through,position,contact_date\nY,LinkedIn,SDE,2024-01-01\n"
+                "B,Fax,,2024-01-02\n")
+    seed = load_seed(spark, path, S.CONTACTS)
+    got = {r.check_name: (r.violations, r.status) for r in builds.contacts_seed_report(seed).collect()}
+    assert got == {"not_null:name": (0, "pass"), "not_null:networking_through": (0, "pass"),
+                   "accepted_values:networking_through": (1, "fail"), "not_null:position": (1, "fail")}
