@@ -21,9 +21,15 @@ DEFAULT_BROADCAST_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table has grown far beyond the bound.
+    When the optimized plan already proves a row bound (rows given inline, a
+    limit, a global aggregate) that bound is used.  Otherwise the check reads
+    at most ``max_rows + 1`` rows, so it stays cheap even when the table has
+    grown far beyond the bound.
     """
+    known = df._jdf.queryExecution().optimizedPlan().maxRows()
+    if known.isDefined():
+        n = known.get()
+        return F.broadcast(df) if n <= max_rows else df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -208,7 +208,7 @@ def shop_models(customers: DataFrame, orders: DataFrame, items: DataFrame, produ
     supplies_mart = shop.shop_supplies(supplies)
     items_mart = shop.shop_order_items(stg_items, stg_orders, products_mart, supplies_mart)
     orders_mart = shop.shop_orders(stg_orders, items_mart)
-    customers_mart = shop.shop_customers(customers, orders_mart)
+    customers_mart = shop.shop_customers(customers, shop.order_summary(stg_orders, items_mart))
     return {"stg_orders": stg_orders, "stg_order_items": stg_items, "shop_products": products_mart,
             "shop_supplies": supplies_mart, "shop_order_items": items_mart,
             "shop_orders": orders_mart, "shop_customers": customers_mart}

@@ -68,8 +68,14 @@ STAGING_COLUMNS = [*TRIP_KEY, "taxi_type", "payment_type_name"]
 
 
 def payment_lookup(spark: SparkSession) -> DataFrame:
-    """The payment code seed: ``payment_type_id, payment_type_name``."""
-    return spark.createDataFrame(PAYMENT_LOOKUP_ROWS, PAYMENT_LOOKUP)
+    """The payment code seed: ``payment_type_id, payment_type_name``.
+
+    Built as an inline relation, so the planner knows its row count and the
+    broadcast check needs no job.
+    """
+    values = ", ".join(f"({code}, '{name}')" for code, name in PAYMENT_LOOKUP_ROWS)
+    seed = spark.sql(f"SELECT * FROM VALUES {values} AS t(payment_type_id, payment_type_name)")
+    return seed.select(*[seed[f.name].cast(f.dataType).alias(f.name) for f in PAYMENT_LOOKUP.fields])
 
 
 PAYMENT_LOOKUP_CHECKS = [Q.not_null("payment_type_id"), Q.unique("payment_type_id")]

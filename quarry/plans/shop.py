@@ -97,9 +97,9 @@ def shop_order_items(items: DataFrame, orders: DataFrame, products: DataFrame,
                       "product_price", "is_food_item", "is_drink_item", "supply_cost")
 
 
-def shop_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Each staged order with item counts, cost and subtotal from its items,
-    food and drink flags and its sequence number for the customer."""
+def order_summary(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Each staged order with item counts, cost and subtotal from its items and
+    food and drink flags (the order mart without its sequence number)."""
     with_items = summary_join(orders, order_items, "order_id", [
         F.sum("supply_cost").cast(MONEY).alias("order_cost"),
         F.sum("product_price").cast(MONEY).alias("order_items_subtotal"),
@@ -107,13 +107,22 @@ def shop_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
         count_where(F.col("is_drink_item")).alias("count_drink_items"),
         F.count(F.lit(1)).alias("count_order_items"),
     ])
-    flagged = with_items.withColumns({
+    return with_items.withColumns({
         "is_food_order": F.col("count_food_items") > 0,
         "is_drink_order": F.col("count_drink_items") > 0,
     })
-    return sequence_number(flagged, ["customer_id"],
+
+
+def shop_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Each staged order with item counts, cost and subtotal from its items,
+    food and drink flags and its sequence number for the customer.
+
+    Numbering splits customers with very many orders by order-date ranges, so
+    one customer never lands whole in one task.
+    """
+    return sequence_number(order_summary(orders, order_items), ["customer_id"],
                            [F.asc_nulls_first("order_date"), F.asc_nulls_first("order_id")],
-                           "customer_order_number")
+                           "customer_order_number", split_column="order_date")
 
 
 def shop_customers(customers: DataFrame, orders_mart: DataFrame) -> DataFrame:

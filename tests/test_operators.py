@@ -111,3 +111,24 @@ def test_check_report_statuses(spark):
                    "unique:k": (0, "pass"), "row_count_greater_than_zero": (0, "pass")}
     empty = spark.createDataFrame([], "k int")
     assert Q.check_report(empty, [Q.not_empty()]).first()["violations"] == 1
+
+
+def test_sequence_number_splits_hot_keys_without_changing_numbers(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [("hot", dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(300)), f"o{i:05d}")
+            for i in range(3000)]
+    rows += [(None, dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(30)), f"n{i:05d}")
+             for i in range(400)]
+    rows += [(f"c{i % 50}", dt.date(2024, 2, 1) + dt.timedelta(days=i % 9), f"x{i:05d}")
+             for i in range(500)]
+    rows += [("hot", None, "z00001"), ("hot", dt.date(2024, 1, 5), "o00003")]  # NULL date, tie
+    df = spark.createDataFrame(rows, "c string, d date, o string")
+    order = [F.asc_nulls_first("d"), F.asc_nulls_first("o")]
+    plain = {(r["c"], r["o"], r["d"]): r["n"] for r in
+             W.sequence_number(df, ["c"], order, "n").collect()}
+    split = W.sequence_number(df, ["c"], order, "n", split_column="d", max_group_rows=100, buckets=8)
+    got = [(r["c"], r["o"], r["d"], r["n"]) for r in split.collect()]
+    assert len(got) == len(rows)
+    assert {(c, o, d): n for c, o, d, n in got} == plain
