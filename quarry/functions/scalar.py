@@ -7,6 +7,7 @@ never leave the JVM.  Each takes and returns a :class:`~pyspark.sql.Column`
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -54,6 +55,22 @@ def col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A literal for comparing with zoneless timestamps and dates.
+
+    A ``datetime`` becomes a ``timestamp_ntz`` built from its text, so the
+    value never passes through the Python process's or the session's time
+    zone; a ``date`` stays a date; text is cast to ``timestamp_ntz``.
+    """
+    if isinstance(value, dt.datetime):
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    if isinstance(value, dt.date):
+        return F.lit(value)
+    if isinstance(value, str):
+        return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def surrogate_key(columns: Iterable[ColumnLike]) -> Column:
     """Never-NULL MD5 key over the text forms of the columns joined by ``-``.
 

@@ -165,11 +165,6 @@ def _key_violations(df: DataFrame, check: Check) -> DataFrame:
     return bad.agg(F.count(F.lit(1)).alias("violations"))
 
 
-def _status(level: str) -> Column:
-    failed = F.lit("warn") if level == WARN else F.lit("fail")
-    return F.when(F.col("violations") == 0, F.lit("pass")).otherwise(failed)
-
-
 def check_report(df: DataFrame, checks: Sequence[Check], **tags: str) -> DataFrame:
     """Evaluate checks of one table: ``(tags..., check_name, violations, status)``.
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.scalar import ColumnLike, col, safe_parse_date
+from quarry.functions.scalar import ColumnLike, col, ntz_literal, safe_parse_date
 
 
 # -- projections --------------------------------------------------------------
@@ -81,16 +81,10 @@ def filter_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _literal(value):
-    if isinstance(value, (dt.date, dt.datetime)):
-        return F.lit(value)
-    return F.lit(value)
-
-
 def date_range(df: DataFrame, column: str, start, end) -> DataFrame:
     """Half-open window ``start <= column < end``."""
     c = F.col(column)
-    return df.where((c >= _literal(start)) & (c < _literal(end)))
+    return df.where((c >= ntz_literal(start)) & (c < ntz_literal(end)))
 
 
 def recent_records(df: DataFrame, column: str, days: int = 7,

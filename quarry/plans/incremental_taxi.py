@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions import PAYMENT_LOOKUP_ROWS
+from quarry.functions import PAYMENT_LOOKUP_ROWS, ntz_literal
 from quarry.operators import quality as Q
 from quarry.operators.joins import lookup_join
 from quarry.operators.relational import filter_null, union_by_name
@@ -109,7 +109,7 @@ def ingest_trips(spark: SparkSession, base: str, start, end,
 
 def _window_filter(df: DataFrame, column: str, start, end) -> DataFrame:
     c = F.col(column)
-    return df.where((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
+    return df.where((c >= ntz_literal(start)) & (c < ntz_literal(end)))
 
 
 def clean_trips(ingested: DataFrame, payments: DataFrame, start, end) -> DataFrame:

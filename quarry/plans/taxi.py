@@ -18,6 +18,7 @@ from quarry.functions import (
     base_id,
     month_start,
     month_start_date,
+    ntz_literal,
     payment_description,
     safe_divide,
     surrogate_key,
@@ -207,8 +208,7 @@ def _anomaly_flags(df: DataFrame, optional_parts: list[str],
         parts = parts + F.coalesce(F.col(c), F.lit(0.0))
     return {
         "dropoff_before_pickup": dropoff < pickup,
-        "outside_span": (pickup < F.lit(span_start).cast("timestamp_ntz"))
-        | (pickup >= F.lit(span_end).cast("timestamp_ntz")),
+        "outside_span": (pickup < ntz_literal(span_start)) | (pickup >= ntz_literal(span_end)),
         "zero_distance": F.col("trip_distance") == 0,
         "negative_fare": F.col("fare_amount") < 0,
         "total_mismatch": complete & (F.abs(F.col("total_amount") - parts) > 0.005),

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.scalar import ntz_literal
 from quarry.sources.files import delete_path, list_dir, path_exists
 
 DAY_COLUMN = "__day"
@@ -65,8 +66,8 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
     is_date = dict(df.dtypes)[key] == "date"
     if is_date and (start.time() != dt.time(0) or end.time() != dt.time(0)):
         raise ValueError("a date key needs window bounds at midnight")
-    lo = F.lit(start.date()) if is_date else F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end.date()) if is_date else F.lit(end).cast("timestamp_ntz")
+    lo = F.lit(start.date()) if is_date else ntz_literal(start)
+    hi = F.lit(end.date()) if is_date else ntz_literal(end)
     in_window = (k >= lo) & (k < hi)
     new_rows = df.where(in_window)
 
