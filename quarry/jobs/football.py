@@ -162,3 +162,10 @@ def player_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Q.check_report(stored, PLAYER_NAME_CHECKS, asset="player_stats").write.mode("overwrite").parquet(
         f"{root}/checks")
     return stored
+
+
+def receiver_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season receiving totals per targeted receiver and team."""
+    prepare(spark)
+    plays, players, teams = _staged(spark, data_dir)
+    return football.receiver_season(football.fct_plays(plays, teams), football.dim_players(players))

@@ -128,3 +128,9 @@ def order_items_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return shop.order_items_orphans(read_shop(spark, data_dir, "shop_order_items"),
                                     read_shop(spark, data_dir, "shop_orders"))
+
+
+def location_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, customers and revenue per store and month."""
+    prepare(spark)
+    return shop.location_monthly_revenue(read_shop(spark, data_dir, "shop_orders"))

@@ -264,3 +264,27 @@ def unexpected_play_types(plays: DataFrame) -> DataFrame:
     """Non-NULL play types outside the accepted list, with their row counts."""
     bad = plays.where(F.col("play_type").isNotNull() & ~F.col("play_type").isin(ACCEPTED_PLAY_TYPES))
     return bad.groupBy("play_type").agg(F.count(F.lit(1)).alias("violations"))
+
+
+def receiver_season(fact: DataFrame, players: DataFrame) -> DataFrame:
+    """Season receiving totals per targeted receiver and team, named from the
+    roster when possible: targets, receptions, yards, touchdowns, catch rate
+    and mean EPA."""
+    targets = fact.where((F.col("pass_attempt") == 1) & F.col("receiver_gsis_id").isNotNull())
+    named = unique_lookup_join(targets, players, ["season", "receiver_gsis_id"], ["season", "gsis_id"],
+                               "player_name", "receiver_name", "receiver_player_name")
+    out = named.groupBy(
+        "season", "receiver_gsis_id", "receiver_name",
+        F.col("possession_team").alias("team_abbr"),
+        F.col("offense_team_name").alias("team_name"),
+    ).agg(
+        F.count(F.lit(1)).alias("targets"),
+        sum_or_zero("complete_pass").alias("receptions"),
+        sum_or_zero("yards_gained").alias("receiving_yards"),
+        sum_or_zero("pass_touchdown").alias("receiving_touchdowns"),
+        F.avg("epa").alias("avg_epa"),
+    )
+    return out.select("season", "receiver_gsis_id", "receiver_name", "team_abbr", "team_name",
+                      "targets", "receptions",
+                      (F.col("receptions") / F.col("targets")).cast("double").alias("catch_rate"),
+                      "receiving_yards", "receiving_touchdowns", "avg_epa")

@@ -251,3 +251,19 @@ def order_items_orphans(items: DataFrame, orders: DataFrame) -> DataFrame:
     return (items.where(F.col("order_id").isNotNull())
             .join(ids, F.col("order_id") == F.col("__order"), "left_anti")
             .select("id", "order_id", "sku"))
+
+
+def location_monthly_revenue(orders: DataFrame) -> DataFrame:
+    """Orders, distinct customers and money per store and calendar month,
+    each order id counted once; money in exact dollars."""
+    once = orders.dropDuplicates(["id"])
+    out = once.groupBy(F.col("store_id").alias("location_id"),
+                       month_start_date("ordered_at").alias("revenue_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer").alias("customers"),
+        _dollar_sum("subtotal").alias("subtotal"),
+        _dollar_sum("tax_paid").alias("tax_paid"),
+        _dollar_sum("order_total").alias("order_total"),
+    )
+    return out.withColumn("avg_order_total",
+                          (F.col("order_total") / F.col("orders")).cast("double"))
