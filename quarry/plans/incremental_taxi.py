@@ -153,9 +153,14 @@ def window_checks(staging: DataFrame, report: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PipelineTables:
-    """Locations of the pipeline's three stored tables."""
+    """Locations of the pipeline's three stored tables.
+
+    Staging and report tables are stored in one folder per ``grain`` (month by
+    default, the unit in which trip files arrive; "day" gives finer folders).
+    """
 
     root: str
+    grain: str = "month"
 
     @property
     def ingestion(self) -> str:
@@ -191,10 +196,10 @@ def run_window(spark: SparkSession, base: str, tables: PipelineTables, start, en
         spark.createDataFrame([], INGEST_SCHEMA)
     cleaned = clean_trips(ingested, payments, start, end)
     staging = replace_interval(cleaned, tables.staging, "pickup_datetime", start, end,
-                               f"{tables.root}/_work", full_refresh)
+                               f"{tables.root}/_work", full_refresh, grain=tables.grain)
     report_rows = daily_trips_report(staging, start, end)
     report = replace_interval(report_rows, tables.report, "trip_date", start, end,
-                              f"{tables.root}/_work", full_refresh)
+                              f"{tables.root}/_work", full_refresh, grain=tables.grain)
     stored_window = _window_filter(staging, "pickup_datetime", start, end)
     report_window = report.where((F.col("trip_date") >= F.lit(_as_date(start)))
                                  & (F.col("trip_date") < F.lit(_as_date(end))))

@@ -1,16 +1,17 @@
 """Interval replace: the delete-then-insert load of a time window.
 
 Parquet tables support neither ``DELETE`` nor ``MERGE``, so the table is
-stored in one folder per day and a window is replaced day by day:
+stored in one folder per day (or per month, see ``grain``) and a window is
+replaced folder by folder:
 
 1. the new rows are kept only inside ``[start, end)``;
-2. rows of the touched days that lie outside the window (a part-day window)
-   are read from the table and kept;
+2. rows of the touched folders that lie outside the window (a window that
+   starts or ends inside a day or month) are read from the table and kept;
 3. kept and new rows are written to a staging table in the shared folder,
    which also cuts the lineage (the target is rewritten from data that no
    longer depends on it);
-4. the staged days replace the target's days through Spark's dynamic
-   partition overwrite, and touched days that are now empty are removed.
+4. the staged folders replace the target's folders through Spark's dynamic
+   partition overwrite, and touched folders that are now empty are removed.
 
 Rerunning a window yields the same table; adjacent windows equal one run over
 their union.  One writer per table is assumed.  Until step 4 ends the staged
@@ -40,16 +41,24 @@ def _as_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
-def _touched_days(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
-    days, d = [], start.date()
+def _touched(start: dt.datetime, end: dt.datetime, grain: str) -> list[dt.date]:
+    """First days of the days or months that overlap ``[start, end)``."""
+    d = start.date() if grain == "day" else dt.date(start.year, start.month, 1)
+    out = []
     while dt.datetime(d.year, d.month, d.day) < end:
-        days.append(d)
-        d += dt.timedelta(days=1)
-    return days
+        out.append(d)
+        d = d + dt.timedelta(days=1) if grain == "day" else \
+            dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+    return out
+
+
+def _part(key: str, grain: str):
+    day = F.col(key).cast("date")
+    return day if grain == "day" else F.trunc(day, "month")
 
 
 def replace_interval(df: DataFrame, target: str, key: str, start, end,
-                     staging_root: str, full_refresh: bool = False) -> DataFrame:
+                     staging_root: str, full_refresh: bool = False, grain: str = "day") -> DataFrame:
     """Replace the rows of ``target`` whose ``key`` is in ``[start, end)`` by
     the rows of ``df`` in that window; return the whole stored table.
 
@@ -57,7 +66,9 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
     replace of the same table needs a fresh read.
 
     ``key`` is a timestamp or a date column.  A date key needs midnight bounds.
-    ``full_refresh`` rebuilds the table from ``df`` alone.
+    ``full_refresh`` rebuilds the table from ``df`` alone.  ``grain`` ("day" or
+    "month") sets the folder size: months mean fewer, larger folders and a
+    window edge inside a month rewrites the rest of that month.
     """
     spark = df.sparkSession
     start, end = _as_datetime(start), _as_datetime(end)
@@ -72,17 +83,17 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
     new_rows = df.where(in_window)
 
     if full_refresh or not path_exists(spark, target):
-        staged = new_rows.withColumn(DAY_COLUMN, k.cast("date"))
+        staged = _by_day(new_rows.withColumn(DAY_COLUMN, _part(key, grain)), key)
         staged.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(target)
         return _read(spark, target, columns, df.schema)
 
-    days = _touched_days(start, end)
+    days = _touched(start, end, grain)
     current = _read(spark, target, columns, df.schema, keep_day=True)
     kept = (current.where(F.col(DAY_COLUMN).isin(days) & ~in_window).drop(DAY_COLUMN))
-    combined = kept.unionByName(new_rows).withColumn(DAY_COLUMN, k.cast("date"))
+    combined = kept.unionByName(new_rows).withColumn(DAY_COLUMN, _part(key, grain))
 
     staging = f"{staging_root.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    combined.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(staging)
+    _by_day(combined, key).write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(staging)
     staged = spark.read.schema(combined.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COLUMN).parquet(target))
@@ -96,6 +107,12 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
     return _read(spark, target, columns, df.schema)
 
 
+def _by_day(df: DataFrame, key: str) -> DataFrame:
+    """Range-partition on (day, key) so each day is written by few tasks (few
+    files) while a day holding many rows still spreads over several tasks."""
+    return df.repartitionByRange(F.col(DAY_COLUMN), F.col(key))
+
+
 def _read(spark, path: str, columns, schema, keep_day: bool = False) -> DataFrame:
     full = schema
     if DAY_COLUMN not in schema.fieldNames():

@@ -53,13 +53,15 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str,
 
     Rows are range-partitioned on the partition and cluster columns together,
     so a date holding a large share of the rows is split over several tasks
-    (and files) instead of landing in one.  Parquet min/max statistics on the
+    (and files) instead of landing in one.  Without ``partitions`` the range
+    count follows ``spark.sql.shuffle.partitions`` and adaptive execution may
+    merge small ranges.  Parquet min/max statistics on the
     sorted columns then let readers skip row groups.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [partition_by, *cluster_by]
-    out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    out = ranged.sortWithinPartitions(*keys)
     out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
     return read_partitioned(spark, path, df.columns, df.schema)
 

@@ -123,3 +123,16 @@ def test_convert_months_skips_finished_and_missing(spark, scratch):
     assert second[("green", 2024, 1)] == "skipped"
     counts = _rows(convert.converted_counts(spark, out), "taxi_type", "year", "month", "row_count")
     assert counts == [("green", 2024, 1, 2)]
+
+
+def test_replace_interval_by_month_keeps_the_rest_of_a_touched_month(spark, scratch):
+    target, stage = os.path.join(scratch, "m"), os.path.join(scratch, "work")
+    day = dt.datetime(2024, 1, 1)
+    first = _trips(spark, [(day + dt.timedelta(days=d), d) for d in range(0, 60, 10)])
+    incremental.replace_interval(first, target, "k", day, day + dt.timedelta(days=60), stage,
+                                 grain="month").count()
+    window = (dt.datetime(2024, 1, 15), dt.datetime(2024, 2, 15))
+    again = _trips(spark, [(dt.datetime(2024, 1, 20), 100)])
+    out = incremental.replace_interval(again, target, "k", *window, stage, grain="month")
+    assert _rows(out, "v") == [(0,), (10,), (50,), (100,)]
+    assert sorted(os.listdir(target))[:2] == ["__day=2024-01-01", "__day=2024-02-01"]
