@@ -135,4 +135,5 @@ def test_replace_interval_by_month_keeps_the_rest_of_a_touched_month(spark, scra
     again = _trips(spark, [(dt.datetime(2024, 1, 20), 100)])
     out = incremental.replace_interval(again, target, "k", *window, stage, grain="month")
     assert _rows(out, "v") == [(0,), (10,), (50,), (100,)]
-    assert sorted(os.listdir(target))[:2] == ["__day=2024-01-01", "__day=2024-02-01"]
+    folders = sorted(f for f in os.listdir(target) if f.startswith("__day="))
+    assert folders == ["__day=2024-01-01", "__day=2024-02-01"]
