@@ -136,14 +136,15 @@ def football_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def football_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check of sources, staging, dimensions, fact and marts.
 
-    The whole flow is stored once (without stopping on failures) and the
-    checks read the stored tables, so no model is computed twice.
+    The whole flow is stored once as plain tables (without stopping on
+    failures) and the checks read the stored tables, so no model is computed
+    twice.
     """
     prepare(spark)
     result = builds.football_marts_build(
         land_plays(spark, data_dir), read_table(spark, data_dir, "roster"),
         read_table(spark, data_dir, "team_seasons"),
-        work_dir(spark, "football_checks_report", data_dir), stop_on_failure=False)
+        work_dir(spark, "football_checks_report", data_dir), stop_on_failure=False, partitioned=False)
     return result.check_frame(spark)
 
 

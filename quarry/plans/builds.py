@@ -48,7 +48,11 @@ class BuildResult:
 
 
 class _Runner:
-    """Runs models in order, evaluates their checks and tracks failures."""
+    """Runs models in order, evaluates their checks and tracks failures.
+
+    When failures do not stop dependants, the checks of all models are
+    gathered and evaluated together in one Spark job at the end.
+    """
 
     def __init__(self, stop_on_failure: bool = True):
         self.stop_on_failure = stop_on_failure
@@ -56,6 +60,7 @@ class _Runner:
         self.skipped: list[str] = []
         self.tables: dict[str, DataFrame] = {}
         self.checks: list[dict] = []
+        self._pending: list[DataFrame] = []
 
     def blocked(self, name: str, depends_on: Sequence[str]) -> bool:
         if self.stop_on_failure and any(d in self.failed for d in depends_on):
@@ -67,11 +72,24 @@ class _Runner:
     def check(self, asset: str, df: DataFrame, checks: Sequence[Q.Check]) -> None:
         if not checks:
             return
-        rows = [r.asDict() for r in Q.check_report(df, checks, asset=asset).collect()]
+        report = Q.check_report(df, checks, asset=asset)
+        if not self.stop_on_failure:
+            self._pending.append(report)
+            return
+        rows = [r.asDict() for r in report.collect()]
         self.checks.extend(rows)
         if any(r["status"] == "fail" for r in rows):
             self.failed.add(asset)
 
+    def finish(self) -> BuildResult:
+        if self._pending:
+            combined = self._pending[0]
+            for report in self._pending[1:]:
+                combined = combined.unionByName(report)
+            self.checks.extend(r.asDict() for r in combined.collect())
+            self._pending = []
+        return BuildResult(self.tables, self.checks, self.skipped)
+
     def step(self, name: str, depends_on: Sequence[str], build: Callable[[], DataFrame],
              checks: Sequence[Q.Check] = (), stored: bool = True) -> DataFrame | None:
         if self.blocked(name, depends_on):
@@ -96,7 +114,7 @@ def taxi_star_build(green: DataFrame, yellow: DataFrame, zones: DataFrame, root:
     run.step("dim_vendors", [], lambda: materialize_table(taxi.dim_vendors(union), f"{root}/dim_vendors"))
     run.step("dim_locations", [],
              lambda: materialize_table(taxi.dim_locations(zones), f"{root}/dim_locations"))
-    return BuildResult(run.tables, run.checks, run.skipped)
+    return run.finish()
 
 
 # -- football ----------------------------------------------------------------------------
@@ -127,11 +145,23 @@ FOOTBALL_CHECKS = {
 
 
 def football_marts_build(plays_raw: DataFrame, roster: DataFrame, teams_raw: DataFrame,
-                         root: str, stop_on_failure: bool = True) -> BuildResult:
-    """Raw plays, roster and teams to dimensions, play fact and three marts."""
+                         root: str, stop_on_failure: bool = True,
+                         partitioned: bool = True) -> BuildResult:
+    """Raw plays, roster and teams to dimensions, play fact and three marts.
+
+    With ``partitioned`` the typed plays, the fact and the weekly mart are
+    stored by date and clustered; without it every table is stored plain
+    (enough when the tables only serve checks).
+    """
     run = _Runner(stop_on_failure)
-    typed = run.step("plays_typed", [], lambda: write_partitioned(
-        football.plays_typed(plays_raw), f"{root}/plays_typed", football.PLAYS_PARTITION,
+
+    def store(df: DataFrame, name: str, partition_by: str, cluster_by) -> DataFrame:
+        if partitioned:
+            return write_partitioned(df, f"{root}/{name}", partition_by, cluster_by)
+        return materialize_table(df, f"{root}/{name}")
+
+    typed = run.step("plays_typed", [], lambda: store(
+        football.plays_typed(plays_raw), "plays_typed", football.PLAYS_PARTITION,
         football.PLAYS_CLUSTER), football_source_checks("plays"))
     run.check("roster", roster, football_source_checks("players"))
     run.check("team_seasons", teams_raw, football_source_checks("teams"))
@@ -149,8 +179,8 @@ def football_marts_build(plays_raw: DataFrame, roster: DataFrame, teams_raw: Dat
         football.dim_players(stg_players), f"{root}/dim_players"), FOOTBALL_CHECKS["dim_players"])
     run.step("dim_teams", ["stg_teams"], lambda: materialize_table(
         football.dim_teams(stg_teams), f"{root}/dim_teams"), FOOTBALL_CHECKS["dim_teams"])
-    fact = run.step("fct_plays", ["stg_plays", "stg_teams"], lambda: write_partitioned(
-        football.fct_plays(stg_plays, stg_teams), f"{root}/fct_plays", "game_date",
+    fact = run.step("fct_plays", ["stg_plays", "stg_teams"], lambda: store(
+        football.fct_plays(stg_plays, stg_teams), "fct_plays", "game_date",
         football.FACT_CLUSTER), FOOTBALL_CHECKS["fct_plays"])
     run.step("team_season_performance", ["fct_plays"], lambda: materialize_table(
         football.team_season_performance(fact), f"{root}/team_season_performance"),
@@ -158,10 +188,10 @@ def football_marts_build(plays_raw: DataFrame, roster: DataFrame, teams_raw: Dat
     run.step("quarterback_season", ["fct_plays", "dim_players"], lambda: materialize_table(
         football.quarterback_season(fact, dim_players), f"{root}/quarterback_season"),
         FOOTBALL_CHECKS["quarterback_season"])
-    run.step("weekly_play_trends", ["fct_plays"], lambda: write_partitioned(
-        football.weekly_play_trends(fact), f"{root}/weekly_play_trends", football.WEEKLY_PARTITION,
+    run.step("weekly_play_trends", ["fct_plays"], lambda: store(
+        football.weekly_play_trends(fact), "weekly_play_trends", football.WEEKLY_PARTITION,
         football.WEEKLY_CLUSTER), FOOTBALL_CHECKS["weekly_play_trends"])
-    return BuildResult(run.tables, run.checks, run.skipped)
+    return run.finish()
 
 
 # -- shop ------------------------------------------------------------------------------------
@@ -233,7 +263,7 @@ def shop_marts_build(customers: DataFrame, orders: DataFrame, items: DataFrame,
         shop.shop_customers(customers, orders_mart), f"{root}/shop_customers"))
     for df, checks in shop_checks(stg_orders, stg_items, orders_mart, customers_mart):
         run.check("shop", df, checks)
-    return BuildResult(run.tables, run.checks, run.skipped)
+    return run.finish()
 
 
 # -- contacts seed ------------------------------------------------------------------
