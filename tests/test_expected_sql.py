@@ -1,4 +1,5 @@
-"""Every job that has reference SQL beside it must equal that SQL's result."""
+"""Every job with an expected-result SQL statement beside it must equal that
+statement's result, computed by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -31,12 +32,12 @@ NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf_medium, name):
+def test_job_matches_expected_sql(spark, sf_medium, name):
     _check(spark, sf_medium, name)
 
 
 @pytest.mark.parametrize("name", sorted(set(NAMES) - OPEN_CHOICE))
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
 
 

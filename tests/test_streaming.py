@@ -52,9 +52,9 @@ def test_consumer_restart_neither_loses_nor_repeats(spark, scratch):
     src = os.path.join(scratch, "src")
     topic = rides.FileTopic(os.path.join(scratch, "topic"))
     sink, cp, pub = os.path.join(scratch, "log"), os.path.join(scratch, "cp"), os.path.join(scratch, "cp-pub")
-    for round_ in range(2):
+    for wave in range(2):
         for f in range(2):
-            _trips(spark, 10, (2 * round_ + f) * 10).coalesce(1).write.mode("append").parquet(src)
+            _trips(spark, 10, (2 * wave + f) * 10).coalesce(1).write.mode("append").parquet(src)
         stream = ingest.read_file_stream(spark, src, S.YELLOW_TRIPS, max_files_per_trigger=1)
         rides.publish_stream(rides.ride_events(stream), topic, pub).awaitTermination()
         rides.consume_stream(spark, topic, sink, cp, max_messages=None).awaitTermination()
