@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import decode_json, encode_json, epoch_millis
 from quarry.schemas import RIDE_EVENT
-from quarry.sources.files import list_dir, path_exists
+from quarry.sources.files import delete_path, list_dir, path_exists
 
 RIDE_FIELDS = [f.name for f in RIDE_EVENT.fields]
 
@@ -214,14 +214,21 @@ def start_zone_totals(events: DataFrame, table: str, checkpoint: str,
 
     The aggregate's state lives in the checkpoint.  After every micro-batch
     the whole result (one row per zone) is written as a new version
-    ``table/version=<epoch>``; a replayed batch rewrites its own version, so
+    ``table/version=<batch id>``; a replayed batch rewrites its own version, so
     readers of the newest finished version never see a partial or doubled
-    count.
+    count.  Versions written by this run are removed once two newer ones exist.
     """
     totals = zone_totals(events)
+    spark = events.sparkSession
+    written: list[str] = []
 
     def write_version(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={epoch:020d}")
+        path = f"{table.rstrip('/')}/version={epoch:020d}"
+        df.write.mode("overwrite").parquet(path)
+        if path not in written:
+            written.append(path)
+        while len(written) > 2:
+            delete_path(spark, written.pop(0))
 
     return (totals.writeStream.outputMode("complete").foreachBatch(write_version)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
