@@ -5,15 +5,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import quality as Q
 from quarry.plans import builds, shop
 from quarry.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, SHOP_SUPPLIES
 from quarry.session import prepare, work_dir
 from quarry.sources.files import table_path
 from quarry.sources.sinks import materialize_table, materialize_view
 
+log = logging.getLogger("quarry")
+
 _SCHEMAS = {"shop_customers": SHOP_CUSTOMERS, "shop_orders": SHOP_ORDERS,
             "shop_order_items": SHOP_ORDER_ITEMS, "shop_products": SHOP_PRODUCTS,
             "shop_supplies": SHOP_SUPPLIES}
@@ -28,19 +32,40 @@ def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "shop_customers", "shop_orders", "shop_order_items", "shop_products", "shop_supplies")))
 
 
+def _run_checks(df: DataFrame, checks, asset: str) -> None:
+    """Evaluate a model's declared checks in one job; failures are logged."""
+    for row in Q.check_report(df, checks, asset=asset).collect():
+        if row["status"] != "pass":
+            log.warning("%s: check %s found %d violations", asset, row["check_name"],
+                        row["violations"])
+
+
 def _store(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
     return materialize_table(_models(spark, data_dir)[name], f"{work_dir(spark, name, data_dir)}/{name}")
 
 
+def _store_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    stored = _store(spark, data_dir, name)
+    _run_checks(stored, builds.SHOP_CHECKS[name], name)
+    return stored
+
+
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders published as a view; its declared checks are run."""
     prepare(spark)
-    return materialize_view(_models(spark, data_dir)["stg_orders"], "stg_orders")
+    view = materialize_view(_models(spark, data_dir)["stg_orders"], "stg_orders")
+    _run_checks(view, builds.SHOP_CHECKS["stg_orders"], "stg_orders")
+    return view
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged order items published as a view; its declared checks are run."""
     prepare(spark)
-    return materialize_view(_models(spark, data_dir)["stg_order_items"], "stg_order_items")
+    models = _models(spark, data_dir)
+    view = materialize_view(models["stg_order_items"], "stg_order_items")
+    _run_checks(view, builds.SHOP_CHECKS["stg_order_items"](models["stg_orders"]), "stg_order_items")
+    return view
 
 
 def shop_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +81,11 @@ def shop_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store(spark, data_dir, "shop_orders")
+    return _store_checked(spark, data_dir, "shop_orders")
 
 
 def shop_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store(spark, data_dir, "shop_customers")
+    return _store_checked(spark, data_dir, "shop_customers")
 
 
 def shop_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,34 +199,40 @@ def football_marts_build(plays_raw: DataFrame, roster: DataFrame, teams_raw: Dat
 def shop_checks(stg_orders: DataFrame, stg_items: DataFrame, orders_mart: DataFrame,
                 customers_mart: DataFrame) -> list[tuple[DataFrame, list[Q.Check]]]:
     """The shop's declared data tests, grouped by the table they read."""
-    return [
-        (stg_orders, [
-            Q.not_null("order_id", "stg_orders:order_id:not_null"),
-            Q.unique("order_id", "stg_orders:order_id:unique"),
-            Q.expression("order_total - tax_paid = subtotal",
-                         "stg_orders:order_total - tax_paid = subtotal"),
-        ]),
-        (stg_items, [
-            Q.not_null("order_item_id", "stg_order_items:order_item_id:not_null"),
-            Q.unique("order_item_id", "stg_order_items:order_item_id:unique"),
-            Q.not_null("order_id", "stg_order_items:order_id:not_null"),
-            Q.relationship("order_id", stg_orders, "order_id", "stg_order_items:order_id:relationship"),
-        ]),
-        (orders_mart, [
-            Q.not_null("order_id", "orders:order_id:not_null"),
-            Q.unique("order_id", "orders:order_id:unique"),
-            Q.expression("order_items_subtotal = subtotal", "orders:order_items_subtotal = subtotal"),
-            Q.expression("order_total = subtotal + tax_paid", "orders:order_total = subtotal + tax_paid"),
-        ]),
-        (customers_mart, [
-            Q.not_null("customer_id", "customers:customer_id:not_null"),
-            Q.unique("customer_id", "customers:customer_id:unique"),
-            Q.expression("lifetime_spend_pretax + lifetime_tax_paid = lifetime_spend",
-                         "customers:lifetime_spend_pretax + lifetime_tax_paid = lifetime_spend"),
-            Q.accepted_values("customer_type", ["new", "returning"],
-                              "customers:customer_type:accepted_values"),
-        ]),
-    ]
+    return [(stg_orders, SHOP_CHECKS["stg_orders"]),
+            (stg_items, SHOP_CHECKS["stg_order_items"](stg_orders)),
+            (orders_mart, SHOP_CHECKS["shop_orders"]),
+            (customers_mart, SHOP_CHECKS["shop_customers"])]
+
+
+SHOP_CHECKS = {
+    "stg_orders": [
+        Q.not_null("order_id", "stg_orders:order_id:not_null"),
+        Q.unique("order_id", "stg_orders:order_id:unique"),
+        Q.expression("order_total - tax_paid = subtotal",
+                     "stg_orders:order_total - tax_paid = subtotal"),
+    ],
+    "stg_order_items": lambda stg_orders: [
+        Q.not_null("order_item_id", "stg_order_items:order_item_id:not_null"),
+        Q.unique("order_item_id", "stg_order_items:order_item_id:unique"),
+        Q.not_null("order_id", "stg_order_items:order_id:not_null"),
+        Q.relationship("order_id", stg_orders, "order_id", "stg_order_items:order_id:relationship"),
+    ],
+    "shop_orders": [
+        Q.not_null("order_id", "orders:order_id:not_null"),
+        Q.unique("order_id", "orders:order_id:unique"),
+        Q.expression("order_items_subtotal = subtotal", "orders:order_items_subtotal = subtotal"),
+        Q.expression("order_total = subtotal + tax_paid", "orders:order_total = subtotal + tax_paid"),
+    ],
+    "shop_customers": [
+        Q.not_null("customer_id", "customers:customer_id:not_null"),
+        Q.unique("customer_id", "customers:customer_id:unique"),
+        Q.expression("lifetime_spend_pretax + lifetime_tax_paid = lifetime_spend",
+                     "customers:lifetime_spend_pretax + lifetime_tax_paid = lifetime_spend"),
+        Q.accepted_values("customer_type", ["new", "returning"],
+                          "customers:customer_type:accepted_values"),
+    ],
+}
 
 
 def shop_models(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
