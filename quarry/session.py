@@ -10,7 +10,8 @@ known).
 Jobs that store tables, stream checkpoints or staged files write below
 :func:`work_dir`, which lives in the folder that the cluster names in
 ``spark.checkpoint.dir`` (shared storage on a real cluster).  When that setting
-is absent the session's warehouse folder is used instead.
+is absent, the checkpoint folder set on the SparkContext is used, and then the
+session's warehouse folder.
 """
 
 from __future__ import annotations
@@ -39,8 +40,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables and checkpoints."""
+    """The shared folder for stored tables and checkpoints.
+
+    ``spark.checkpoint.dir`` first, then the folder set with
+    ``SparkContext.setCheckpointDir``, then the session's warehouse folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            root = current.get()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
