@@ -108,8 +108,9 @@ TRIP_ID_COLUMNS = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_l
 def fct_trips(union: DataFrame) -> DataFrame:
     """One row per hashed trip id with the payment code and its label.
 
-    Rows sharing an id are collapsed by a hash aggregate keyed on the id
-    (partial aggregation map-side), not by sorting each key's rows.
+    Rows sharing an id are collapsed by an aggregate keyed on the id with a
+    partial aggregate before the shuffle, so repeats are merged inside each
+    task first; which of several differing rows survives is open.
     """
     keyed = union.withColumn("trip_id", surrogate_key(TRIP_ID_COLUMNS))
     one = keyed.dropDuplicates(["trip_id"])
