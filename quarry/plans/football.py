@@ -10,6 +10,8 @@ row per (season, player id) before it is joined, so it cannot fan out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +34,22 @@ WEEKLY_CLUSTER = ["season", "team_abbr", "play_type"]
 _WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
 
 
-def plays_typed(raw: DataFrame) -> DataFrame:
+def plays_typed(raw: DataFrame, bigint_columns: Sequence[str] = PLAYS_BIGINT_COLUMNS,
+                double_columns: Sequence[str] = PLAYS_DOUBLE_COLUMNS) -> DataFrame:
     """Type the text export: whole numbers and decimals where declared, a date
     for ``game_date``; malformed values become NULL; rows without a valid
-    ``game_date`` are dropped.  Other columns stay raw text."""
+    ``game_date`` are dropped.  Other columns stay raw text.
+
+    The column lists default to the 42-column export; a wider export passes
+    its own lists.  All casts happen in one projection.
+    """
+    bigints, doubles = set(bigint_columns), set(double_columns)
     cols = []
     for c in raw.columns:
         v = F.col(c)
-        if c in PLAYS_BIGINT_COLUMNS:
+        if c in bigints:
             cols.append(F.when(v.rlike(_WHOLE_NUMBER), v.try_cast("long")).alias(c))
-        elif c in PLAYS_DOUBLE_COLUMNS:
+        elif c in doubles:
             cols.append(v.try_cast("double").alias(c))
         elif c == "game_date":
             cols.append(safe_parse_date(v, "yyyy-MM-dd").alias(c))
