@@ -171,3 +171,40 @@ def test_contacts_seed_checks(spark, scratch):
     got = {r.check_name: (r.violations, r.status) for r in builds.contacts_seed_report(seed).collect()}
     assert got == {"not_null:name": (0, "pass"), "not_null:networking_through": (0, "pass"),
                    "accepted_values:networking_through": (1, "fail"), "not_null:position": (1, "fail")}
+
+
+def _clean_flow_inputs(spark, duplicate_play=False):
+    plays = [_raw_play(play_id=str(i), passer_player_id="00-001", passer_player_name="P.One")
+             for i in range(60)]
+    if duplicate_play:
+        plays.append(_raw_play(play_id="0", passer_player_id="00-001", passer_player_name="P.One"))
+    raw = spark.createDataFrame(plays, S.PLAYS_RAW)
+    roster = spark.createDataFrame(
+        [(1, 2023, 1, "00-001", "Pat One", None, None, None, None, "QB", None, None, None, None)],
+        S.ROSTER)
+    teams = spark.createDataFrame(
+        [(2023, 1, "KC", "Kansas City", "Kansas City Chiefs", "Chiefs", "AFC", "West"),
+         (2023, 2, "DET", "Detroit", "Detroit Lions", "Lions", "NFC", "North")], S.TEAM_SEASONS)
+    return raw, roster, teams
+
+
+def test_football_build_stores_every_table_on_clean_input(spark, scratch):
+    from quarry.plans import builds
+
+    result = builds.football_marts_build(*_clean_flow_inputs(spark), scratch)
+    counts = {r.table_name: r.row_count for r in result.row_counts(spark).collect()}
+    assert counts == {"plays_typed": 60, "dim_players": 1, "dim_teams": 2, "fct_plays": 60,
+                      "team_season_performance": 1, "quarterback_season": 1, "weekly_play_trends": 1}
+    assert result.skipped == []
+    assert all(r["status"] == "pass" for r in result.checks)
+
+
+def test_football_build_stops_dependants_of_a_failing_check(spark, scratch):
+    from quarry.plans import builds
+
+    result = builds.football_marts_build(*_clean_flow_inputs(spark, duplicate_play=True), scratch)
+    assert set(result.tables) == {"plays_typed", "dim_players", "dim_teams"}
+    assert result.skipped == ["fct_plays", "team_season_performance", "quarterback_season",
+                              "weekly_play_trends"]
+    failed = [r["check_name"] for r in result.checks if r["status"] == "fail"]
+    assert failed == ["assert_no_duplicate_plays"]
