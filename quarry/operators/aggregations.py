@@ -67,3 +67,9 @@ def pivot_sum(df: DataFrame, row_column: str, pivot_column: str, value_column: s
     aggs = [F.sum(F.when(p == F.lit(val), v).otherwise(F.lit(0))).alias(pivot_column_name(val))
             for val in pivot_values]
     return df.groupBy(row_column).agg(*aggs)
+
+
+def any_value_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One value per group for each column: the smallest non-NULL one, so the
+    choice is deterministic (an aggregate with a partial phase, skew-safe)."""
+    return df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in columns])

@@ -118,3 +118,9 @@ def test_catalog_reads_and_copies(spark, scratch):
     copy.createOrReplaceTempView("players_copy")
     assert files.read_catalog_table(spark, "players_copy").count() == 2
     assert files.read_parquet(spark, [src], ["name"]).columns == ["name"]
+
+
+def test_any_value_by_is_deterministic(spark):
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (2, None), (None, "z")], "k int, v string")
+    got = {r.k: r.v for r in A.any_value_by(df, ["k"], ["v"]).collect()}
+    assert got == {1: "a", 2: None, None: "z"}
