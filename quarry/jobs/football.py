@@ -42,27 +42,32 @@ def plays_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged plays published as a view."""
     prepare(spark)
     return materialize_view(_staged(spark, data_dir)[0], "stg_nfl__plays")
 
 
 def stg_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged roster published as a view."""
     prepare(spark)
     return materialize_view(_staged(spark, data_dir)[1], "stg_nfl__players")
 
 
 def stg_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged team seasons published as a view."""
     prepare(spark)
     return materialize_view(_staged(spark, data_dir)[2], "stg_nfl__teams")
 
 
 def dim_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player dimension with its hashed key, stored and replaced."""
     prepare(spark)
     return materialize_table(football.dim_players(_staged(spark, data_dir)[1]),
                              f"{work_dir(spark, 'dim_players', data_dir)}/dim_players")
 
 
 def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team dimension with its hashed key, stored and replaced."""
     prepare(spark)
     return materialize_table(football.dim_teams(_staged(spark, data_dir)[2]),
                              f"{work_dir(spark, 'dim_teams', data_dir)}/dim_teams")
@@ -77,12 +82,14 @@ def fct_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_season_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offensive season totals per team, stored and replaced."""
     prepare(spark)
     return materialize_table(football.team_season_performance(_fact(spark, data_dir)),
                              f"{work_dir(spark, 'team_season_performance', data_dir)}/mart")
 
 
 def quarterback_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season passing totals for passers with at least 50 attempts for a team."""
     prepare(spark)
     plays, players, teams = _staged(spark, data_dir)
     fact = football.fct_plays(plays, teams)
@@ -91,6 +98,7 @@ def quarterback_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_play_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly offensive totals per team and play type, stored by week."""
     prepare(spark)
     return write_partitioned(football.weekly_play_trends(_fact(spark, data_dir)),
                              f"{work_dir(spark, 'weekly_play_trends', data_dir)}/mart",
@@ -98,22 +106,26 @@ def weekly_play_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rusher_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season rushing totals per ball carrier and team."""
     prepare(spark)
     plays, players, teams = _staged(spark, data_dir)
     return football.rusher_season(football.fct_plays(plays, teams), football.dim_players(players))
 
 
 def team_game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game and offense: plays, attempts, yards, touchdowns, turnovers, EPA."""
     prepare(spark)
     return football.team_game_summary(_fact(spark, data_dir))
 
 
 def duplicate_plays_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (game_id, play_id) of the play fact found more than once."""
     prepare(spark)
     return football.duplicate_plays(_fact(spark, data_dir))
 
 
 def plays_in_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw plays whose play type is exactly pass or run."""
     prepare(spark)
     raw = read_table(spark, data_dir, "plays_raw")
     return R.in_list(raw, "play_type", ["pass", "run"]).select(
@@ -121,11 +133,13 @@ def plays_in_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_unexpected_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged play types outside the accepted list, with their counts."""
     prepare(spark)
     return football.unexpected_play_types(_staged(spark, data_dir)[0])
 
 
 def football_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the football flow with its checks; row counts of the stored tables."""
     prepare(spark)
     result = builds.football_marts_build(
         land_plays(spark, data_dir), read_table(spark, data_dir, "roster"),

@@ -24,6 +24,7 @@ _SCHEMAS = {"shop_customers": SHOP_CUSTOMERS, "shop_orders": SHOP_ORDERS,
 
 
 def read_shop(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A shop table of the data folder, read with its declared schema."""
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -69,26 +70,32 @@ def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product mart: dollar prices and food / drink flags, stored and replaced."""
     return _store(spark, data_dir, "shop_products")
 
 
 def shop_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply mart: hashed key, dollar cost and perishable flag, stored and replaced."""
     return _store(spark, data_dir, "shop_supplies")
 
 
 def shop_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-item mart with order date, product and supply cost, stored and replaced."""
     return _store(spark, data_dir, "shop_order_items")
 
 
 def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order mart with item measures and the customer's order number; checks run."""
     return _store_checked(spark, data_dir, "shop_orders")
 
 
 def shop_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer mart with lifetime measures and new / returning type; checks run."""
     return _store_checked(spark, data_dir, "shop_customers")
 
 
 def shop_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the five shop marts with their checks; row counts of the stored marts."""
     prepare(spark)
     result = builds.shop_marts_build(*(read_shop(spark, data_dir, n) for n in (
         "shop_customers", "shop_orders", "shop_order_items", "shop_products", "shop_supplies")),
@@ -106,11 +113,13 @@ def shop_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention by first-order month."""
     prepare(spark)
     return shop.customer_monthly_cohorts(read_shop(spark, data_dir, "shop_orders"))
 
 
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per product per day."""
     prepare(spark)
     return shop.product_daily_sales(read_shop(spark, data_dir, "shop_order_items"),
                                     read_shop(spark, data_dir, "shop_orders"),
@@ -118,31 +127,37 @@ def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and exact-dollar money per store per day, each order once."""
     prepare(spark)
     return shop.store_daily_revenue(read_shop(spark, data_dir, "shop_orders"))
 
 
 def store_daily_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers and exact orders per store per day."""
     prepare(spark)
     return shop.store_daily_customers_approx(read_shop(spark, data_dir, "shop_orders"))
 
 
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most recent order row."""
     prepare(spark)
     return shop.latest_order_per_customer(read_shop(spark, data_dir, "shop_orders"))
 
 
 def order_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict hashed key per order item."""
     prepare(spark)
     return shop.order_item_keys(read_shop(spark, data_dir, "shop_order_items"))
 
 
 def recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders from seven days before 2024-08-31 on, with no upper bound."""
     prepare(spark)
     return shop.recent_orders(read_shop(spark, data_dir, "shop_orders"), dt.date(2024, 8, 31), 7)
 
 
 def order_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders breaking the total rule or the item-price rule."""
     prepare(spark)
     return shop.order_rule_violations(read_shop(spark, data_dir, "shop_orders"),
                                       read_shop(spark, data_dir, "shop_order_items"),
@@ -150,6 +165,7 @@ def order_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_items_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose order id matches no order."""
     prepare(spark)
     return shop.order_items_orphans(read_shop(spark, data_dir, "shop_order_items"),
                                     read_shop(spark, data_dir, "shop_orders"))

@@ -27,6 +27,7 @@ def _yellow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips as five-field ride events (batch)."""
     prepare(spark)
     return rides.ride_events(read_table(spark, data_dir, "yellow_trips"))
 

@@ -42,12 +42,14 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borough_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fares and totals per pickup borough, month and service type."""
     prepare(spark)
     green, yellow = _fleets(spark, data_dir)
     return taxi.borough_monthly_revenue(green, yellow, zones_seed(spark, data_dir))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips between pickup and dropoff boroughs over all three fleets."""
     prepare(spark)
     green, yellow = _fleets(spark, data_dir)
     return taxi.borough_flow_matrix(green, yellow, read_table(spark, data_dir, "fhv_trips"),
@@ -55,82 +57,97 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fleet, raw trips with each kind of defect."""
     prepare(spark)
     green, yellow = _fleets(spark, data_dir)
     return taxi.trip_anomaly_counts(green, yellow)
 
 
 def base_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips per derived dispatch base id of licensee HV0003."""
     prepare(spark)
     return taxi.base_daily_trips(read_table(spark, data_dir, "fhv_trips"), "HV0003")
 
 
 def trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip count per service type over green and yellow trips."""
     prepare(spark)
     green, yellow = _fleets(spark, data_dir)
     return taxi.trips_by_service(green, yellow)
 
 
 def hourly_pickup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per fleet, weekday and hour of pickup."""
     prepare(spark)
     green, yellow = _fleets(spark, data_dir)
     return taxi.hourly_pickup_profile(green, yellow, read_table(spark, data_dir, "fhv_trips"))
 
 
 def zone_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile yellow fare per pickup zone and month."""
     prepare(spark)
     return taxi.zone_fare_quantiles(read_table(spark, data_dir, "yellow_trips"))
 
 
 def trips_count_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips per pickup zone, largest count first."""
     prepare(spark)
     return A.count_by(read_table(spark, data_dir, "yellow_trips"), "PULocationID")
 
 
 def fare_sum_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total yellow fare per vendor, largest first."""
     prepare(spark)
     return A.sum_by(read_table(spark, data_dir, "yellow_trips"), "VendorID", "fare_amount")
 
 
 def top_trips_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten yellow trips with the largest total amount."""
     prepare(spark)
     return R.top_n(read_table(spark, data_dir, "yellow_trips"), "total_amount", 10)
 
 
 def tip_pivot_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow tips per pickup zone, one column per store-and-forward flag."""
     prepare(spark)
     return A.pivot_sum(read_table(spark, data_dir, "yellow_trips"), "PULocationID",
                        "store_and_fwd_flag", "tip_amount", ["Y", "N"])
 
 
 def tip_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips over fares per yellow pickup zone, 0 when undefined."""
     prepare(spark)
     return taxi.tip_rate_by_zone(read_table(spark, data_dir, "yellow_trips"))
 
 
 def trips_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips picked up in March 2024 (half-open window)."""
     prepare(spark)
     return R.date_range(read_table(spark, data_dir, "fhv_trips"), "pickup_datetime",
                         dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1))
 
 
 def trips_negative_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips whose fare is below zero (a non-negative check)."""
     prepare(spark)
     return Q.check_non_negative(read_table(spark, data_dir, "yellow_trips"), "fare_amount")
 
 
 def yellow_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten whole yellow trips, as a preview."""
     prepare(spark)
     return R.head_rows(read_table(spark, data_dir, "yellow_trips"), 10)
 
 
 def stg_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips staged into the common layout, published as a view."""
     prepare(spark)
     return materialize_view(taxi.stg_green_trips(read_table(spark, data_dir, "green_trips")),
                             "stg_green_trips")
 
 
 def stg_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips staged into the common layout, published as a view."""
     prepare(spark)
     return materialize_view(taxi.stg_yellow_trips(read_table(spark, data_dir, "yellow_trips")),
                             "stg_yellow_trips")
@@ -142,29 +159,34 @@ def _union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged green and yellow trips together, published as a view."""
     prepare(spark)
     return materialize_view(_union(spark, data_dir), "trips_union")
 
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip fact, one row per hashed trip id, stored and replaced."""
     prepare(spark)
     return materialize_table(taxi.fct_trips(_union(spark, data_dir)),
                              f"{work_dir(spark, 'fct_trips', data_dir)}/fct_trips")
 
 
 def dim_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vendors with their names, stored and replaced."""
     prepare(spark)
     return materialize_table(taxi.dim_vendors(_union(spark, data_dir)),
                              f"{work_dir(spark, 'dim_vendors', data_dir)}/dim_vendors")
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup as a location dimension, stored and replaced."""
     prepare(spark)
     return materialize_table(taxi.dim_locations(zones_seed(spark, data_dir)),
                              f"{work_dir(spark, 'dim_locations', data_dir)}/dim_locations")
 
 
 def taxi_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, union and store the trip star schema; row counts of the stored tables."""
     prepare(spark)
     green, yellow = _fleets(spark, data_dir)
     result = builds.taxi_star_build(green, yellow, zones_seed(spark, data_dir),

@@ -94,6 +94,9 @@ class Check:
     level: str = ERROR
 
 
+# Constructors of declared checks.  The default check name is
+# "<kind>:<column>"; ``level`` is ERROR (fails) or WARN (reports only).
+
 def not_null(column: str, name: str | None = None, level: str = ERROR) -> Check:
     return Check(name or f"not_null:{column}", "not_null", column=column, level=level)
 

@@ -120,6 +120,7 @@ def taxi_star_build(green: DataFrame, yellow: DataFrame, zones: DataFrame, root:
 # -- football ----------------------------------------------------------------------------
 
 def football_source_checks(name: str) -> list[Q.Check]:
+    """Declared checks of a football source: plays, players or teams."""
     return {
         "plays": [Q.not_null("game_id"), Q.not_null("play_id"), Q.not_null("game_date")],
         "players": [Q.not_null("nflId"), Q.not_null("season"), Q.not_null("teamId")],

@@ -239,6 +239,7 @@ def trip_anomalies(df: DataFrame, fleet: str, optional_parts: list[str],
 
 
 def trip_anomaly_counts(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Defect counts of yellow and green trips, one row per fleet."""
     return union_all(trip_anomalies(yellow, "yellow", ["congestion_surcharge"]),
                      trip_anomalies(green, "green", ["congestion_surcharge", "ehail_fee"]))
 

@@ -29,11 +29,13 @@ log = logging.getLogger("quarry")
 
 
 def raw_month_path(raw: str, taxi_type: str, year: int, month: int) -> str:
+    """Path of one fleet's gzip CSV for one month."""
     base = f"{raw.rstrip('/')}/{taxi_type}_tripdata_{year:04d}-{month:02d}"
     return base + ".csv.gz"
 
 
 def month_output(out: str, taxi_type: str, year: int, month: int) -> str:
+    """Parquet folder of one converted fleet and month."""
     return f"{out.rstrip('/')}/taxi_type={taxi_type}/year={year}/month={month}"
 
 

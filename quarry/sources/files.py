@@ -97,11 +97,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing file (not a folder)."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
@@ -122,11 +124,13 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
 
 
 def rename_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file or folder, creating the target's parent folder."""
     fs, src = _fs_path(spark, source)
     _, dst = _fs_path(spark, target)
     parent = dst.getParent()

@@ -23,6 +23,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch: int = 100_000,
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Read a database table back through JDBC."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)

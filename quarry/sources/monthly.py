@@ -34,6 +34,7 @@ def month_starts(start: dt.datetime | dt.date, end: dt.datetime | dt.date) -> li
 
 
 def monthly_file(base: str, taxi_type: str, month: dt.date) -> str:
+    """Path of one fleet's file for one month."""
     return f"{base.rstrip('/')}/{taxi_type}_tripdata_{month.year:04d}-{month.month:02d}.parquet"
 
 
