@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,27 +39,39 @@ def monthly_file(base: str, taxi_type: str, month: dt.date) -> str:
     return f"{base.rstrip('/')}/{taxi_type}_tripdata_{month.year:04d}-{month.month:02d}.parquet"
 
 
-def read_monthly(spark: SparkSession, base: str, taxi_type: str, start, end) -> DataFrame | None:
+def _footer(spark: SparkSession, path: str):
+    """The file's schema, or None (with a warning) when it is missing or unreadable."""
+    if not path_exists(spark, path):
+        log.warning("skipping %s: no file", path)
+        return None
+    try:
+        return spark.read.parquet(path).schema
+    except Exception as exc:  # unreadable footer: skip this month only
+        log.warning("skipping %s: %s", path, exc)
+        return None
+
+
+def read_monthly(spark: SparkSession, base: str, taxi_type: str, start, end,
+                 threads: int = 8) -> DataFrame | None:
     """Whole monthly files of one fleet for the window, or None when none is
-    readable.  Missing or unreadable months are skipped with a warning."""
+    readable.  Missing or unreadable months are skipped with a warning.
+
+    Footers are read from a few driver threads (a long window has many
+    files); the rows themselves are scanned by the executors.
+    """
+    paths = [monthly_file(base, taxi_type, m) for m in month_starts(start, end)]
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths) or 1))) as pool:
+        schemas = list(pool.map(lambda p: _footer(spark, p), paths))
     groups: dict[str, tuple[object, list[str]]] = {}
-    for month in month_starts(start, end):
-        path = monthly_file(base, taxi_type, month)
-        if not path_exists(spark, path):
-            log.warning("skipping %s: no file", path)
-            continue
-        try:
-            schema = spark.read.parquet(path).schema
-        except Exception as exc:  # unreadable footer: skip this month only
-            log.warning("skipping %s: %s", path, exc)
-            continue
-        groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    for path, schema in zip(paths, schemas):
+        if schema is not None:
+            groups.setdefault(schema.json(), (schema, []))[1].append(path)
     if not groups:
         return None
     frames: list[DataFrame] = []
     target = None
-    for schema, paths in groups.values():
-        df = spark.read.parquet(*paths)
+    for schema, group_paths in groups.values():
+        df = spark.read.parquet(*group_paths)
         if target is None:
             target = {f.name: f.dataType for f in schema.fields}
         df = df.select(*[F.col(c).cast(target[c]).alias(c) if c in target else F.col(c)

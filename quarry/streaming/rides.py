@@ -173,8 +173,9 @@ def consume_stream(spark: SparkSession, topic: FileTopic | KafkaTopic, sink: str
                    max_files_per_trigger: int | None = None):
     """Start a query that reads the topic from its earliest offset, decodes each
     message and appends ``partition, offset`` and the ride fields to a Parquet
-    sink.  With ``max_messages`` only the first that many offsets of each topic
-    partition are read; the query stops once the topic is drained.
+    sink.  With ``max_messages`` only offsets below that bound are read in
+    each topic partition (the first messages of a topic whose offsets start
+    at 0, as file topics do); the query stops once the topic is drained.
 
     Progress lives in the checkpoint, so a restarted query neither loses nor
     repeats messages; offsets are never committed back to the topic, so a
