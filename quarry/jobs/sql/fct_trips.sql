@@ -56,9 +56,11 @@ FROM yellow_trips
            *
     FROM u
 ), one AS (
-    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY rate_code_id, store_and_fwd_flag,
-                                 trip_type, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
-                                 improvement_surcharge) AS rn
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY rate_code_id NULLS LAST,
+                                 store_and_fwd_flag NULLS LAST, trip_type NULLS LAST,
+                                 extra NULLS LAST, mta_tax NULLS LAST, tip_amount NULLS LAST,
+                                 tolls_amount NULLS LAST, ehail_fee NULLS LAST,
+                                 improvement_surcharge NULLS LAST) AS rn
     FROM keyed
 )
 SELECT trip_id, vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,

@@ -26,6 +26,7 @@ from quarry.functions import (
 )
 from quarry.operators.joins import bounded_broadcast
 from quarry.operators.relational import rename_present, union_all, union_common
+from quarry.operators.windows import keep_first
 
 # Fleet-specific time columns and their common names.
 PICKUP_DROPOFF_RENAMES = {
@@ -108,12 +109,14 @@ TRIP_ID_COLUMNS = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_l
 def fct_trips(union: DataFrame) -> DataFrame:
     """One row per hashed trip id with the payment code and its label.
 
-    Rows sharing an id are collapsed by an aggregate keyed on the id with a
-    partial aggregate before the shuffle, so repeats are merged inside each
-    task first; which of several differing rows survives is open.
+    Of several rows sharing an id, the one first in the order of the
+    unhashed columns (NULLs last) is kept, so reruns give the same table.
+    ``row_number() == 1`` runs with a per-task limit before the shuffle, so
+    repeats are dropped inside each task first.
     """
     keyed = union.withColumn("trip_id", surrogate_key(TRIP_ID_COLUMNS))
-    one = keyed.dropDuplicates(["trip_id"])
+    order = [F.asc_nulls_last(c) for c in union.columns if c not in TRIP_ID_COLUMNS]
+    one = keep_first(keyed, ["trip_id"], order)
     rest = [c for c in union.columns if c != "payment_type"]
     return one.select(
         "trip_id", *rest,

@@ -25,8 +25,8 @@ def _job(name):
 
 
 # Jobs whose result leaves a choice open (which of several rows sharing a key
-# is kept); the odd tables hold such rows, so only the medium tables compare.
-OPEN_CHOICE = {"fct_trips"}
+# is kept) and whose SQL states one particular choice.
+OPEN_CHOICE: set[str] = set()
 
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
