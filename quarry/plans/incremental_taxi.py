@@ -94,7 +94,7 @@ def ingest_trips(spark: SparkSession, base: str, start, end,
             log.warning("no readable %s files for %s .. %s", taxi_type, start, end)
             continue
         frames.append(align_for_ingest(df, taxi_type))
-    stamp = F.lit(extracted_at).cast("timestamp") if extracted_at else F.current_timestamp()
+    stamp = ntz_literal(extracted_at).cast("timestamp") if extracted_at else F.current_timestamp()
     if frames:
         rows = union_by_name(*frames).withColumn("extracted_at", stamp)
         cols = set(rows.columns)
