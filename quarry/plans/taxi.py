@@ -260,11 +260,12 @@ def hourly_pickup_profile(green: DataFrame, yellow: DataFrame, fhv: DataFrame) -
     ).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def zone_fare_quantiles(yellow: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def zone_fare_quantiles(yellow: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th percentile fare per pickup zone and month.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches
-    across tasks; its rank error is at most ``fares / accuracy``.
+    across tasks; its rank error is at most ``fares / accuracy`` (0.1% of the
+    group by default), and its memory per group grows with ``accuracy``.
     """
     q = F.percentile_approx("fare_amount", [0.5, 0.9], accuracy)
     return yellow.groupBy(
