@@ -21,6 +21,7 @@ from quarry.schemas import FHV_TRIPS, TAXI_ZONES
 from quarry.session import prepare, work_dir
 from quarry.sources.convert import convert_csv_once, convert_months, converted_counts
 from quarry.sources.files import read_csv_inferred, read_table, table_path
+from quarry.sources.jdbc import read_jdbc, write_jdbc
 from quarry.sources.sinks import materialize_table, materialize_view, write_parquet, write_single_file
 
 
@@ -222,3 +223,18 @@ def convert_trip_months(spark: SparkSession, raw_dir: str, out_dir: str,
     if not any(v in ("done", "skipped") for v in outcomes.values()):
         return spark.createDataFrame([], "taxi_type string, year int, month int, row_count bigint")
     return converted_counts(spark, out_dir)
+
+
+def trips_table_load(spark: SparkSession, data_dir: str, url: str, table: str = "yellow_taxi_trips",
+                     properties: dict | None = None) -> DataFrame:
+    """Load the yellow trips into a relational table and read the table back.
+
+    The table is dropped and created from the trips' schema, then filled by
+    every task in batches of 100,000 rows; no row-index column is added, and
+    loading the same input twice gives the same table.  ``url`` is a JDBC URL
+    of a database the executors can reach.
+    """
+    prepare(spark)
+    write_jdbc(read_table(spark, data_dir, "yellow_trips"), url, table, batch=100_000,
+               properties=properties)
+    return read_jdbc(spark, url, table, properties)
