@@ -137,3 +137,16 @@ def test_replace_interval_by_month_keeps_the_rest_of_a_touched_month(spark, scra
     assert _rows(out, "v") == [(0,), (10,), (50,), (100,)]
     folders = sorted(f for f in os.listdir(target) if f.startswith("__day="))
     assert folders == ["__day=2024-01-01", "__day=2024-02-01"]
+
+
+def test_partitioned_write_splits_a_hot_date_over_several_files(spark, scratch):
+    hot = spark.range(20000).select(F.to_date(F.lit("2024-01-01")).alias("d"),
+                                    (F.col("id") % 997).alias("k"), F.col("id"))
+    cold = spark.range(50).select(F.to_date(F.lit("2024-01-02")).alias("d"),
+                                  F.col("id").alias("k"), F.col("id"))
+    path = os.path.join(scratch, "hot")
+    stored = sinks.write_partitioned(hot.unionByName(cold), path, "d", ["k"], partitions=8)
+    assert stored.count() == 20050
+    hot_files = [f for f in os.listdir(os.path.join(path, "d=2024-01-01")) if f.endswith(".parquet")]
+    cold_files = [f for f in os.listdir(os.path.join(path, "d=2024-01-02")) if f.endswith(".parquet")]
+    assert len(hot_files) > 1 and len(cold_files) == 1
