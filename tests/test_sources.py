@@ -150,3 +150,15 @@ def test_partitioned_write_splits_a_hot_date_over_several_files(spark, scratch):
     hot_files = [f for f in os.listdir(os.path.join(path, "d=2024-01-01")) if f.endswith(".parquet")]
     cold_files = [f for f in os.listdir(os.path.join(path, "d=2024-01-02")) if f.endswith(".parquet")]
     assert len(hot_files) > 1 and len(cold_files) == 1
+
+
+def test_ingest_with_no_files_gives_an_empty_load(spark, scratch):
+    from quarry.plans import incremental_taxi as inc
+
+    table = os.path.join(scratch, "ingestion")
+    load = inc.ingest_trips(spark, os.path.join(scratch, "none"), dt.datetime(2024, 1, 1),
+                            dt.datetime(2024, 3, 1), ["yellow", "green"], dt.datetime(2024, 3, 2),
+                            table=table)
+    assert load.count() == 0
+    assert load.columns == [f.name for f in inc.INGEST_SCHEMA.fields]
+    assert spark.read.parquet(table).count() == 0
