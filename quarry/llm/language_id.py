@@ -7,7 +7,7 @@ at zero and whose L2 penalty shrinks the others.  A temperature fitted on rows k
 aside makes its scores probabilities.
 
 Document frequencies cover all labelled rows.  The regression is fitted on a sample with
-the same number of rows for each language, ``sample_rows`` in all.
+the same number of rows for each language, about ``sample_rows`` in all.
 
 A text that is NULL or has no letter, or any text if nothing was learned, is ``und``
 with score 0.  Rows with a NULL label or text teach nothing.
@@ -138,7 +138,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
 
     share = F.create_map(*(F.lit(v) for k in languages
                            for v in (k, min(1.0, sample_rows / len(languages) / sizes[k]))))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < share[F.col("lang")]
+    drawn = F.rand(seed=1) < share[F.col("lang")]
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +146,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
             packed = [None if c is None else _unit(c * idf).astype("<f4").tobytes() for c in out]
             yield pa.record_batch([pa.array(packed, pa.binary()), batch.column(1)], names=["x", "lang"])
 
-    # Texts drawn by hash come with all their copies, so the bound needs a limit as well.
-    sample = (rows.where(drawn).limit(2 * sample_rows).mapInArrow(vectors, "x binary, lang string")
-              .dropna().collect())
+    sample = rows.where(drawn).mapInArrow(vectors, "x binary, lang string").dropna().collect()
     if not sample:
         return LanguageModel([], np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     sample.sort(key=lambda r: (r["lang"], bytes(r["x"])))

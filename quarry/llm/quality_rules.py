@@ -118,25 +118,24 @@ class _Measured(Mapping):
 
 
 def order_rules(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES,
-                sample_rows: int = 1000) -> list[Rule]:
+                sample_rows: int = 500, sample_chars: int = 20_000) -> list[Rule]:
     """The rules, those that reject most documents per second of work first.
 
-    Cost and selectivity are measured on at most ``sample_rows`` documents.  An
+    Cost and selectivity are measured on the first ``sample_rows`` documents that have at
+    most ``sample_chars`` characters, so no more of the table is read than holds them.  An
     empty sample leaves the given order.
     """
-    sample = docs.select(F.col(text).alias("text")).limit(sample_rows).persist()
-    try:
-        n = sample.count()
-        if not n:
-            return list(rules)
-        gain = {}
-        for rule in rules:
-            start = time.perf_counter()
-            hits = sample.agg(F.count_if(rule.rejects(_Measured(F.col("text"))))).first()[0]
-            gain[rule.name] = hits / n / (time.perf_counter() - start)
-        return sorted(rules, key=lambda r: -gain[r.name])
-    finally:
-        sample.unpersist()
+    few = (docs.select(F.col(text).alias("text")).where(F.char_length("text") <= sample_chars)
+           .limit(sample_rows).collect())
+    if not few:
+        return list(rules)
+    sample = docs.sparkSession.createDataFrame(few, "text string")
+    gain = {}
+    for rule in rules:
+        start = time.perf_counter()
+        hits = sample.agg(F.count_if(rule.rejects(_Measured(F.col("text"))))).first()[0]
+        gain[rule.name] = hits / (time.perf_counter() - start)
+    return sorted(rules, key=lambda r: -gain[r.name])
 
 
 def keeps(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:

@@ -5,7 +5,7 @@ of several fitting rules the longest decides.
 
 The trees see lexical features of a URL (lengths, depths, digit ratio, character entropy,
 parameters, hyphens) and how often its host's suffix is blocked among the labelled URLs.
-They are trained on at most ``max_rows`` labelled URLs; suffix statistics come from the
+They are trained on about ``max_rows`` labelled URLs at most; suffix statistics come from the
 same rows, so their table is no longer than that and may be broadcast.
 
 A NULL URL, or one without ``://``, has an empty host and path and is judged as it is.
@@ -110,9 +110,7 @@ def train(labelled: DataFrame, url: str = "url", blocked: str = "blocked", max_r
     """A model learned from URLs labelled 1 (blocked) or 0; NULL labels are left out."""
     rows = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("double").alias("label")).dropna()
     total = rows.count()
-    share = min(1.0, 0.9 * max_rows / max(1, total))
-    drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = stored(rows.where(drawn).limit(max_rows), "labelled-urls")
+    sample = stored(rows.where(F.rand(seed=1) < max_rows / max(1, total)), "labelled-urls")
     mean = sample.agg(F.avg("label")).first()[0]
     if mean is None or mean in (0.0, 1.0):
         return UrlModel(None, None, mean or 0.0)
