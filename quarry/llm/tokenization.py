@@ -22,7 +22,9 @@ from tokenizers import Tokenizer
 
 from quarry.llm.text import words
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 600_000
+#: Words handed to the tokenizer at a time; its answers take far more room than their ids.
+WORDS_AT_ONCE = 4096
 #: Ids held by a task at a time, unless one document has more.
 IDS_AT_ONCE = 1 << 22
 
@@ -60,8 +62,10 @@ class WordTable:
         if len(self._ids) + len(missing) > self._most_words:
             self._ids.clear()
             missing = distinct
-        for w, e in zip(missing, self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self._ids[w] = np.array(e.ids, "<u4").tobytes()
+        for start in range(0, len(missing), WORDS_AT_ONCE):
+            some = missing[start:start + WORDS_AT_ONCE]
+            for w, e in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._ids[w] = np.array(e.ids, "<u4").tobytes()
         return [self._ids[w] for w in distinct]
 
     def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
