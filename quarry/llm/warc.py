@@ -19,6 +19,7 @@ import io
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -126,18 +127,13 @@ def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int
                    for batch in batches for part in range(0, len(batch), 64)
                    for r in batch.slice(part, 64).to_pylist())
         for r in records:
-            path, n = archive(_chain(r, records))
+            path, n = archive(chain([r], records))
             yield pa.record_batch([pa.array([path]), pa.array([n])], names=["path", "records"])
 
     rows = pages.select("page_id", "url", "payload", "digest", "refers_to")
     return stored(rows.mapInArrow(run, "path string, records long"), "archives")
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_records(source: io.RawIOBase) -> Iterator[dict]:
     """The records of one archive, with length and digest of the payload.
 
