@@ -142,10 +142,10 @@ def base_id(c: ColumnLike) -> Column:
 
 def clean_text(c: ColumnLike, trim: bool = True, upper: bool = False,
                blank_to_null: bool = False) -> Column:
-    """Trim surrounding spaces, upper-case and turn empty text into NULL."""
+    """Trim surrounding white space, upper-case and turn empty text into NULL."""
     out = col(c)
     if trim:
-        out = F.trim(out)
+        out = F.btrim(out, F.lit(" \t\n\x0b\x0c\r"))
     if upper:
         out = F.upper(out)
     if blank_to_null:

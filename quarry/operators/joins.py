@@ -2,10 +2,9 @@
 
 Small lookups (zones, payment codes, products, supplies, team seasons) are
 broadcast only after their size has been checked: :func:`bounded_broadcast`
-uses a bound the optimizer proves, else counts at most ``max_rows + 1`` rows
-of the lookup.  A lookup over the bound is
-joined normally, and adaptive execution then chooses a shuffle join (and
-splits skewed keys) from runtime statistics.
+uses a row bound the optimizer proves, else counts at most ``max_rows + 1`` rows
+of the lookup.  A lookup over the bound is joined by a shuffle, where adaptive
+execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -17,29 +16,20 @@ from pyspark.sql import functions as F
 
 # Lookups up to this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 100_000
-# A side whose planned size is at most this many bytes is broadcast without
-# counting its rows.
-SMALL_PLAN_BYTES = 8 * 1024 * 1024
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The bound is proven without running a job when the optimized plan states
-    a row bound (rows given inline, a limit, a global aggregate) or a size of
-    at most :data:`SMALL_PLAN_BYTES` (for scans, filters, projections and
-    aggregates the planned size is an upper bound).  Otherwise the check
-    reads at most ``max_rows + 1`` rows, so it stays cheap even when the table
-    has grown far beyond the bound.
+    """``df`` marked for a broadcast if it has at most ``max_rows`` rows, else for a
+    shuffle join.
+
+    A row bound stated by the optimized plan (rows given inline, a limit, a global
+    aggregate) needs no job.  Otherwise at most ``max_rows + 1`` rows are counted.  The
+    planned size in bytes proves nothing, as it is that of compressed files; an oversized
+    side is therefore kept from Spark's own broadcast threshold too.
     """
-    plan = df._jdf.queryExecution().optimizedPlan()
-    known = plan.maxRows()
-    if known.isDefined():
-        return F.broadcast(df) if known.get() <= max_rows else df
-    if int(plan.stats().sizeInBytes()) <= SMALL_PLAN_BYTES:
-        return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    known = df._jdf.queryExecution().optimizedPlan().maxRows()
+    rows = known.get() if known.isDefined() and known.get() <= max_rows else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df.hint("merge")
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, on: Sequence[str] | Column,

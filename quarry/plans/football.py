@@ -32,6 +32,8 @@ WEEKLY_PARTITION = "week_start_date"
 WEEKLY_CLUSTER = ["season", "team_abbr", "play_type"]
 
 _WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
+# Leaves out what a cast would also take for a number, such as "NaN", "Infinity" and "1.5d".
+_DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def plays_typed(raw: DataFrame, bigint_columns: Sequence[str] = PLAYS_BIGINT_COLUMNS,
@@ -50,7 +52,7 @@ def plays_typed(raw: DataFrame, bigint_columns: Sequence[str] = PLAYS_BIGINT_COL
         if c in bigints:
             cols.append(F.when(v.rlike(_WHOLE_NUMBER), v.try_cast("long")).alias(c))
         elif c in doubles:
-            cols.append(v.try_cast("double").alias(c))
+            cols.append(F.when(v.rlike(_DECIMAL_NUMBER), v.try_cast("double")).alias(c))
         elif c == "game_date":
             cols.append(safe_parse_date(v, "yyyy-MM-dd").alias(c))
         else:

@@ -235,9 +235,9 @@ def trip_anomalies(df: DataFrame, fleet: str, optional_parts: list[str],
     n = F.col("__n")
     return groups.agg(
         F.lit(fleet).alias("fleet"),
-        F.sum(n).cast("long").alias("rows"),
-        F.sum(n - 1).cast("long").alias("repeated_rows"),
-        *[F.sum(F.when(f, n).otherwise(0)).cast("long").alias(name) for name, f in flags.items()],
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("long").alias("repeated_rows"),
+        *[F.coalesce(F.sum(F.when(f, n).otherwise(0)), F.lit(0)).cast("long").alias(name) for name, f in flags.items()],
     )
 
 

@@ -39,9 +39,10 @@ def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.Str
                    **options) -> DataFrame:
     """Headered CSV (plain or gzip, file or folder) with declared types.
 
-    The schema binds by position; the header row is skipped.
+    The header must name the schema's columns in their order; a file with other or
+    swapped columns fails instead of being read into the wrong ones.
     """
-    reader = spark.read.schema(schema).option("header", True)
+    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", False)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.csv(path)

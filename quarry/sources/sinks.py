@@ -51,17 +51,17 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str,
     """Store a table in one folder per ``partition_by`` value, rows sorted by
     ``cluster_by`` inside each file.
 
-    Rows are range-partitioned on the partition and cluster columns together,
-    so a date holding a large share of the rows is split over several tasks
-    (and files) instead of landing in one.  Without ``partitions`` the range
-    count follows ``spark.sql.shuffle.partitions`` and adaptive execution may
-    merge small ranges.  Parquet min/max statistics on the
-    sorted columns then let readers skip row groups.
+    Rows are rebalanced on the partition column while they are written: small
+    values share a task, and a date holding a large share of the rows is split
+    over several tasks (and files).  The input is computed once.  With
+    ``partitions``, rows are range-partitioned into that many parts instead,
+    which samples the input first.  Parquet min/max statistics on the sorted
+    columns then let readers skip row groups.
     """
     spark = df.sparkSession
     keys = [partition_by, *cluster_by]
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    out = ranged.sortWithinPartitions(*keys)
+    dealt = df.repartitionByRange(partitions, *keys) if partitions else df.hint("rebalance", partition_by)
+    out = dealt.sortWithinPartitions(*keys)
     out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
     return read_partitioned(spark, path, df.columns, df.schema)
 

@@ -7,7 +7,7 @@ keeps the same message layout - ``value, partition, offset`` - as Parquet
 files in a folder, so publish and consume run anywhere Spark can write files.
 
 File topics are written exactly once per micro-batch: each batch lands in its
-own ``epoch=<id>`` folder (a replayed batch overwrites its own folder) and
+own ``batch=<writer>-<epoch>`` folder (a finished batch is not written again) and
 gets consecutive offsets per topic partition, continuing from the offsets
 recorded by the previous batch.  Offsets are assigned without moving rows
 through one task: each Spark partition numbers its own rows, and only the row
@@ -17,6 +17,8 @@ local numbers into topic offsets.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +31,12 @@ from quarry.sources.files import delete_path, list_dir, path_exists
 
 RIDE_FIELDS = [f.name for f in RIDE_EVENT.fields]
 
-# Layout of a message in a file topic; ``epoch`` is the folder of its batch.
+# Layout of a message in a file topic; ``batch`` is the folder of its batch.
 TOPIC_MESSAGE = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
-    T.StructField("epoch", T.LongType()),
+    T.StructField("batch", T.StringType()),
 ])
 OFFSETS = "_offsets"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
@@ -42,7 +44,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet files: ``path/epoch=<id>/*.parquet``."""
+    """A topic kept as Parquet files: ``path/batch=<writer>-<epoch>/*.parquet``."""
 
     path: str
     partitions: int = 1
@@ -85,27 +87,30 @@ def decode_rides(messages: DataFrame, mode: str = "FAILFAST") -> DataFrame:
 
 # -- file topic -----------------------------------------------------------------------
 
-def _previous_offsets(spark: SparkSession, topic: FileTopic, epoch: int) -> dict[int, int]:
-    """Next offset per partition after the newest batch before ``epoch``."""
+def _previous_offsets(spark: SparkSession, topic: FileTopic, name: str) -> dict[int, int]:
+    """Next offset per partition after all batches but the named one."""
     root = f"{topic.path.rstrip('/')}/{OFFSETS}"
     if not path_exists(spark, root):
         return {}
-    marks = spark.read.schema("partition int, next_offset long, epoch long").parquet(root)
-    latest = marks.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-    if latest is None:
-        return {}
-    rows = marks.where(F.col("epoch") == latest).collect()
+    marks = spark.read.schema("partition int, next_offset long, batch string").parquet(root)
+    rows = (marks.where(F.col("batch") != name).groupBy("partition")
+            .agg(F.max("next_offset").alias("next_offset")).collect())
     return {r["partition"]: r["next_offset"] for r in rows}
 
 
-def write_topic_batch(batch: DataFrame, epoch: int, topic: FileTopic) -> None:
+def write_topic_batch(batch: DataFrame, epoch: int, topic: FileTopic, writer: str = "stream") -> None:
     """Append one micro-batch of messages (column ``value``) to a file topic.
 
-    Idempotent per epoch: a replay rewrites the same folder with the same
-    offsets.
+    ``writer`` and ``epoch`` name the batch.  A batch whose messages are complete is
+    not written again, so a replay adds nothing for consumers that have read it; an
+    unfinished one is written anew with the same offsets.
     """
     spark = batch.sparkSession
-    base = _previous_offsets(spark, topic, epoch)
+    name = f"{writer}-{epoch}"
+    messages_path = f"{topic.path.rstrip('/')}/batch={name}"
+    if path_exists(spark, f"{messages_path}/_SUCCESS"):
+        return
+    base = _previous_offsets(spark, topic, name)
     numbered = (batch.select("value")
                 .withColumn("__sp", F.spark_partition_id())
                 .withColumn("__local", F.monotonically_increasing_id()
@@ -124,11 +129,11 @@ def write_topic_batch(batch: DataFrame, epoch: int, topic: FileTopic) -> None:
         messages = (numbered.join(F.broadcast(start_df), "__sp")
                     .select("value", "partition",
                             (F.col("__start") + F.col("__local")).alias("offset")))
-        messages.write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/epoch={epoch}")
-        marks = [(p, o, epoch) for p, o in sorted(next_offset.items())]
-        (spark.createDataFrame(marks, "partition int, next_offset long, epoch long")
-         .coalesce(1).write.mode("overwrite")
-         .parquet(f"{topic.path.rstrip('/')}/{OFFSETS}/epoch={epoch}"))
+        # The next offsets come first: once the messages are complete, the batch is.
+        marks = list(sorted(next_offset.items()))
+        (spark.createDataFrame(marks, "partition int, next_offset long").coalesce(1)
+         .write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/{OFFSETS}/batch={name}"))
+        messages.write.mode("overwrite").parquet(messages_path)
     finally:
         numbered.unpersist()
 
@@ -154,18 +159,19 @@ def publish_stream(events: DataFrame, topic: FileTopic | KafkaTopic, checkpoint:
                 .option("kafka.bootstrap.servers", topic.bootstrap_servers)
                 .option("topic", topic.name).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())
-    return (messages.writeStream.foreachBatch(lambda df, epoch: write_topic_batch(df, epoch, topic))
+    writer = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return (messages.writeStream.foreachBatch(lambda df, epoch: write_topic_batch(df, epoch, topic, writer))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def publish_batch(events: DataFrame, topic: FileTopic | KafkaTopic) -> None:
-    """Send every row of a batch frame once to the topic."""
+    """Send every row of a batch frame once to the topic, after what it holds."""
     messages = ride_messages(events)
     if isinstance(topic, KafkaTopic):
         (messages.write.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers)
          .option("topic", topic.name).save())
     else:
-        write_topic_batch(messages, 0, topic)
+        write_topic_batch(messages, 0, topic, writer=uuid.uuid4().hex)
 
 
 def consume_stream(spark: SparkSession, topic: FileTopic | KafkaTopic, sink: str, checkpoint: str,
@@ -173,9 +179,9 @@ def consume_stream(spark: SparkSession, topic: FileTopic | KafkaTopic, sink: str
                    max_files_per_trigger: int | None = None):
     """Start a query that reads the topic from its earliest offset, decodes each
     message and appends ``partition, offset`` and the ride fields to a Parquet
-    sink.  With ``max_messages`` only offsets below that bound are read in
-    each topic partition (the first messages of a topic whose offsets start
-    at 0, as file topics do); the query stops once the topic is drained.
+    sink.  With ``max_messages`` only the first that many offsets are read in
+    each topic partition, counted from the earliest that the topic still has;
+    the query stops once the topic is drained.
 
     Progress lives in the checkpoint, so a restarted query neither loses nor
     repeats messages; offsets are never committed back to the topic, so a
@@ -185,7 +191,12 @@ def consume_stream(spark: SparkSession, topic: FileTopic | KafkaTopic, sink: str
         spark.readStream.schema(TOPIC_MESSAGE).option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(topic.path).select("value", "partition", "offset"))
     if max_messages is not None:
-        messages = messages.where(F.col("offset") < max_messages)
+        first = {r["partition"]: r["first"] for r in read_topic(spark, topic, stream=False)
+                 .groupBy("partition").agg(F.min("offset").alias("first")).collect()}
+        bound = F.lit(max_messages)
+        for partition, offset in first.items():
+            bound = F.when(F.col("partition") == partition, offset + max_messages).otherwise(bound)
+        messages = messages.where(F.col("offset") < bound)
     log = decode_rides(messages, mode)
     return (log.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .option("path", sink).trigger(availableNow=True).start())

@@ -92,3 +92,17 @@ def test_json_round_trip(spark):
     assert '"DOLocationID":null' in text
     back = spark.createDataFrame([(text,)], "v string").select(Q.decode_json("v", RIDE_EVENT).alias("r"))
     assert tuple(back.first()["r"]) == rows[0]
+
+
+def test_white_space_is_trimmed_and_blank_text_is_null(spark):
+    rows = [("\t KC\n",), (" \r\n",), (None,)]
+    out = spark.createDataFrame(rows, "t string").select(Q.clean_text("t", blank_to_null=True)).collect()
+    assert [r[0] for r in out] == ["KC", None, None]
+
+
+def test_only_decimal_text_becomes_a_number(spark):
+    from quarry.plans.football import plays_typed
+
+    rows = [(t, "2021-01-03") for t in ("NaN", "Infinity", "1.5d", "-1.5", ".5", "2e1")]
+    out = plays_typed(spark.createDataFrame(rows, "epa string, game_date string"), [], ["epa"]).collect()
+    assert [r["epa"] for r in out] == [None, None, None, -1.5, 0.5, 20.0]

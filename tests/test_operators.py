@@ -83,9 +83,17 @@ def test_bounded_broadcast_checks_size(spark):
     plan_small = fact.join(J.bounded_broadcast(small.withColumnRenamed("id", "k"), 100), "k")
     plan_big = fact.join(J.bounded_broadcast(big.withColumnRenamed("id", "k"), 100), "k")
     assert "BroadcastHashJoin" in plan_small._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan_big._jdf.queryExecution().executedPlan().toString()
     assert plan_big.count() == 100
 
 
+def test_compressed_table_over_the_bound_is_not_broadcast(spark, scratch):
+    spark.range(200_000).selectExpr("id div 200000 as k").write.parquet(f"{scratch}/same")
+    big = spark.read.parquet(f"{scratch}/same")
+    plan = spark.range(10).withColumnRenamed("id", "k").join(J.bounded_broadcast(big), "k")
+    assert "BroadcastHashJoin" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_checks_null_passes(spark):
     rows = [(None, None), (1, -1), (2, 0), (2, 3)]
     df = spark.createDataFrame(rows, "k int, v int")

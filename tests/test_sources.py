@@ -29,7 +29,8 @@ def test_raw_csv_keeps_quoted_newlines_and_quotes(spark, scratch):
 def test_typed_csv_reads_gzip_with_declared_schema(spark, scratch):
     path = os.path.join(scratch, "fhv.csv.gz")
     with gzip.open(path, "wt") as f:
-        f.write("a,b,c,d,e,f,g\nHV0003,B02682,2024-01-01 10:00:00,2024-01-01 10:30:00.250000,1,2,\n")
+        f.write("hvfhs_license_num,dispatching_base_num,pickup_datetime,dropoff_datetime,"
+                "PULocationID,DOLocationID,SR_Flag\nHV0003,B02682,2024-01-01 10:00:00,2024-01-01 10:30:00.250000,1,2,\n")
     df = files.read_csv_typed(spark, path, S.FHV_TRIPS)
     row = df.first()
     assert row.hvfhs_license_num == "HV0003" and row.PULocationID == 1 and row.SR_Flag is None

@@ -102,3 +102,31 @@ def test_trip_file_ingest_appends_each_file_once(spark, scratch):
     out = spark.read.parquet(table)
     assert out.count() == 15
     assert "pickup_location_id" in out.columns and {r.taxi_type for r in out.collect()} == {"yellow"}
+
+
+def _messages(spark, n, start=0):
+    return spark.range(start, start + n).selectExpr("to_json(named_struct('PULocationID', id)) as value")
+
+
+def test_batches_add_up_and_a_replay_adds_nothing(spark, scratch):
+    topic = rides.FileTopic(f"{scratch}/topic")
+    rides.write_topic_batch(_messages(spark, 5), 0, topic, writer="a")
+    rides.write_topic_batch(_messages(spark, 3, 5), 0, topic, writer="b")
+    before = set(rides.read_topic(spark, topic, stream=False).inputFiles())
+    rides.write_topic_batch(_messages(spark, 5), 0, topic, writer="a")
+    held = rides.read_topic(spark, topic, stream=False)
+    assert set(held.inputFiles()) == before
+    assert held.count() == 8
+    assert held.select("partition", "offset").distinct().count() == 8
+
+
+def test_bound_counts_from_the_earliest_offset(spark, scratch):
+    topic = rides.FileTopic(f"{scratch}/topic")
+    ride = ('{"PULocationID": 1, "DOLocationID": 2, "trip_distance": 1.0, "total_amount": 2.0,'
+            ' "tpep_pickup_datetime": 3}')
+    (spark.range(5000, 7000).selectExpr(f"'{ride}' as value", "0 as partition", "id as offset")
+     .write.parquet(f"{topic.path}/batch=late-0"))
+    query = rides.consume_stream(spark, topic, f"{scratch}/log", f"{scratch}/checkpoint", max_messages=1000)
+    query.awaitTermination()
+    low, high, n = spark.read.parquet(f"{scratch}/log").selectExpr("min(offset)", "max(offset)", "count(*)").first()
+    assert (low, high, n) == (5000, 5999, 1000)
