@@ -81,24 +81,43 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit_ftrl(x: np.ndarray, y: np.ndarray, classes: int, epochs: int = 4, batch: int = 16, alpha: float = 1.0,
+@dataclass(frozen=True)
+class SparseRows:
+    """Feature vectors of training texts: the places and values that are not zero."""
+
+    places: list[np.ndarray]
+    values: list[np.ndarray]
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        """Some rows in full, with a last column of ones."""
+        out = np.zeros((len(rows), FEATURES + 1))
+        out[:, -1] = 1
+        for i, row in enumerate(rows):
+            out[i, self.places[row]] = self.values[row]
+        return out
+
+
+def fit_ftrl(x: SparseRows, rows: np.ndarray, y: np.ndarray, classes: int, epochs: int = 4, batch: int = 16, alpha: float = 1.0,
              beta: float = 1.0, l1: float = 1e-3, l2: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias of a multinomial logistic regression over the rows of ``x``.
+    """Weights and bias of a multinomial logistic regression over some rows of ``x``.
 
     Follow-the-regularised-leader with per-coordinate rates; the penalties are per row.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    z, n = np.zeros((x.shape[1], classes)), np.zeros((x.shape[1], classes))
+    z, n = np.zeros((FEATURES + 1, classes)), np.zeros((FEATURES + 1, classes))
     w, seen = np.zeros_like(z), 0
     order = np.random.default_rng(0)
     for _ in range(epochs):
-        for rows in np.array_split(order.permutation(len(x)), max(1, len(x) // batch)):
-            p = _softmax(x[rows] @ w)
-            p[np.arange(len(rows)), y[rows]] -= 1
-            g = x[rows].T @ p
+        for some in np.array_split(order.permutation(rows), max(1, len(rows) // batch)):
+            dense = x.dense(some)
+            p = _softmax(dense @ w)
+            p[np.arange(len(some)), y[some]] -= 1
+            g = dense.T @ p
             z += g - (np.sqrt(n + g * g) - np.sqrt(n)) / alpha * w
             n += g * g
-            seen += len(rows)
+            seen += len(some)
             penalty = np.full((len(z), 1), l1 * seen / epochs)
             penalty[-1] = 0  # none on the bias
             w = -np.sign(z) * np.maximum(0, np.abs(z) - penalty) / ((beta + np.sqrt(n)) / alpha + l2 * seen / epochs)
@@ -143,18 +162,23 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [ngram_counts(t.as_py()) for t in batch.column(0)]
-            packed = [None if c is None else _unit(c * idf).astype("<f4").tobytes() for c in out]
-            yield pa.record_batch([pa.array(packed, pa.binary()), batch.column(1)], names=["x", "lang"])
+            places = [None if c is None else np.flatnonzero(c).astype("<i4") for c in out]
+            values = [None if c is None else _unit(c * idf)[p].astype("<f4") for c, p in zip(out, places)]
+            packed = [pa.array([None if v is None else v.tobytes() for v in column], pa.binary())
+                      for column in (places, values)]
+            yield pa.record_batch([*packed, batch.column(1)], names=["places", "values", "lang"])
 
-    sample = rows.where(drawn).mapInArrow(vectors, "x binary, lang string").dropna().collect()
+    sample = rows.where(drawn).mapInArrow(vectors, "places binary, values binary, lang string").dropna().collect()
     if not sample:
         return LanguageModel([], np.zeros(0), np.zeros((0, 0)), np.zeros(0))
-    sample.sort(key=lambda r: (r["lang"], bytes(r["x"])))
-    x = np.stack([np.frombuffer(r["x"], "<f4") for r in sample])
+    sample.sort(key=lambda r: (r["lang"], bytes(r["values"])))
+    x = SparseRows([np.frombuffer(r["places"], "<i4") for r in sample],
+                   [np.frombuffer(r["values"], "<f4") for r in sample])
     y = np.array([languages.index(r["lang"]) for r in sample])
     aside = np.arange(len(x)) % 5 == 4
-    weights, bias = fit_ftrl(x[~aside], y[~aside], len(languages))
-    temperature = fit_temperature(x[aside] @ weights + bias, y[aside]) if aside.any() else 1.0
+    weights, bias = fit_ftrl(x, np.flatnonzero(~aside), y, len(languages))
+    logits = [x.values[i] @ weights[x.places[i]] + bias for i in np.flatnonzero(aside)]
+    temperature = fit_temperature(np.array(logits), y[aside]) if logits else 1.0
     return LanguageModel(languages, idf, weights, bias, temperature)
 
 
