@@ -45,40 +45,63 @@ def load(definition: str) -> Tokenizer:
 
 
 class WordTable:
-    """The ids of words, each encoded when first met."""
+    """The ids of words, each encoded when first met.
+
+    New words are encoded many at a time, with a special token between them to tell
+    their ids apart.  Where that token occurs in a word itself, or the tokenizer has
+    none, they are encoded one by one.
+    """
 
     def __init__(self, definition: str, most_words: int = MOST_WORDS):
         self._tokenizer = load(definition)
         self._most_words = most_words
-        self._ids: dict[str, bytes] = {}
+        self._separator, self._separator_id = next(
+            ((token.content, i) for i, token in self._tokenizer.get_added_tokens_decoder().items()
+             if not (token.normalized or token.lstrip or token.rstrip or token.single_word)), (None, None))
+        self._forget()
         together = self._tokenizer.encode("ab \n\t Cd. e", add_special_tokens=False).ids
         apart = [i for w in ("ab", "Cd.", "e")
                  for i in self._tokenizer.encode(w, add_special_tokens=False).ids]
         if together != apart:
             raise ValueError("this tokenizer encodes white space; words cannot be encoded one by one")
 
-    def _lookup(self, distinct: list[str]) -> list[bytes]:
-        missing = [w for w in distinct if w not in self._ids]
-        if len(self._ids) + len(missing) > self._most_words:
-            self._ids.clear()
+    def _forget(self) -> None:
+        self._place: dict[str, int] = {}
+        self._ids, self._count = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def _encode_words(self, some: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        if self._separator:
+            joined = self._separator.join(some)
+            if joined.count(self._separator) == len(some) - 1:
+                ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+                between = ids == self._separator_id
+                edges = np.concatenate([[-1], np.flatnonzero(between), [len(ids)]])
+                if len(edges) == len(some) + 1:
+                    return ids[~between], np.diff(edges) - 1
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
+
+    def _places(self, distinct: list[str]) -> np.ndarray:
+        """Where the table holds the words, after adding those that it lacks."""
+        missing = [w for w in distinct if w not in self._place]
+        if len(self._place) + len(missing) > self._most_words:
+            self._forget()
             missing = distinct
-        for start in range(0, len(missing), WORDS_AT_ONCE):
-            some = missing[start:start + WORDS_AT_ONCE]
-            for w, e in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._ids[w] = np.array(e.ids, "<u4").tobytes()
-        return [self._ids[w] for w in distinct]
+        new = [self._encode_words(missing[i:i + WORDS_AT_ONCE]) for i in range(0, len(missing), WORDS_AT_ONCE)]
+        self._place.update(zip(missing, range(len(self._place), len(self._place) + len(missing))))
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in new)])
+        self._count = np.concatenate([self._count, *(count for _, count in new)])
+        return np.fromiter(map(self._place.__getitem__, distinct), np.int64, len(distinct))
 
     def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts given as lists of words, and where each text's ids start and end."""
         coded = texts.flatten().dictionary_encode()
-        position = coded.indices.to_numpy()
-        found = self._lookup(coded.dictionary.to_pylist())
-        table = np.frombuffer(b"".join(found), "<u4")
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        first = np.cumsum(size) - size
-        count = size[position]
+        position = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        first = np.cumsum(self._count) - self._count
+        count = self._count[position]
         ends = np.concatenate([[0], np.cumsum(count)])
-        ids = table[np.repeat(first[position] - ends[:-1], count) + np.arange(ends[-1])]
+        ids = self._ids[np.repeat(first[position] - ends[:-1], count) + np.arange(ends[-1])]
         edges = texts.offsets.to_numpy().astype(np.int64)
         return ids, ends[edges - edges[0]]
 

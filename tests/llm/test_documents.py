@@ -126,7 +126,7 @@ def test_word_table_forgets_rather_than_grows(definition):
         ids, edges = table.encode(pa.array([words, []], pa.list_(pa.string())))
         assert ids.tolist() == Tokenizer.from_str(definition).encode(" ".join(words), add_special_tokens=False).ids
         assert edges.tolist() == [0, len(ids), len(ids)]
-        assert len(table._ids) <= 4
+        assert len(table._place) <= 4
 
 
 def test_packing_covers_every_id_once_with_little_padding(spark):
