@@ -23,21 +23,48 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
-from quarry.llm.text import words
+from quarry.llm.text import WHITE_SPACE
+
+
+def _normal(text: str) -> Column:
+    """The text in lower case without white space around it; NULL if nothing is left."""
+    return F.nullif(F.btrim(F.lower(text), F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def vocabulary(docs: DataFrame, text: str = "text", min_share: float = 1e-6) -> tuple[DataFrame, int]:
     """``word, n`` of all words with at least ``min_share`` of the corpus, and its length."""
-    counts = stored(docs.select(F.explode(words(F.lower(text))).alias("word"))
-                    .groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pc.value_counts(pc.ascii_split_whitespace(batch.column(0)).flatten())
+            yield pa.record_batch(found.flatten(), names=["word", "n"])
+
+    counts = stored(docs.select(_normal(text).alias("text")).mapInArrow(run, "word string, n long")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return counts.where(F.col("n") >= max(2.0, total * min_share)), total
 
 
+def _word_ids(texts: pa.Array, place: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's place in the vocabulary, or the one after it, and the text it is from."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    ids = np.array([place.get(w, len(place)) for w in coded.dictionary.to_pylist()], np.int64)
+    length = np.diff(split.offsets.to_numpy())
+    return ids[coded.indices.to_numpy()], np.repeat(np.arange(len(texts)), length)
+
+
+def _pairs(ids: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring words of the vocabulary as one number, and the text they are from."""
+    both = (row[1:] == row[:-1]) & (ids[1:] < size - 1) & (ids[:-1] < size - 1)
+    return (ids[:-1] * size + ids[1:])[both], row[1:][both]
+
+
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_share: float = 1e-6,
                     min_count: int = 2, backoff: float = 0.4, pair_rows: int = 1_000_000) -> DataFrame:
     """``doc_id, n_words, log_score`` per document.
@@ -46,67 +73,59 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     frequent, total = vocabulary(docs, text, min_share)
     known = frequent.toPandas()  # at most 1 / min_share rows
-    known_words = pa.array(known["word"], pa.string())
     # The last place stands for all words outside the vocabulary.
     count = np.append(known["n"].to_numpy(np.int64), 0)
     count[-1] = max(1, total - count.sum())
     size = len(count)
     log_share = np.log(count / max(1, total))
     log_backoff = math.log(backoff)
-    shared = docs.sparkSession.sparkContext.broadcast((known_words, count, log_share))
+    shared = docs.sparkSession.sparkContext.broadcast((pa.array(known["word"], pa.string()), count, log_share))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, count, log_share = shared.value
-        place = {w: i for i, w in enumerate(known_words.to_pylist())}
+    def places() -> dict[str, int]:
+        return {w: i for i, w in enumerate(shared.value[0].to_pylist())}
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = places()
+        for batch in batches:
+            pair, n = np.unique(_pairs(*_word_ids(batch.column(0), place), size)[0], return_counts=True)
+            yield pa.record_batch([pa.array(pair), pa.array(n)], names=["pair", "n"])
+
+    def pairs_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, (_, count, log_share) = places(), shared.value
         for batch in batches:
-            coded = batch.column(1).flatten().dictionary_encode()
-            ids = np.array([place.get(w, size - 1) for w in coded.dictionary.to_pylist()], np.int64)
-            ids = ids[coded.indices.to_numpy()] if len(ids) else np.zeros(0, np.int64)
-            edge = batch.column(1).offsets.to_numpy().astype(np.int64)
-            edge -= edge[0]
-            length = np.diff(edge)
-            row = np.repeat(np.arange(len(batch)), length)
+            n = len(batch)
+            ids, row = _word_ids(batch.column(1), place)
+            length = np.bincount(row, minlength=n)
             # What every word scores when it backs off; the first of a document always does.
-            single = np.zeros(len(batch))
-            np.add.at(single, row, log_share[ids] + log_backoff)
-            single -= np.where(length > 0, log_backoff, 0)
-            follows = np.flatnonzero(row[1:] == row[:-1]) + 1
-            follows = follows[(ids[follows] < size - 1) & (ids[follows - 1] < size - 1)]
-            pair = ids[follows - 1] * size + ids[follows]
-            order = np.lexsort((pair, row[follows]))
-            pair, at = pair[order], row[follows][order]
-            new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (at[1:] != at[:-1]))[:len(pair)])
-            times = np.diff(np.append(new, len(pair)))
-            pair, at = pair[new], at[new]
+            single = np.bincount(row, log_share[ids] + log_backoff, n) - np.where(length > 0, log_backoff, 0)
+            pair, at = _pairs(ids, row, size)
+            both, times = np.unique(at * size**2 + pair, return_counts=True)
+            at, pair = np.divmod(both, size**2)
             parts = 1 + np.minimum(count[pair // size], count[pair % size]) // pair_rows
-            docs_of = batch.column(0)
-            n = len(batch)
-            # A document's own row has a negative pair, which no count matches.
+            # A document's own row has a negative key, which no pair has.
             yield pa.record_batch([
-                docs_of.take(pa.array(np.concatenate([np.arange(n), at]))),
-                pa.array(np.concatenate([-1 - np.arange(n), pair])),
-                pa.array(np.concatenate([np.zeros(n, np.int64), at % parts]).astype(np.int32)),
-                pa.array(np.concatenate([length, times]).astype(np.int64)),
-                pa.array(np.concatenate([single, np.zeros(len(at))]))], names=names)
-
-    names = ["doc_id", "pair", "part", "n", "score"]
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), words(F.lower(text)).alias("words"))
-    pairs = rows.mapInArrow(run, "doc_id long, pair long, part int, n long, score double")
-    vocabulary_rows = docs.sparkSession.createDataFrame(
-        [(i, int(c)) for i, c in enumerate(count[:-1])], "id long, n long")
-    first = F.broadcast(vocabulary_rows.select(F.col("id").alias("first"), F.col("n").alias("n_first")))
-    second = F.broadcast(vocabulary_rows.select(F.col("id").alias("second"), F.col("n").alias("n_second")))
-    gains = (pairs.where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("both"))
-             .where(F.col("both") >= min_count)
-             .withColumn("first", F.floor(F.col("pair") / size)).withColumn("second", F.pmod("pair", F.lit(size)))
+                batch.column(0).take(pa.array(np.concatenate([np.arange(n), at]))),
+                pa.array(np.concatenate([-1 - np.arange(n), pair + at % parts * size**2])),
+                pa.array(np.concatenate([length, times])),
+                pa.array(np.concatenate([single, np.zeros(len(at))]))], names=["doc_id", "key", "n", "score"])
+
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _normal(text).alias("text"))
+    words = docs.sparkSession.createDataFrame(
+        pa.table({"id": np.arange(size - 1), "n": count[:-1]}), "id long, n long")
+    first = F.broadcast(words.select(F.col("id").alias("first"), F.col("n").alias("n_first")))
+    second = F.broadcast(words.select(F.col("id").alias("second"), F.col("n").alias("n_second")))
+    part = F.explode(F.sequence(F.lit(0), F.floor(F.least("n_first", "n_second") / pair_rows).cast("int")))
+    gains = (rows.select("text").mapInArrow(count_pairs, "pair long, n long")
+             .groupBy("pair").agg(F.sum("n").alias("both")).where(F.col("both") >= min_count)
+             .withColumn("first", F.expr(f"pair div {size}")).withColumn("second", F.pmod("pair", F.lit(size)))
              .join(first, "first").join(second, "second")
              .select("pair", (F.log("both") - F.log("n_first") - F.log("n_second") + math.log(max(1, total))
-                              - log_backoff).alias("gain"),
-                     F.explode(F.sequence(F.lit(0), F.floor(F.least("n_first", "n_second") / pair_rows)
-                                          .cast("int"))).alias("part")))
-    return (pairs.join(gains, ["pair", "part"], "left")
+                              - log_backoff).alias("gain"), part.alias("part"))
+             .select((F.col("pair") + F.col("part") * F.lit(size**2).cast("long")).alias("key"), "gain"))
+    return (rows.mapInArrow(pairs_of_documents, "doc_id long, key long, n long, score double")
+            .join(gains, "key", "left").where("key < 0 OR gain IS NOT NULL")
             .groupBy("doc_id").agg(
-                F.sum(F.when(F.col("pair") < 0, F.col("n")).otherwise(0)).alias("n_words"),
+                F.sum(F.when(F.col("key") < 0, F.col("n")).otherwise(0)).alias("n_words"),
                 F.sum(F.col("score") + F.coalesce(F.col("gain") * F.col("n"), F.lit(0.0))).alias("total"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words"))
                     .alias("log_score")))
