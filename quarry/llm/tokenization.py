@@ -25,6 +25,8 @@ from quarry.llm.text import words
 MOST_WORDS = 600_000
 #: Words handed to the tokenizer at a time; its answers take far more room than their ids.
 WORDS_AT_ONCE = 4096
+#: A control character that hardly any text holds.
+SEPARATOR = "\x01"
 #: Ids held by a task at a time, unless one document has more.
 IDS_AT_ONCE = 1 << 22
 
@@ -47,17 +49,15 @@ def load(definition: str) -> Tokenizer:
 class WordTable:
     """The ids of words, each encoded when first met.
 
-    New words are encoded many at a time, with a special token between them to tell
-    their ids apart.  Where that token occurs in a word itself, or the tokenizer has
-    none, they are encoded one by one.
+    New words are encoded many at a time, with the word ``SEPARATOR`` between them to
+    tell their ids apart.  Where it occurs in one of them, or has no id of its own, they
+    are encoded one by one.
     """
 
     def __init__(self, definition: str, most_words: int = MOST_WORDS):
         self._tokenizer = load(definition)
         self._most_words = most_words
-        self._separator, self._separator_id = next(
-            ((token.content, i) for i, token in self._tokenizer.get_added_tokens_decoder().items()
-             if not (token.normalized or token.lstrip or token.rstrip or token.single_word)), (None, None))
+        self._separator_ids = self._tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self._forget()
         together = self._tokenizer.encode("ab \n\t Cd. e", add_special_tokens=False).ids
         apart = [i for w in ("ab", "Cd.", "e")
@@ -71,14 +71,13 @@ class WordTable:
 
     def _encode_words(self, some: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
-        if self._separator:
-            joined = self._separator.join(some)
-            if joined.count(self._separator) == len(some) - 1:
-                ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-                between = ids == self._separator_id
-                edges = np.concatenate([[-1], np.flatnonzero(between), [len(ids)]])
-                if len(edges) == len(some) + 1:
-                    return ids[~between], np.diff(edges) - 1
+        if len(self._separator_ids) == 1 and not any(SEPARATOR in w for w in some):
+            joined = f" {SEPARATOR} ".join(some)
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            between = ids == self._separator_ids[0]
+            edges = np.concatenate([[-1], np.flatnonzero(between), [len(ids)]])
+            if len(edges) == len(some) + 1:
+                return ids[~between], np.diff(edges) - 1
         found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
 

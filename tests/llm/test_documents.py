@@ -110,7 +110,7 @@ def test_every_near_pair_meets_in_a_bucket(spark, max_bits):
 
 def test_encoding_and_decoding_match_the_tokenizer(documents, definition):
     tokenizer = Tokenizer.from_str(definition)
-    texts = [*ODD, *made_up(5), "It's 2 o'clock<|endoftext|> now, isn't it?! ́x ÀB c"]
+    texts = [*ODD, *made_up(5), "a\x01b \x01 c", "It's 2 o'clock<|endoftext|> now, isn't it?! ́x ÀB c"]
     encoded = tokenization.encode_documents(documents(texts), definition)
     for r in tokenization.decode_documents(encoded, definition).collect():
         ids = tokenizer.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids
