@@ -6,10 +6,12 @@ and marts are stored as Parquet tables under the build's folder and every
 later step reads the stored table, which also cuts the lineage.  Declared
 checks run after each stored model; an error-level failure stops the models
 that depend on the checked one, while warn-level checks only report.
+Failures, warnings and skipped models are logged at the end of a build.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +22,8 @@ from quarry.operators import quality as Q
 from quarry.plans import football, shop, taxi
 from quarry.sources.sinks import materialize_table, materialize_view, write_partitioned
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class BuildResult:
@@ -88,6 +92,12 @@ class _Runner:
                 combined = combined.unionByName(report)
             self.checks.extend(r.asDict() for r in combined.collect())
             self._pending = []
+        for r in self.checks:
+            if r["status"] in ("fail", "warn"):
+                log.log(logging.ERROR if r["status"] == "fail" else logging.WARNING,
+                        "%s: check %s found %s violations", r["asset"], r["check_name"], r["violations"])
+        for name in self.skipped:
+            log.warning("%s: not built, because a check of a table that it reads failed", name)
         return BuildResult(self.tables, self.checks, self.skipped)
 
     def step(self, name: str, depends_on: Sequence[str], build: Callable[[], DataFrame],

@@ -11,7 +11,7 @@ Jobs that store tables, stream checkpoints or staged files write below
 :func:`work_dir`, which lives in the folder that the cluster names in
 ``spark.checkpoint.dir`` (shared storage on a real cluster).  When that setting
 is absent, the checkpoint folder set on the SparkContext is used, and then the
-session's warehouse folder.
+session's warehouse folder, unless that is a local disk of a cluster's driver.
 """
 
 from __future__ import annotations
@@ -43,7 +43,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
     ``spark.checkpoint.dir`` first, then the folder set with
-    ``SparkContext.setCheckpointDir``, then the session's warehouse folder.
+    ``SparkContext.setCheckpointDir``, then the session's warehouse folder.  On a
+    cluster, a warehouse on a local disk is refused, because each machine would see
+    its own files only; a folder that was named on purpose is taken as it is.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -52,6 +54,8 @@ def shared_root(spark: SparkSession) -> str:
             root = current.get()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{root} is local to one machine; name a shared folder in spark.checkpoint.dir")
     return root.rstrip("/")
 
 
