@@ -2,8 +2,10 @@
 
 Spark splits the texts into words.  In each task the distinct words form a table in
 which every word is encoded once; its ids are joined back to the words by position.
-The table lives as long as the Python worker, up to ``MOST_WORDS`` words, so later
-tasks find most words in it.  Decoding joins each id to its piece.
+A tokenizer that never joins letters to the marks around them sees ``(Word,`` as three
+words, so the table holds ``(``, ``word`` and ``,`` and is much smaller.  It lives as long
+as the Python worker, up to ``MOST_WORDS`` words, so later tasks find most words in it.
+Decoding joins each id to its piece.
 
 This needs a tokenizer that treats white space as a mere gap between words, which
 :class:`WordTable` checks.  A NULL or blank text has no ids.
@@ -11,11 +13,14 @@ This needs a tokenizer that treats white space as a mere gap between words, whic
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +32,10 @@ MOST_WORDS = 600_000
 WORDS_AT_ONCE = 4096
 #: A control character that hardly any text holds.
 SEPARATOR = "\x01"
+#: Where a letter meets an ASCII mark or digit, and where one other than an apostrophe,
+#: which may begin a contraction, meets a letter.
+AFTER_LETTERS = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}])([!-@\[-`{-~])"
+BEFORE_LETTERS = r"([!-&(-@\[-`{-~])([A-Za-z])"
 #: Ids held by a task at a time, unless one document has more.
 IDS_AT_ONCE = 1 << 22
 
@@ -49,9 +58,10 @@ def load(definition: str) -> Tokenizer:
 class WordTable:
     """The ids of words, each encoded when first met.
 
-    New words are encoded many at a time, with the word ``SEPARATOR`` between them to
-    tell their ids apart.  Where it occurs in one of them, or has no id of its own, they
-    are encoded one by one.
+    Words of a-z that the tokenizer neither changes nor cuts go straight to its model.
+    Others are encoded many at a time, with the word ``SEPARATOR`` between them to tell
+    their ids apart.  Where it occurs in one of them, or has no id of its own, they are
+    encoded one by one.
     """
 
     def __init__(self, definition: str, most_words: int = MOST_WORDS):
@@ -59,16 +69,26 @@ class WordTable:
         self._most_words = most_words
         self._separator_ids = self._tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self._forget()
-        together = self._tokenizer.encode("ab \n\t Cd. e", add_special_tokens=False).ids
-        apart = [i for w in ("ab", "Cd.", "e")
-                 for i in self._tokenizer.encode(w, add_special_tokens=False).ids]
-        if together != apart:
+        if not self._same("ab \n\t Cd. e", ["ab", "Cd.", "e"]):
             raise ValueError("this tokenizer encodes white space; words cannot be encoded one by one")
+        self._cuts_at_marks = self._same("(The-End's,2U!", ["(", "the", "-", "end", "'s", ",2", "u", "!"])
+        self._knows_plain_words = self._cuts_at_marks and all(
+            self._plain_ids(w) == self._tokenizer.encode(w, add_special_tokens=False).ids for w in ("the", "qzxwords"))
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = "(?i)" + "|".join(special) if special else None
+
+    def _same(self, text: str, parts: list[str]) -> bool:
+        """Whether the text has the ids of its parts."""
+        apart = [i for w in parts for i in self._tokenizer.encode(w, add_special_tokens=False).ids]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids == apart
 
     def _forget(self) -> None:
         self._place: dict[str, int] = {}
         self._ids, self._count = np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
+    def _plain_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._tokenizer.model.tokenize(word)]
+
     def _encode_words(self, some: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
         if len(self._separator_ids) == 1 and not any(SEPARATOR in w for w in some):
@@ -78,8 +98,7 @@ class WordTable:
             edges = np.concatenate([[-1], np.flatnonzero(between), [len(ids)]])
             if len(edges) == len(some) + 1:
                 return ids[~between], np.diff(edges) - 1
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
+        return _flat([e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)])
 
     def _places(self, distinct: list[str]) -> np.ndarray:
         """Where the table holds the words, after adding those that it lacks."""
@@ -87,22 +106,61 @@ class WordTable:
         if len(self._place) + len(missing) > self._most_words:
             self._forget()
             missing = distinct
-        new = [self._encode_words(missing[i:i + WORDS_AT_ONCE]) for i in range(0, len(missing), WORDS_AT_ONCE)]
+        plain = [w for w in missing if self._knows_plain_words and w.isascii() and w.isalpha() and w.islower()]
+        known = set(plain)
+        others = [w for w in missing if w not in known]
+        new = [_flat(list(map(self._plain_ids, plain))),
+               *(self._encode_words(others[i:i + WORDS_AT_ONCE]) for i in range(0, len(others), WORDS_AT_ONCE))]
+        missing = plain + others
         self._place.update(zip(missing, range(len(self._place), len(self._place) + len(missing))))
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in new)])
         self._count = np.concatenate([self._count, *(count for _, count in new)])
         return np.fromiter(map(self._place.__getitem__, distinct), np.int64, len(distinct))
 
+    def _cut(self, distinct: pa.StringArray) -> pa.ListArray:
+        """Each word cut where the tokenizer cuts it anyway, with its ASCII parts in lower case.
+
+        A word that holds a special token, in whatever case, stays as it is.
+        """
+        if not self._cuts_at_marks:
+            return pa.ListArray.from_arrays(np.arange(len(distinct) + 1, dtype=np.int32), distinct)
+        cut = pc.replace_substring_regex(distinct, AFTER_LETTERS, r"\1 \2")
+        cut = pc.replace_substring_regex(cut, BEFORE_LETTERS, r"\1 \2")
+        cut = pc.if_else(pc.string_is_ascii(cut), pc.ascii_lower(cut), cut)
+        if self._special:
+            cut = pc.if_else(pc.match_substring_regex(distinct, self._special), distinct, cut)
+        return pc.split_pattern(cut, " ")
+
     def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts given as lists of words, and where each text's ids start and end."""
-        coded = texts.flatten().dictionary_encode()
-        position = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        first = np.cumsum(self._count) - self._count
-        count = self._count[position]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        ids = self._ids[np.repeat(first[position] - ends[:-1], count) + np.arange(ends[-1])]
-        edges = texts.offsets.to_numpy().astype(np.int64)
-        return ids, ends[edges - edges[0]]
+        words_of_texts = texts.flatten().dictionary_encode()
+        parts = self._cut(words_of_texts.dictionary)
+        parts_of_words = parts.flatten().dictionary_encode()
+        place = self._places(parts_of_words.dictionary.to_pylist())
+        ends = np.concatenate([[0], np.cumsum(self._count)])
+        ids, ends = _joined(self._ids, ends, place[parts_of_words.indices.to_numpy()])
+        ids, ends = _joined(ids, ends[_offsets(parts)], words_of_texts.indices.to_numpy())
+        return ids, ends[_offsets(texts)]
+
+
+def _flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many each list has."""
+    return (np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)))
+
+
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    edges = lists.offsets.to_numpy().astype(np.int64)
+    return edges - edges[0]
+
+
+def _joined(ids: np.ndarray, ends: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words at ``position`` in a row, and where each one's start and end.
+
+    The ids of word ``i`` of the table lie between ``ends[i]`` and ``ends[i + 1]``.
+    """
+    count = np.diff(ends)[position]
+    out = np.concatenate([[0], np.cumsum(count)])
+    return ids[np.repeat(ends[position] - out[:-1], count) + np.arange(out[-1])], out
 
 
 @lru_cache(maxsize=2)

@@ -118,6 +118,20 @@ def test_encoding_and_decoding_match_the_tokenizer(documents, definition):
         assert r["text"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_words_cut_at_marks_keep_the_ids_of_the_tokenizer(definition):
+    import pyarrow as pa
+
+    tokenizer, table = Tokenizer.from_str(definition), tokenization.WordTable(definition)
+    # Parts that meet in made-up words: contractions, special tokens, marks that join letters, odd cases.
+    parts = [*"aASsTtJj'’!?.,-|<>=_09éÉßΣςİK½١一\u0338\u030c\u0301\xa0\x01", "'ll", "'RE", "word",
+             "<|endoftext|>", "<|EndOfText|>"]
+    rng = random.Random(4)
+    made = ["".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(5000)]
+    ids, edges = table.encode(pa.array([[w] for w in made], pa.list_(pa.string())))
+    for w, a, b in zip(made, edges, edges[1:]):
+        assert ids[a:b].tolist() == tokenizer.encode(w, add_special_tokens=False).ids, w
+
+
 def test_word_table_forgets_rather_than_grows(definition):
     import pyarrow as pa
 
