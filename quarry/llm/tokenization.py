@@ -13,6 +13,7 @@ This needs a tokenizer that treats white space as a mere gap between words, whic
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -48,7 +49,11 @@ def read_definition(path: str) -> str:
 
 @lru_cache(maxsize=2)
 def load(definition: str) -> Tokenizer:
-    """The tokenizer, without truncation and padding."""
+    """The tokenizer, without truncation and padding.
+
+    It works in the caller's thread: Spark fills the cores with tasks.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -66,6 +71,7 @@ class WordTable:
 
     def __init__(self, definition: str, most_words: int = MOST_WORDS):
         self._tokenizer = load(definition)
+        self._model = self._tokenizer.model
         self._most_words = most_words
         self._separator_ids = self._tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self._forget()
@@ -87,7 +93,7 @@ class WordTable:
         self._ids, self._count = np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def _plain_ids(self, word: str) -> list[int]:
-        return [token.id for token in self._tokenizer.model.tokenize(word)]
+        return [token.id for token in self._model.tokenize(word)]
 
     def _encode_words(self, some: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
