@@ -5,12 +5,14 @@ scores ``count(both) / count(first)`` if the pair occurs at least ``min_count``
 else ``backoff * count(word) / words``.  A document's score is the mean logarithm over
 its words.
 
-Words that make up at least ``min_share`` of the corpus form the vocabulary.  It has at
-most ``1 / min_share`` words, whatever the corpus holds, so it may be broadcast; all
-rarer words count as one.  Pairs are counted per document, then summed into a table
-partitioned by pair and joined to the documents' pairs.  A pair is no more frequent
-than its rarer word, so a frequent one is known beforehand: its rows are dealt over
-several partitions, and only its count is copied to each.
+Every word scores by its own count.  Words that make up at least ``min_share`` of the
+corpus are at most ``1 / min_share``, whatever the corpus holds, so their counts are
+broadcast.  Rarer words, and pairs that hold one, are looked up in tables partitioned by
+a 64-bit hash; ``min_share`` changes the way a count is found, not the count.
+
+Pairs are counted per document, then summed and joined to the documents' pairs.  A pair
+is no more frequent than its rarer word, so a frequent one is known beforehand: its rows
+are dealt over several partitions, and only its count is copied to each.
 
 A document without words has no score.  Rows that share an id, or have none, are scored
 as one document.
@@ -24,45 +26,61 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
 from quarry.llm.text import WHITE_SPACE
 
+#: Ids of rare words start at the first, keys of pairs that hold one at the second.
+RARE_WORD, RARE_PAIR = 1 << 61, 1 << 62
+
 
 def _normal(text: str) -> Column:
     """The text in lower case without white space around it; NULL if nothing is left."""
     return F.nullif(F.btrim(F.lower(text), F.lit(WHITE_SPACE)), F.lit(""))
 
 
-def vocabulary(docs: DataFrame, text: str = "text", min_share: float = 1e-6) -> tuple[DataFrame, int]:
-    """``word, n`` of all words with at least ``min_share`` of the corpus, and its length."""
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``word, n`` of all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pc.value_counts(pc.ascii_split_whitespace(batch.column(0)).flatten())
             yield pa.record_batch(found.flatten(), names=["word", "n"])
 
-    counts = stored(docs.select(_normal(text).alias("text")).mapInArrow(run, "word string, n long")
-                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return counts.where(F.col("n") >= max(2.0, total * min_share)), total
+    return stored(docs.select(_normal(text).alias("text")).mapInArrow(run, "word string, n long")
+                  .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def _rare_id(word: str) -> int:
+    return RARE_WORD | xxhash.xxh64_intdigest(word) >> 3
+
+
+def _rare_counts(counts: DataFrame) -> DataFrame:
+    """``id, n`` of rare words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array([_rare_id(w) for w in batch.column(0).to_pylist()], pa.int64())
+            yield pa.record_batch([ids, batch.column(1)], names=["id", "n"])
+
+    return counts.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _word_ids(texts: pa.Array, place: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's place in the vocabulary, or the one after it, and the text it is from."""
+def _words(texts: pa.Array, place: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of the distinct words; for every word, its place among them and the text it is from."""
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    ids = np.array([place.get(w, len(place)) for w in coded.dictionary.to_pylist()], np.int64)
+    ids = [place[w] if w in place else _rare_id(w) for w in coded.dictionary.to_pylist()]
     length = np.diff(split.offsets.to_numpy())
-    return ids[coded.indices.to_numpy()], np.repeat(np.arange(len(texts)), length)
+    return np.array(ids, np.int64), coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(texts)), length)
 
 
-def _pairs(ids: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring words of the vocabulary as one number, and the text they are from."""
-    both = (row[1:] == row[:-1]) & (ids[1:] < size - 1) & (ids[:-1] < size - 1)
-    return (ids[:-1] * size + ids[1:])[both], row[1:][both]
+def _pairs(word: np.ndarray, base: int) -> np.ndarray:
+    """Every word but the last with its follower, as one number."""
+    return word[:-1] * base + word[1:]
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_share: float = 1e-6,
@@ -71,15 +89,14 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     The rows of one pair are spread so that about ``pair_rows`` of them meet in a task.
     """
-    frequent, total = vocabulary(docs, text, min_share)
-    known = frequent.toPandas()  # at most 1 / min_share rows
-    # The last place stands for all words outside the vocabulary.
-    count = np.append(known["n"].to_numpy(np.int64), 0)
-    count[-1] = max(1, total - count.sum())
-    size = len(count)
-    log_share = np.log(count / max(1, total))
-    log_backoff = math.log(backoff)
-    shared = docs.sparkSession.sparkContext.broadcast((pa.array(known["word"], pa.string()), count, log_share))
+    counts = word_counts(docs, text)
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_frequent = F.col("n") >= max(2.0, total * min_share)
+    known = counts.where(is_frequent).toPandas()  # at most 1 / min_share rows
+    count = known["n"].to_numpy(np.int64)
+    size = max(1, len(count))
+    log_total, log_backoff = math.log(max(1, total)), math.log(backoff)
+    shared = docs.sparkSession.sparkContext.broadcast((pa.array(known["word"], pa.string()), count))
 
     def places() -> dict[str, int]:
         return {w: i for i, w in enumerate(shared.value[0].to_pylist())}
@@ -87,42 +104,75 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = places()
         for batch in batches:
-            pair, n = np.unique(_pairs(*_word_ids(batch.column(0), place), size)[0], return_counts=True)
-            yield pa.record_batch([pa.array(pair), pa.array(n)], names=["pair", "n"])
-
-    def pairs_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, (_, count, log_share) = places(), shared.value
+            ids, word, row = _words(batch.column(0), place)
+            pair, n = np.unique(_pairs(word, len(ids))[row[1:] == row[:-1]], return_counts=True)
+            first, second = np.divmod(pair, max(1, len(ids)))
+            yield pa.record_batch([pa.array(ids[first]), pa.array(ids[second]), pa.array(n)],
+                                  names=["first", "second", "n"])
+
+    def ngrams_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, count = places(), shared.value[1]
         for batch in batches:
             n = len(batch)
-            ids, row = _word_ids(batch.column(1), place)
+            ids, word, row = _words(batch.column(1), place)
             length = np.bincount(row, minlength=n)
-            # What every word scores when it backs off; the first of a document always does.
-            single = np.bincount(row, log_share[ids] + log_backoff, n) - np.where(length > 0, log_backoff, 0)
-            pair, at = _pairs(ids, row, size)
-            both, times = np.unique(at * size**2 + pair, return_counts=True)
-            at, pair = np.divmod(both, size**2)
-            parts = 1 + np.minimum(count[pair // size], count[pair % size]) // pair_rows
-            # A document's own row has a negative key, which no pair has.
+            rare = ids >= RARE_WORD
+            log_share = np.zeros(len(ids))
+            log_share[~rare] = np.log(count[ids[~rare]]) - log_total
+            # What every word scores when it backs off, less the shares of rare words; the
+            # first of a document always does.
+            single = np.bincount(row, log_share[word] + log_backoff, n) - np.where(length > 0, log_backoff, 0)
+            base = max(1, len(ids))
+            alone, times_alone = np.unique((row * base + word)[rare[word]], return_counts=True)
+            both, times = np.unique((row[1:] * base**2 + _pairs(word, base))[row[1:] == row[:-1]], return_counts=True)
+            at, pair = np.divmod(both, base**2)
+            first, second = ids[pair // base], ids[pair % base]
+            hashed = np.maximum(first, second) >= RARE_WORD
+            a, b = first[~hashed], second[~hashed]
+            parts = 1 + np.minimum(count[a], count[b]) // pair_rows
+            key = first.copy()
+            key[~hashed] = a * size + b + at[~hashed] % parts * size**2
+            # A document's own row has a negative key, which no word or pair has.
+            own, none = np.arange(n), np.zeros(n + len(alone), np.int64)
             yield pa.record_batch([
-                batch.column(0).take(pa.array(np.concatenate([np.arange(n), at]))),
-                pa.array(np.concatenate([-1 - np.arange(n), pair + at % parts * size**2])),
-                pa.array(np.concatenate([length, times])),
-                pa.array(np.concatenate([single, np.zeros(len(at))]))], names=["doc_id", "key", "n", "score"])
+                batch.column(0).take(pa.array(np.concatenate([own, alone // base, at]))),
+                pa.array(np.concatenate([-1 - own, ids[alone % base], key])),
+                pa.array(np.concatenate([none, second]), mask=np.concatenate([none == 0, ~hashed])),
+                pa.array(np.concatenate([length, times_alone, times])),
+                pa.array(np.concatenate([single, np.zeros(len(alone) + len(at))]))],
+                names=["doc_id", "key", "second", "n", "score"])
+
+    def rare_pair(first: str, second: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(first, second), 2).bitwiseOR(F.lit(RARE_PAIR))
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _normal(text).alias("text"))
     words = docs.sparkSession.createDataFrame(
-        pa.table({"id": np.arange(size - 1), "n": count[:-1]}), "id long, n long")
-    first = F.broadcast(words.select(F.col("id").alias("first"), F.col("n").alias("n_first")))
-    second = F.broadcast(words.select(F.col("id").alias("second"), F.col("n").alias("n_second")))
+        pa.table({"id": np.arange(len(count)), "n": count}), "id long, n long")
+    first, second = (F.broadcast(words.select(F.col("id").alias(c), F.log("n").alias(f"log_{c}"),
+                                              F.col("n").alias(f"n_{c}"))) for c in ("first", "second"))
+    pairs = stored(rows.select("text").mapInArrow(count_pairs, "first long, second long, n long")
+                   .groupBy("first", "second").agg(F.sum("n").alias("both")).where(F.col("both") >= min_count),
+                   "pair-counts")
+    # What a pair adds to the score of a second word that backs off.
+    gain = F.log("both") + log_total - log_backoff
     part = F.explode(F.sequence(F.lit(0), F.floor(F.least("n_first", "n_second") / pair_rows).cast("int")))
-    gains = (rows.select("text").mapInArrow(count_pairs, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("both")).where(F.col("both") >= min_count)
-             .withColumn("first", F.expr(f"pair div {size}")).withColumn("second", F.pmod("pair", F.lit(size)))
-             .join(first, "first").join(second, "second")
-             .select("pair", (F.log("both") - F.log("n_first") - F.log("n_second") + math.log(max(1, total))
-                              - log_backoff).alias("gain"), part.alias("part"))
-             .select((F.col("pair") + F.col("part") * F.lit(size**2).cast("long")).alias("key"), "gain"))
-    return (rows.mapInArrow(pairs_of_documents, "doc_id long, key long, n long, score double")
+    frequent = (pairs.join(first, "first").join(second, "second")
+                .select((F.col("first") * size + F.col("second")).alias("pair"),
+                        (gain - F.col("log_first") - F.col("log_second")).alias("gain"), part.alias("part"))
+                .select((F.col("pair") + F.col("part") * F.lit(size**2).cast("long")).alias("key"), "gain"))
+    rare = _rare_counts(counts.where(~is_frequent))
+    rare_words = F.filter(F.array("first", "second"), lambda w: w >= RARE_WORD)
+    with_rare = (pairs.where(F.greatest("first", "second") >= RARE_WORD)
+                 .join(first, "first", "left").join(second, "second", "left")
+                 .select(rare_pair("first", "second").alias("key"), F.explode(rare_words).alias("id"),
+                         (gain - F.coalesce("log_first", F.lit(0.0)) - F.coalesce("log_second", F.lit(0.0)))
+                         .alias("gain"))
+                 .join(rare, "id").groupBy("key").agg((F.max("gain") - F.sum(F.log("n"))).alias("gain")))
+    gains = frequent.unionByName(with_rare).unionByName(
+        rare.select(F.col("id").alias("key"), (F.log("n") - log_total).alias("gain")))
+    return (rows.mapInArrow(ngrams_of_documents, "doc_id long, key long, second long, n long, score double")
+            .select("doc_id", F.when(F.col("second").isNull(), F.col("key")).otherwise(rare_pair("key", "second"))
+                    .alias("key"), "n", "score")
             .join(gains, "key", "left").where("key < 0 OR gain IS NOT NULL")
             .groupBy("doc_id").agg(
                 F.sum(F.when(F.col("key") < 0, F.col("n")).otherwise(0)).alias("n_words"),

@@ -167,22 +167,25 @@ def test_packing_covers_every_id_once_with_little_padding(spark):
     assert padded <= 1.01 * sum(n + 1 for n in sizes)
 
 
-def test_scores_match_a_plain_backoff_model(documents):
-    texts = [*ODD, *made_up(30)]
+@pytest.mark.parametrize("min_share", [1e-6, 0.012, 1.0])
+def test_scores_match_a_plain_backoff_model(documents, min_share):
+    # However few words count as frequent, each scores by its own count.
+    texts = [*ODD, *made_up(30), "rare1 rare1 rare2 a rare2 a", "rare1 rare2 x once"]
     words = [WORD.findall((t or "").lower()) for t in texts]
     single = collections.Counter(w for x in words for w in x)
     total = sum(single.values())
-    known = {w: n for w, n in single.items() if n >= 2}
     pairs = collections.Counter(p for x in words for p in zip(x, x[1:]))
     # One row of a pair per task makes every pair a frequent one.
-    for r in ngram_scores.score_documents(documents(texts), pair_rows=1).collect():
+    found = ngram_scores.score_documents(documents(texts), min_share=min_share, pair_rows=1).collect()
+    assert len(found) == len(texts)
+    for r in found:
         x = words[r["doc_id"]]
         score = 0.0
         for i, w in enumerate(x):
-            if i and w in known and x[i - 1] in known and pairs[x[i - 1], w] >= 2:
-                score += math.log(pairs[x[i - 1], w] / known[x[i - 1]])
+            if i and pairs[x[i - 1], w] >= 2:
+                score += math.log(pairs[x[i - 1], w] / single[x[i - 1]])
             else:
-                score += math.log(known.get(w, total - sum(known.values())) / total) + (math.log(0.4) if i else 0)
+                score += math.log(single[w] / total) + (math.log(0.4) if i else 0)
         assert r["n_words"] == len(x)
         assert r["log_score"] is None if not x else math.isclose(r["log_score"], score / len(x))
 
