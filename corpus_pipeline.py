@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Documents of poor form and without a known language go, lines that many documents share
+Documents of poor form and without a letter go, lines that many documents share
 are taken out, one document of each near-duplicate group stays, and what remains is
 tokenized and packed.
 
@@ -28,10 +28,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages learned from ``docs``, with at least even odds."""
+    """Documents in any of the languages learned from ``docs``, however close the next one is.
+
+    Only those without a letter go.  If no language could be learned, all stay.
+    """
     prepare(spark)
-    judged = language_id.predict(docs, language_id.train(docs))
-    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select("row.*")
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs
+    return language_id.predict(docs, model).where("score > 0").select("row.*")
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
