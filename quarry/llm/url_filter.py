@@ -5,8 +5,8 @@ of several fitting rules the longest decides.
 
 The trees see lexical features of a URL (lengths, depths, digit ratio, character entropy,
 parameters, hyphens) and how often its host's suffix is blocked among the labelled URLs.
-They are trained on about ``max_rows`` labelled URLs at most; suffix statistics come from the
-same rows, so their table is no longer than that and may be broadcast.
+Suffixes are counted over all labelled URLs; only the trees are fitted on a sample, of about
+``max_rows`` URLs at most.  The table of suffixes is broadcast if it is short, else joined by a shuffle.
 
 A NULL URL, or one without ``://``, has an empty host and path and is judged as it is.
 Without labelled URLs of both kinds, every URL gets the only verdict known, else ``allow``.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
 from quarry.llm.text import bind
+from quarry.operators.joins import bounded_broadcast
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -89,7 +90,7 @@ def suffix(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees with the suffix statistics they were trained on; without trees, one verdict."""
+    """Trees and the suffix statistics of all labelled URLs; without trees, one verdict."""
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame | None
@@ -99,7 +100,7 @@ class UrlModel:
         """``urls`` (columns of your own choice) with the column ``features`` added."""
         table = lexical_features(F.col(url))
         wide = (urls.withColumns({**table, "suffix": suffix(F.col(url))})
-                .join(F.broadcast(self.suffixes), "suffix", "left")
+                .join(bounded_broadcast(self.suffixes), "suffix", "left")
                 .fillna({"suffix_share": self.blocked_share}))
         made = VectorAssembler(inputCols=[*table, "suffix_share"], outputCol="features").transform(wide)
         return made.select(*urls.columns, "features")
@@ -109,15 +110,16 @@ def train(labelled: DataFrame, url: str = "url", blocked: str = "blocked", max_r
           trees: int = 15, depth: int = 4) -> UrlModel:
     """A model learned from URLs labelled 1 (blocked) or 0; NULL labels are left out."""
     rows = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("double").alias("label")).dropna()
-    total = rows.count()
-    sample = stored(rows.where(F.rand(seed=1) < max_rows / max(1, total)), "labelled-urls")
-    mean = sample.agg(F.avg("label")).first()[0]
-    if mean is None or mean in (0.0, 1.0):
-        return UrlModel(None, None, mean or 0.0)
+    counts = stored(rows.groupBy(suffix(F.col("url")).alias("suffix")).agg(
+        F.sum("label").alias("blocked"), F.count("*").alias("n")), "url-suffixes")
+    blocked_rows, total = counts.agg(F.sum("blocked"), F.sum("n")).first()
+    mean = blocked_rows / total if total else 0.0
+    if mean in (0.0, 1.0):
+        return UrlModel(None, None, mean)
     # Twenty rows at the overall share keep rare suffixes near it.
-    suffixes = sample.groupBy(suffix(F.col("url")).alias("suffix")).agg(
-        ((F.sum("label") + 20 * mean) / (F.count("*") + 20)).alias("suffix_share"))
-    model = UrlModel(None, stored(suffixes, "url-suffixes"), mean)
+    suffixes = counts.select("suffix", ((F.col("blocked") + 20 * mean) / (F.col("n") + 20)).alias("suffix_share"))
+    model = UrlModel(None, suffixes, mean)
+    sample = stored(rows.where(F.rand(seed=1) < max_rows / total), "labelled-urls")
     fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(model.vectors(sample, "url"))
     return UrlModel(fitted, model.suffixes, mean)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 from quarry.llm import url_filter, vector_search, warc
@@ -25,6 +26,15 @@ def test_longest_rule_decides_and_trees_judge_the_rest(spark):
         assert row["verdict"] == want[4] if want[4] else row["verdict"] in ("allow", "block")
 
 
+def test_suffixes_are_counted_over_all_labelled_urls(spark):
+    labelled = [(f"http://www.s{i % 300}.org/{i}", int(i % 300 < 100)) for i in range(3000)]
+    model = url_filter.train(spark.createDataFrame(labelled, "url string, blocked int"), max_rows=200)
+    shares = {r["suffix"]: r["suffix_share"] for r in model.suffixes.collect()}
+    assert len(shares) == 300
+    for i in range(300):
+        assert math.isclose(shares[f"s{i}.org"], (10 * (i < 100) + 20 / 3) / 30)
+
+
 def test_one_kind_of_label_gives_one_verdict(spark):
     urls = spark.createDataFrame([("http://a.org/", 1)], "url string, blocked int")
     assert url_filter.judge(urls, url_filter.train(urls), []).first()["verdict"] == "block"
