@@ -117,6 +117,16 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p)]
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time (ms) of a file, or of all files below a folder."""
+    fs, p = _fs_path(spark, path)
+    found, out = fs.listFiles(p, True), []
+    while found.hasNext():
+        status = found.next()
+        out.append((str(status.getPath().toString()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(out)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a path recursively; only for paths the caller created."""
     fs, p = _fs_path(spark, path)
