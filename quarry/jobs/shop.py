@@ -108,7 +108,7 @@ def shop_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     result = builds.shop_marts_build(*(read_shop(spark, data_dir, n) for n in (
         "shop_customers", "shop_orders", "shop_order_items", "shop_products", "shop_supplies")),
-        root=work_dir(spark, "shop_checks_report", data_dir))
+        root=work_dir(spark, "shop_checks_report", data_dir), key_checks=False)
     return result.check_frame(spark).select("check_name", "violations", "status")
 
 

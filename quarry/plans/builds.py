@@ -246,6 +246,23 @@ SHOP_CHECKS = {
 }
 
 
+def shop_key_checks(customers: DataFrame, products_mart: DataFrame, supplies_mart: DataFrame,
+                    items_mart: DataFrame, orders_mart: DataFrame) -> list[tuple[DataFrame, list[Q.Check]]]:
+    """Data tests of the shop's keys that its report does not list."""
+    stg_customers = customers.select(F.col("ID").alias("customer_id"))
+
+    def key(table: str, column: str) -> list[Q.Check]:
+        return [Q.not_null(column, f"{table}:{column}:not_null"), Q.unique(column, f"{table}:{column}:unique")]
+
+    return [(stg_customers, key("stg_customers", "customer_id")),
+            (products_mart, key("stg_products", "product_id")),
+            (supplies_mart, key("stg_supplies", "supply_uuid")),
+            (items_mart, [*key("order_items", "order_item_id"), Q.relationship(
+                "order_id", orders_mart, "order_id", "order_items:order_id:relationship")]),
+            (orders_mart, [Q.relationship(
+                "customer_id", stg_customers, "customer_id", "orders:customer_id:relationship")])]
+
+
 def shop_models(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
                 supplies: DataFrame) -> dict[str, DataFrame]:
     """All shop models as lazy frames, in dependency order."""
@@ -262,8 +279,12 @@ def shop_models(customers: DataFrame, orders: DataFrame, items: DataFrame, produ
 
 
 def shop_marts_build(customers: DataFrame, orders: DataFrame, items: DataFrame,
-                     products: DataFrame, supplies: DataFrame, root: str) -> BuildResult:
-    """Seeds to staging views and five stored marts; checks are reported."""
+                     products: DataFrame, supplies: DataFrame, root: str,
+                     key_checks: bool = True) -> BuildResult:
+    """Seeds to staging views and five stored marts; checks are reported.
+
+    Without ``key_checks`` only the checks of the shop's report run.
+    """
     stg_orders = materialize_view(shop.stg_orders(orders), "stg_orders")
     stg_items = materialize_view(shop.stg_order_items(items), "stg_order_items")
     run = _Runner(stop_on_failure=False)
@@ -278,7 +299,10 @@ def shop_marts_build(customers: DataFrame, orders: DataFrame, items: DataFrame,
         shop.shop_orders(stg_orders, items_mart), f"{root}/shop_orders"))
     customers_mart = run.step("shop_customers", [], lambda: materialize_table(
         shop.shop_customers(customers, orders_mart), f"{root}/shop_customers"))
-    for df, checks in shop_checks(stg_orders, stg_items, orders_mart, customers_mart):
+    declared = shop_checks(stg_orders, stg_items, orders_mart, customers_mart)
+    if key_checks:
+        declared += shop_key_checks(customers, products_mart, supplies_mart, items_mart, orders_mart)
+    for df, checks in declared:
         run.check("shop", df, checks)
     return run.finish()
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from quarry.jobs import shop
 from quarry.operators import quality as Q
 from quarry.plans import builds
 from quarry.session import shared_root
@@ -22,6 +23,18 @@ def test_a_build_logs_failures_warnings_and_skipped_models(spark, caplog):
         ("ERROR", "people"), ("WARNING", "people"), ("WARNING", "report")]
 
 
+def test_the_shop_build_reports_orders_of_unknown_customers(spark, sf_small, scratch):
+    tables = {n: shop.read_shop(spark, sf_small, f"shop_{n}")
+              for n in ("customers", "orders", "order_items", "products", "supplies")}
+    known = tables["customers"].limit(1).localCheckpoint()
+    unknown = tables["orders"].join(known, tables["orders"]["customer"] == known["ID"], "left_anti")
+    want = unknown.where("customer IS NOT NULL").count()
+    result = builds.shop_marts_build(*(tables | {"customers": known}).values(), root=f"file://{scratch}")
+    found = {r["check_name"]: r["violations"] for r in result.checks}
+    assert len(found) == 25
+    assert found["orders:customer_id:relationship"] == want > 0
+
+
 @pytest.mark.parametrize("master, warehouse, fine", [
     ("local[2]", "file:/data/warehouse", True),
     ("spark://host:7077", "hdfs://store/warehouse", True),
