@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    html_text,
     language_id,
     line_dedup,
     ngram_scores,
@@ -118,6 +119,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, with its length in characters."""
+    pages = read_table(prepare(spark), data_dir, "pages", ["page_id", "url", "html"])
+    return html_text.extract(pages).select("row.page_id", "row.url", "text",
+                                           F.char_length("text").cast("long").alias("n_chars"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the web archives of all pages hold, read back after writing them."""
     pages = read_table(prepare(spark), data_dir, "pages", ["page_id", "url", "html"])
