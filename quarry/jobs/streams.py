@@ -60,11 +60,21 @@ def ride_stream_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink).select(*rides.RIDE_FIELDS)
 
 
+def _current_result(spark: SparkSession, data_dir: str, job: str, result: DataFrame) -> DataFrame:
+    run = _run_dir(spark, job, data_dir)
+    rides.keep_current(result, f"{run}/tables/{job}", f"{run}/checkpoints/{job}").awaitTermination()
+    return rides.read_current(spark, f"{run}/tables/{job}", result.schema)
+
+
 def zone_ride_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-zone ride totals kept by a checkpointed streaming aggregate."""
     prepare(spark)
-    run = _run_dir(spark, "zone_ride_totals_stream", data_dir)
-    table = f"{run}/tables/zone_ride_totals"
     events = rides.ride_events(_yellow_stream(spark, data_dir))
-    rides.start_zone_totals(events, table, f"{run}/checkpoints/zone_totals").awaitTermination()
-    return rides.read_zone_totals(spark, table)
+    return _current_result(spark, data_dir, "zone_ride_totals", rides.zone_totals(events))
+
+
+def zone_busy_streaks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of pickups in one zone without a pause of over five minutes, found in the ride stream."""
+    prepare(spark)
+    events = rides.ride_events(_yellow_stream(spark, data_dir))
+    return _current_result(spark, data_dir, "zone_busy_streaks", rides.busy_streaks(events))

@@ -33,11 +33,17 @@ def align_for_ingest(df: DataFrame, taxi_type: str) -> DataFrame:
 
 
 def read_file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
-                     ) -> DataFrame:
-    """A stream of the Parquet files of a folder, or of one Parquet file."""
+                     max_bytes_per_trigger: int = 10 << 30) -> DataFrame:
+    """A stream of the Parquet files of a folder, or of one Parquet file.
+
+    A micro-batch takes files of ``max_bytes_per_trigger`` in all, one file at least, or
+    ``max_files_per_trigger`` files if that is given.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -1,5 +1,5 @@
 """Ride messages: shape trips into events, publish them as JSON messages,
-consume them back, and keep running per-zone totals.
+consume them back, and keep running totals and busy streaks per zone.
 
 The transport is a parameter.  :class:`KafkaTopic` uses Spark's Kafka source
 and sink (the Kafka package must be on the classpath).  :class:`FileTopic`
@@ -18,7 +18,9 @@ local numbers into topic offsets.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,12 +89,19 @@ def decode_rides(messages: DataFrame, mode: str = "FAILFAST") -> DataFrame:
 
 # -- file topic -----------------------------------------------------------------------
 
-def _previous_offsets(spark: SparkSession, topic: FileTopic, name: str) -> dict[int, int]:
-    """Next offset per partition after all batches but the named one."""
+def _marks(spark: SparkSession, topic: FileTopic) -> DataFrame | None:
+    """First and next offset per batch and topic partition; a few rows per batch."""
     root = f"{topic.path.rstrip('/')}/{OFFSETS}"
     if not path_exists(spark, root):
+        return None
+    return spark.read.schema("partition int, first_offset long, next_offset long, batch string").parquet(root)
+
+
+def _previous_offsets(spark: SparkSession, topic: FileTopic, name: str) -> dict[int, int]:
+    """Next offset per partition after all batches but the named one."""
+    marks = _marks(spark, topic)
+    if marks is None:
         return {}
-    marks = spark.read.schema("partition int, next_offset long, batch string").parquet(root)
     rows = (marks.where(F.col("batch") != name).groupBy("partition")
             .agg(F.max("next_offset").alias("next_offset")).collect())
     return {r["partition"]: r["next_offset"] for r in rows}
@@ -130,8 +139,8 @@ def write_topic_batch(batch: DataFrame, epoch: int, topic: FileTopic, writer: st
                     .select("value", "partition",
                             (F.col("__start") + F.col("__local")).alias("offset")))
         # The next offsets come first: once the messages are complete, the batch is.
-        marks = list(sorted(next_offset.items()))
-        (spark.createDataFrame(marks, "partition int, next_offset long").coalesce(1)
+        marks = [(p, base.get(p, 0), n) for p, n in sorted(next_offset.items())]
+        (spark.createDataFrame(marks, "partition int, first_offset long, next_offset long").coalesce(1)
          .write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/{OFFSETS}/batch={name}"))
         messages.write.mode("overwrite").parquet(messages_path)
     finally:
@@ -174,41 +183,99 @@ def publish_batch(events: DataFrame, topic: FileTopic | KafkaTopic) -> None:
         write_topic_batch(messages, 0, topic, writer=uuid.uuid4().hex)
 
 
+def _file_bounds(spark: SparkSession, topic: FileTopic, checkpoint: str,
+                 max_messages: int) -> tuple[dict[int, int], list[str] | None]:
+    """End offset per topic partition, and the batches that hold all messages before them.
+
+    The bounds count from the earliest offsets that the topic had when the checkpoint was
+    new.  They are kept there, so that messages expiring later do not move them.  The
+    batches are None while the topic may still get messages before its bounds.
+    """
+    marks = _marks(spark, topic)
+    rows = [] if marks is None else marks.collect()
+    held = {p.rstrip("/").rsplit("/batch=", 1)[-1] for p in list_dir(spark, topic.path) if "/batch=" in p}
+    unmarked = sorted(held - {r["batch"] for r in rows})
+    if unmarked:  # batches that another program wrote
+        found = spark.read.schema(TOPIC_MESSAGE).parquet(topic.path).where(F.col("batch").isin(unmarked))
+        rows += found.groupBy("batch", "partition").agg(
+            F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("next_offset")).collect()
+
+    kept = f"{checkpoint.rstrip('/')}/bounds"
+    if path_exists(spark, f"{kept}/_SUCCESS"):
+        bounds = {r["partition"]: r["bound"] for r in spark.read.parquet(kept).collect()}
+    else:
+        bounds = {}
+        for p in {*range(topic.partitions), *(r["partition"] for r in rows)}:
+            mine = [r for r in rows if r["partition"] == p]
+            first = min((r["first_offset"] for r in mine if r["batch"] in held),
+                        default=max((r["next_offset"] for r in mine), default=0))
+            bounds[p] = first + max_messages
+        (spark.createDataFrame(sorted(bounds.items()), "partition int, bound long").coalesce(1)
+         .write.mode("overwrite").parquet(kept))
+    if any(all(r["partition"] != p or r["next_offset"] < bound for r in rows) for p, bound in bounds.items()):
+        return bounds, None
+    return bounds, sorted({r["batch"] for r in rows if r["first_offset"] < min(r["next_offset"], bounds[r["partition"]])})
+
+
 def consume_stream(spark: SparkSession, topic: FileTopic | KafkaTopic, sink: str, checkpoint: str,
                    max_messages: int | None = 1000, mode: str = "FAILFAST",
                    max_files_per_trigger: int | None = None):
     """Start a query that reads the topic from its earliest offset, decodes each
     message and appends ``partition, offset`` and the ride fields to a Parquet
     sink.  With ``max_messages`` only the first that many offsets are read in
-    each topic partition, counted from the earliest that the topic still has;
-    the query stops once the topic is drained.
+    each topic partition, counted from the earliest that the topic had at the
+    first start; later batches of a file topic are not opened.  The query stops
+    once the topic is drained.
 
     Progress lives in the checkpoint, so a restarted query neither loses nor
     repeats messages; offsets are never committed back to the topic, so a
-    fresh checkpoint replays from the start.
+    fresh checkpoint replays from the start.  Spark's Kafka source takes end
+    offsets in batch reads only, so a Kafka topic is bounded by
+    :func:`read_first_messages` instead.
     """
-    messages = read_topic(spark, topic) if max_files_per_trigger is None else (
-        spark.readStream.schema(TOPIC_MESSAGE).option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(topic.path).select("value", "partition", "offset"))
-    if max_messages is not None:
-        first = {r["partition"]: r["first"] for r in read_topic(spark, topic, stream=False)
-                 .groupBy("partition").agg(F.min("offset").alias("first")).collect()}
-        bound = F.lit(max_messages)
-        for partition, offset in first.items():
-            bound = F.when(F.col("partition") == partition, offset + max_messages).otherwise(bound)
-        messages = messages.where(F.col("offset") < bound)
-    log = decode_rides(messages, mode)
+    if isinstance(topic, KafkaTopic):
+        if max_messages is not None:
+            raise ValueError("read a bounded part of a Kafka topic with read_first_messages")
+        messages = read_topic(spark, topic)
+    else:
+        reader = spark.readStream.schema(TOPIC_MESSAGE)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        messages = reader.parquet(topic.path)
+        if max_messages is not None:
+            bounds, batches = _file_bounds(spark, topic, checkpoint, max_messages)
+            before = F.lit(False)
+            for partition, bound in bounds.items():
+                before |= (F.col("partition") == partition) & (F.col("offset") < bound)
+            messages = messages.where(before)
+            if batches is not None:
+                messages = messages.where(F.col("batch").isin(batches))
+    log = decode_rides(messages.select("value", "partition", "offset"), mode)
     return (log.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .option("path", sink).trigger(availableNow=True).start())
 
 
+def read_first_messages(spark: SparkSession, topic: KafkaTopic, first: Mapping[int, int],
+                        max_messages: int = 1000, mode: str = "FAILFAST") -> DataFrame:
+    """Decoded messages of a Kafka topic at ``max_messages`` offsets from ``first`` on in each partition.
+
+    The brokers send only these.  Partitions shorter than that end the read where they end.
+    """
+    ends = {str(p): offset + max_messages for p, offset in first.items()}
+    rows = (spark.read.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers)
+            .option("subscribe", topic.name).option("failOnDataLoss", False)
+            .option("startingOffsets", json.dumps({topic.name: {str(p): o for p, o in first.items()}}))
+            .option("endingOffsets", json.dumps({topic.name: ends})).load())
+    return decode_rides(rows.select(F.col("value").cast("string").alias("value"), "partition", "offset"), mode)
+
+
 def event_log(messages: DataFrame) -> DataFrame:
     """One line per decoded message: partition, offset, zones, distance, amount."""
     return decode_rides(messages).select("partition", "offset", "PULocationID", "DOLocationID",
                                          "trip_distance", "total_amount")
 
 
-# -- running totals ----------------------------------------------------------------------
+# -- running results ---------------------------------------------------------------------
 
 def zone_totals(events: DataFrame) -> DataFrame:
     """Ride count, amount and first / last pickup per pickup zone."""
@@ -220,18 +287,32 @@ def zone_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def start_zone_totals(events: DataFrame, table: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None):
-    """Keep :func:`zone_totals` of a ride stream as a table that survives restarts.
+def busy_streaks(events: DataFrame, pause_ms: int = 300_000) -> DataFrame:
+    """Runs of pickups in one zone with at most ``pause_ms`` between neighbours.
 
-    The aggregate's state lives in the checkpoint.  After every micro-batch
-    the whole result (one row per zone) is written as a new version
-    ``table/version=<batch id>``; a replayed batch rewrites its own version, so
-    readers of the newest finished version never see a partial or doubled
-    count.  Versions written by this run are removed once two newer ones exist.
+    ``PULocationID, first_pickup_ms, last_pickup_ms, rides``; a NULL zone is a zone of its
+    own.  In a stream, the state holds every streak found so far: a late ride extends one,
+    joins two or opens its own, whatever the order of arrival.  Rides without a pickup
+    time belong to no streak.
+    """
+    pickup = F.timestamp_millis("tpep_pickup_datetime")
+    return (events.groupBy("PULocationID", F.session_window(pickup, f"{pause_ms} milliseconds"))
+            .agg(F.min("tpep_pickup_datetime").alias("first_pickup_ms"),
+                 F.max("tpep_pickup_datetime").alias("last_pickup_ms"),
+                 F.count(F.lit(1)).alias("rides"))
+            .drop("session_window"))
+
+
+def keep_current(result: DataFrame, table: str, checkpoint: str):
+    """Keep the aggregate ``result`` of a stream as a table that survives restarts.
+
+    The aggregate's state lives in the checkpoint.  After every micro-batch the whole
+    result is written as a new version ``table/version=<batch id>``; a replayed batch
+    rewrites its own version, so readers of the newest finished version never see a
+    partial or doubled count.  Versions written by this run are removed once two newer
+    ones exist.
     """
-    totals = zone_totals(events)
-    spark = events.sparkSession
+    spark = result.sparkSession
     written: list[str] = []
 
     def write_version(df: DataFrame, epoch: int) -> None:
@@ -242,16 +323,17 @@ def start_zone_totals(events: DataFrame, table: str, checkpoint: str,
         while len(written) > 2:
             delete_path(spark, written.pop(0))
 
-    return (totals.writeStream.outputMode("complete").foreachBatch(write_version)
+    # Rides of one zone are joined to streaks within each task before they are shuffled.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    return (result.writeStream.outputMode("complete").foreachBatch(write_version)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def read_zone_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The newest finished version of a zone-totals table."""
+def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The newest finished version of a table kept by :func:`keep_current`; empty if there is none."""
     versions = sorted(p.rstrip("/").rsplit("/", 1)[-1] for p in list_dir(spark, table)
                       if p.rstrip("/").rsplit("/", 1)[-1].startswith("version=")
                       and path_exists(spark, f"{p.rstrip('/')}/_SUCCESS"))
     if not versions:
-        return spark.createDataFrame([], "PULocationID bigint, rides bigint, total_amount double, "
-                                     "first_pickup_ms bigint, last_pickup_ms bigint")
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1]}")

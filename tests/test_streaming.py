@@ -80,12 +80,12 @@ def test_zone_totals_survive_restart(spark, scratch):
         _trips(spark, 10, f * 10).coalesce(1).write.mode("append").parquet(src)
     table, cp = os.path.join(scratch, "totals"), os.path.join(scratch, "cp")
     events = rides.ride_events(ingest.read_file_stream(spark, src, S.YELLOW_TRIPS, max_files_per_trigger=1))
-    q = rides.start_zone_totals(events, table, cp)
+    q = rides.keep_current(rides.zone_totals(events), table, cp)
     q.awaitTermination()
     _trips(spark, 10, 30).coalesce(1).write.mode("append").parquet(src)
     events = rides.ride_events(ingest.read_file_stream(spark, src, S.YELLOW_TRIPS))
-    rides.start_zone_totals(events, table, cp).awaitTermination()
-    got = {r.PULocationID: (r.rides, r.total_amount) for r in rides.read_zone_totals(spark, table).collect()}
+    rides.keep_current(rides.zone_totals(events), table, cp).awaitTermination()
+    got = {r.PULocationID: (r.rides, r.total_amount) for r in rides.read_current(spark, table, None).collect()}
     want = {r.PULocationID: (r.rides, r.total_amount) for r in
             rides.zone_totals(rides.ride_events(_trips(spark, 40))).collect()}
     assert got == want
@@ -130,3 +130,53 @@ def test_bound_counts_from_the_earliest_offset(spark, scratch):
     query.awaitTermination()
     low, high, n = spark.read.parquet(f"{scratch}/log").selectExpr("min(offset)", "max(offset)", "count(*)").first()
     assert (low, high, n) == (5000, 5999, 1000)
+
+
+def test_a_bounded_reader_opens_no_later_batch_and_keeps_its_bound(spark, scratch):
+    topic, log, checkpoint = rides.FileTopic(f"{scratch}/topic"), f"{scratch}/log", f"{scratch}/checkpoint"
+    for i in range(4):
+        rides.write_topic_batch(rides.ride_messages(rides.ride_events(_trips(spark, 10, 10 * i))), i, topic)
+    # Unreadable files after the bound would fail a reader that opens them.
+    late = f"{topic.path}/batch=stream-3"
+    for name in os.listdir(late):
+        if name.endswith(".parquet"):
+            with open(f"{late}/{name}", "wb") as f:
+                f.write(b"made up, no Parquet")
+
+    def read():
+        rides.consume_stream(spark, topic, log, checkpoint, max_messages=25, max_files_per_trigger=1).awaitTermination()
+        return sorted(r["offset"] for r in spark.read.parquet(log).select("offset").collect())
+
+    assert read() == list(range(25))
+    os.rename(f"{topic.path}/batch=stream-0", f"{scratch}/expired")
+    assert read() == list(range(25))
+
+
+def test_a_short_topic_is_read_on_up_to_the_bound(spark, scratch):
+    topic, log, checkpoint = rides.FileTopic(f"{scratch}/topic", partitions=2), f"{scratch}/log", f"{scratch}/checkpoint"
+    seen = []
+    for i in range(4):
+        messages = rides.ride_messages(rides.ride_events(_trips(spark, 10, 10 * i).repartition(2)))
+        rides.write_topic_batch(messages, i, topic)
+        rides.consume_stream(spark, topic, log, checkpoint, max_messages=12).awaitTermination()
+        seen = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(log).collect())
+    assert seen == [(p, o) for p in range(2) for o in range(12)]
+
+
+#: Made-up pickups (zone, ms) whose streaks grow together as later files fill the pauses.
+PICKUPS = [[(1, 0), (1, 900_000), (2, 5), (None, 7)], [(1, 300_000), (1, 1_200_001), (2, 300_006)],
+           [(1, 600_000), (1, 600_000), (None, 7), (2, 600_007)]]
+STREAKS = {(1, 0, 900_000, 5), (1, 1_200_001, 1_200_001, 1), (2, 5, 5, 1), (2, 300_006, 300_006, 1),
+           (2, 600_007, 600_007, 1), (None, 7, 7, 2)}
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 0, 2)])
+def test_streaks_in_any_order_of_arrival_and_after_restarts(spark, scratch, order):
+    schema = "PULocationID long, tpep_pickup_datetime long"
+    src, table, checkpoint = f"{scratch}/src", f"{scratch}/streaks", f"{scratch}/checkpoint"
+    for i in order:
+        spark.createDataFrame(PICKUPS[i], schema).coalesce(1).write.mode("append").parquet(src)
+        events = ingest.read_file_stream(spark, src, schema)
+        rides.keep_current(rides.busy_streaks(events), table, checkpoint).awaitTermination()
+    found = [tuple(r) for r in rides.read_current(spark, table, None).collect()]
+    assert len(found) == len(STREAKS) and set(found) == STREAKS
