@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import ColumnLike, col
+from quarry.sources.sinks import store_once
 
 _RN = "__row_number"
 
@@ -49,63 +50,28 @@ def first_per_key(df: DataFrame, key: ColumnLike, order: Sequence[Column]) -> Da
     return keep_first(df, [key], order)
 
 
-def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str,
-                    split_column: str | None = None, max_group_rows: int = 1_000_000,
-                    buckets: int = 64) -> DataFrame:
+def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number each key's rows 1..n in the given order and keep them all.
 
-    Without ``split_column`` this is one window per key.  With it, keys of at
-    most ``max_group_rows`` rows are still numbered by one window task each,
-    but a key with more rows (a hot key) is split into ``buckets`` ranges of
-    ``split_column`` using approximate quantiles of that key alone; each range
-    is numbered by its own task and shifted by the row counts of the earlier
-    ranges of the same key.  ``split_column`` must be the first column of
-    ``order``, ascending with NULLs first.  The numbers equal those of one
-    window over the whole key, but no task receives a whole hot key.  The hot
-    keys, their split points and their range offsets are small tables; their
-    joins are planned as shuffle joins and adaptive execution turns them into
-    broadcasts from their measured sizes, so nothing is counted up front.
+    Rows are sorted into ranges of about equal size over all of ``keys`` and ``order``, so
+    neither a key that holds most rows nor one busy date of it comes to one task.  Each
+    range is numbered on its own; a key that began in earlier ranges continues from its
+    rows there.  That can only be the first key of a range, so these offsets are at most
+    one row per range and are sent to every task.
+
+    The ranges are stored in the shared folder, so that the counts and the numbers rest on
+    the same ones even if an executor is lost.  ``order`` should end with columns that tell
+    rows apart; rows equal in all of them are numbered in either order.
     """
-    if split_column is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = (sizes.where(F.col("__rows") > max_group_rows)
-           .select(*[F.col(k).alias(f"__h_{k}") for k in keys]))
-    fractions = [i / buckets for i in range(1, buckets)]
-    splits = (df.join(hot, _match(df, hot, keys, "__h_"), "inner")
-              .groupBy(*[F.col(k).alias(f"__s_{k}") for k in keys])
-              .agg(F.percentile_approx(split_column, fractions, 10_000).alias("__splits")))
-
-    value = F.col(split_column)
-    bucketed = (df.join(splits, _match(df, splits, keys, "__s_"), "left")
-                .withColumn("__hot", F.col("__splits").isNotNull())
-                .withColumn("__bucket", F.when(~F.col("__hot"), F.lit(0)).otherwise(
-                    F.size(F.filter("__splits", lambda s: s < value))))
-                .drop("__splits", *[f"__s_{k}" for k in keys]))
-    local = bucketed.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*keys, "__bucket").orderBy(*order)))
-
-    per_key = Window.partitionBy(*[f"__o_{k}" for k in keys]).orderBy("__o_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranges = (bucketed.where("__hot")
-              .groupBy(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__bucket").alias("__o_bucket"))
-              .agg(F.count(F.lit(1)).alias("__n")))
-    offsets = ranges.select(
-        *[f"__o_{k}" for k in keys], "__o_bucket",
-        F.coalesce(F.sum("__n").over(per_key), F.lit(0)).alias("__offset"))
-    cond = _match(local, offsets, keys, "__o_") & (local["__bucket"] == offsets["__o_bucket"])
-    joined = local.join(offsets, cond, "left")
-    number = (F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))).cast("long")
-    return joined.withColumn(name, number).drop(
-        "__local", "__bucket", "__hot", "__offset", "__o_bucket", *[f"__o_{k}" for k in keys])
-
-
-def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
-    """NULL-safe equality of ``left[k]`` and ``right[prefix + k]`` for every key."""
-    cond = None
+    ranges = store_once(df.repartitionByRange(*[F.asc_nulls_first(k) for k in keys], *order)
+                        .withColumn("__range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranges.groupBy(*keys, "__range").agg(F.count(F.lit(1)).alias("__rows"))
+               .withColumn("__offset", F.sum("__rows").over(earlier)).where("__offset is not null")
+               .select(F.col("__range").alias("__r"), "__offset", *[F.col(k).alias(f"__o_{k}") for k in keys]))
+    local = ranges.withColumn(name, F.row_number().over(Window.partitionBy("__range", *keys).orderBy(*order)))
+    same = local["__range"] == offsets["__r"]
     for k in keys:
-        term = left[k].eqNullSafe(right[f"{prefix}{k}"])
-        cond = term if cond is None else cond & term
-    return cond
+        same &= local[k].eqNullSafe(offsets[f"__o_{k}"])
+    number = (F.col(name) + F.coalesce("__offset", F.lit(0))).cast("long")
+    return local.join(F.broadcast(offsets), same, "left").select(*df.columns, number.alias(name))

@@ -34,7 +34,7 @@ from quarry.operators.relational import filter_null, union_by_name
 from quarry.operators.windows import latest_load
 from quarry.schemas import GREEN_TRIPS, PAYMENT_LOOKUP, YELLOW_TRIPS
 from quarry.sources.files import path_exists
-from quarry.sources.incremental import replace_interval
+from quarry.sources.incremental import read_interval, replace_interval
 from quarry.sources.monthly import read_monthly
 from quarry.sources.sinks import append_table
 from quarry.streaming.ingest import INGEST_RENAMES, align_for_ingest
@@ -59,6 +59,8 @@ def _ingest_schema() -> T.StructType:
 
 
 INGEST_SCHEMA = _ingest_schema()
+# Folder column of the ingestion table: the date of the pickup.
+INGEST_DAY = "pickup_day"
 
 
 # Natural key of a trip in the staging table.
@@ -103,10 +105,25 @@ def ingest_trips(spark: SparkSession, base: str, start, end,
     else:
         load = spark.createDataFrame([], schema)
     if table:
-        append_table(load, table)
+        append_table(load.withColumn(INGEST_DAY, F.to_date("pickup_datetime")), table, INGEST_DAY)
     return load
 
 
+def read_ingested(spark: SparkSession, table: str, start=None, end=None) -> DataFrame:
+    """All rows of the ingestion table, or those of the days that ``[start, end)`` touches.
+
+    Only the folders of these days are opened, however many loads the table holds.
+    """
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], INGEST_SCHEMA)
+    rows = spark.read.schema(T.StructType([*INGEST_SCHEMA.fields, T.StructField(INGEST_DAY, T.DateType())])).parquet(table)
+    if start is not None:
+        rows = rows.where(F.col(INGEST_DAY) >= F.lit(_as_date(start)))
+    if end is not None:
+        rows = rows.where(F.col(INGEST_DAY) <= F.lit(_as_date(end)))
+    return rows.select(*INGEST_SCHEMA.names)
+
+
 def _window_filter(df: DataFrame, column: str, start, end) -> DataFrame:
     c = F.col(column)
     return df.where((c >= ntz_literal(start)) & (c < ntz_literal(end)))
@@ -145,22 +162,17 @@ REPORT_CHECKS = [Q.not_null(c) for c in ("trip_date", "taxi_type", "payment_type
     Q.non_negative(c) for c in ("trip_count", "total_fare", "avg_fare")]
 
 
-def window_checks(staging: DataFrame, report: DataFrame) -> DataFrame:
-    """The staging and report checks: ``asset, check_name, violations, status``."""
-    return Q.check_report(staging, STAGING_CHECKS, asset="staging.trips").unionByName(
-        Q.check_report(report, REPORT_CHECKS, asset="reports.trips_report"))
-
-
 @dataclass(frozen=True)
 class PipelineTables:
     """Locations of the pipeline's three stored tables.
 
-    Staging and report tables are stored in one folder per ``grain`` (month by
-    default, the unit in which trip files arrive; "day" gives finer folders).
+    The ingestion table has one folder per pickup day; staging and report tables have
+    one per ``grain`` ("day", or "month" for fewer, larger folders), so a run touches only
+    the folders of its window.
     """
 
     root: str
-    grain: str = "month"
+    grain: str = "day"
 
     @property
     def ingestion(self) -> str:
@@ -192,18 +204,15 @@ def run_window(spark: SparkSession, base: str, tables: PipelineTables, start, en
                                                  asset="ingestion.payment_lookup").collect()]
     Q.enforce(checks)
     ingest_trips(spark, base, start, end, taxi_types, extracted_at, tables.ingestion)
-    ingested = spark.read.parquet(tables.ingestion) if path_exists(spark, tables.ingestion) else \
-        spark.createDataFrame([], INGEST_SCHEMA)
-    cleaned = clean_trips(ingested, payments, start, end)
+    cleaned = clean_trips(read_ingested(spark, tables.ingestion, start, end), payments, start, end)
     staging = replace_interval(cleaned, tables.staging, "pickup_datetime", start, end,
                                f"{tables.root}/_work", full_refresh, grain=tables.grain)
-    report_rows = daily_trips_report(staging, start, end)
-    report = replace_interval(report_rows, tables.report, "trip_date", start, end,
+    stored_window = read_interval(spark, tables.staging, staging.schema, "pickup_datetime", start, end, tables.grain)
+    checks += [r.asDict() for r in Q.check_report(stored_window, STAGING_CHECKS, asset="staging.trips").collect()]
+    report = replace_interval(daily_trips_report(stored_window, start, end), tables.report, "trip_date", start, end,
                               f"{tables.root}/_work", full_refresh, grain=tables.grain)
-    stored_window = _window_filter(staging, "pickup_datetime", start, end)
-    report_window = report.where((F.col("trip_date") >= F.lit(_as_date(start)))
-                                 & (F.col("trip_date") < F.lit(_as_date(end))))
-    checks += [r.asDict() for r in window_checks(stored_window, report_window).collect()]
+    report_window = read_interval(spark, tables.report, report.schema, "trip_date", start, end, tables.grain)
+    checks += [r.asDict() for r in Q.check_report(report_window, REPORT_CHECKS, asset="reports.trips_report").collect()]
     return WindowRun(staging, report, checks)
 
 

@@ -117,12 +117,12 @@ def shop_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Each staged order with item counts, cost and subtotal from its items,
     food and drink flags and its sequence number for the customer.
 
-    Numbering splits customers with very many orders by order-date ranges, so
-    one customer never lands whole in one task.
+    Numbering works on sorted ranges of orders, so neither one customer nor one
+    busy date of a customer lands whole in one task.
     """
     return sequence_number(order_summary(orders, order_items), ["customer_id"],
                            [F.asc_nulls_first("order_date"), F.asc_nulls_first("order_id")],
-                           "customer_order_number", split_column="order_date")
+                           "customer_order_number")
 
 
 def shop_customers(customers: DataFrame, orders_mart: DataFrame) -> DataFrame:

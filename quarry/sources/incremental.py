@@ -5,17 +5,15 @@ stored in one folder per day (or per month, see ``grain``) and a window is
 replaced folder by folder:
 
 1. the new rows are kept only inside ``[start, end)``;
-2. rows of the touched folders that lie outside the window (a window that
-   starts or ends inside a day or month) are read from the table and kept;
-3. kept and new rows are written to a staging table in the shared folder,
-   which also cuts the lineage (the target is rewritten from data that no
-   longer depends on it);
-4. the staged folders replace the target's folders through Spark's dynamic
-   partition overwrite, and touched folders that are now empty are removed.
+2. where the window starts or ends inside a folder, that folder's rows outside
+   the window are set aside in the shared folder, so that the table is not
+   rewritten from itself; a window that covers whole folders needs no such copy;
+3. Spark's dynamic partition overwrite replaces the folders that get rows, and
+   those that get none are removed.
 
 Rerunning a window yields the same table; adjacent windows equal one run over
-their union.  One writer per table is assumed.  Until step 4 ends the staged
-copy is kept, so an interrupted run is finished by running it again.
+their union.  One writer per table is assumed.  Rows set aside are removed only
+after the replacement, so an interrupted run is finished by running it again.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,14 +39,20 @@ def _as_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def _next(day: dt.date, grain: str) -> dt.datetime:
+    """The end of the day or month that begins on ``day``."""
+    end = day + dt.timedelta(days=1) if grain == "day" else \
+        dt.date(day.year + (day.month == 12), day.month % 12 + 1, 1)
+    return dt.datetime(end.year, end.month, end.day)
+
+
 def _touched(start: dt.datetime, end: dt.datetime, grain: str) -> list[dt.date]:
     """First days of the days or months that overlap ``[start, end)``."""
     d = start.date() if grain == "day" else dt.date(start.year, start.month, 1)
     out = []
     while dt.datetime(d.year, d.month, d.day) < end:
         out.append(d)
-        d = d + dt.timedelta(days=1) if grain == "day" else \
-            dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+        d = _next(d, grain).date()
     return out
 
 
@@ -62,8 +66,8 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
     """Replace the rows of ``target`` whose ``key`` is in ``[start, end)`` by
     the rows of ``df`` in that window; return the whole stored table.
 
-    The returned frame reads the table as it is after this call; a later
-    replace of the same table needs a fresh read.
+    ``df`` must not read ``target``.  The returned frame reads the table as it is
+    after this call; a later replace of the same table needs a fresh read.
 
     ``key`` is a timestamp or a date column.  A date key needs midnight bounds.
     ``full_refresh`` rebuilds the table from ``df`` alone.  ``grain`` ("day" or
@@ -73,13 +77,7 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
     spark = df.sparkSession
     start, end = _as_datetime(start), _as_datetime(end)
     columns = df.columns
-    k = F.col(key)
-    is_date = dict(df.dtypes)[key] == "date"
-    if is_date and (start.time() != dt.time(0) or end.time() != dt.time(0)):
-        raise ValueError("a date key needs window bounds at midnight")
-    lo = F.lit(start.date()) if is_date else ntz_literal(start)
-    hi = F.lit(end.date()) if is_date else ntz_literal(end)
-    in_window = (k >= lo) & (k < hi)
+    in_window = _within(df.schema, key, start, end)
     new_rows = df.where(in_window)
 
     if full_refresh or not path_exists(spark, target):
@@ -88,25 +86,48 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
         return _read(spark, target, columns, df.schema)
 
     days = _touched(start, end, grain)
-    current = _read(spark, target, columns, df.schema, keep_day=True)
-    kept = (current.where(F.col(DAY_COLUMN).isin(days) & ~in_window).drop(DAY_COLUMN))
-    combined = kept.unionByName(new_rows).withColumn(DAY_COLUMN, _part(key, grain))
-
-    staging = f"{staging_root.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    _by_day(combined, key).write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(staging)
-    staged = spark.read.schema(combined.schema).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY_COLUMN).parquet(target))
-
-    written = {p.rstrip("/").rsplit("/", 1)[-1] for p in list_dir(spark, staging)}
-    for d in days:
-        name = f"{DAY_COLUMN}={d.isoformat()}"
-        if name not in written:
-            delete_path(spark, f"{target.rstrip('/')}/{name}")
-    delete_path(spark, staging)
+    folders = {d: f"{target.rstrip('/')}/{DAY_COLUMN}={d.isoformat()}" for d in days}
+    before = {d: set(list_dir(spark, path)) for d, path in folders.items()}
+    cut = [d for d in {days[0], days[-1]} if before[d]
+           and not (start <= dt.datetime(d.year, d.month, d.day) and _next(d, grain) <= end)] if days else []
+    rows, aside = new_rows, None
+    if cut:
+        aside = f"{staging_root.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+        current = _read(spark, target, columns, df.schema, keep_day=True)
+        current.where(F.col(DAY_COLUMN).isin(cut) & ~in_window).select(*columns).write.parquet(aside)
+        rows = rows.unionByName(spark.read.schema(df.schema).parquet(aside))
+    (_by_day(rows.withColumn(DAY_COLUMN, _part(key, grain)), key).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(target))
+    for d, path in folders.items():
+        if before[d] and set(list_dir(spark, path)) == before[d]:
+            delete_path(spark, path)  # no rows are left in it
+    if aside:
+        delete_path(spark, aside)
     return _read(spark, target, columns, df.schema)
 
 
+def read_interval(spark: SparkSession, target: str, schema: T.StructType, key: str, start, end,
+                  grain: str = "day") -> DataFrame:
+    """Rows of a table kept by :func:`replace_interval` whose ``key`` is in ``[start, end)``.
+
+    Only the folders of that window are opened.
+    """
+    start, end = _as_datetime(start), _as_datetime(end)
+    days = _touched(start, end, grain) or [start.date()]
+    rows = _read(spark, target, schema.names, schema, keep_day=True)
+    rows = rows.where(F.col(DAY_COLUMN).between(F.lit(days[0]), F.lit(days[-1])))
+    return rows.where(_within(schema, key, start, end)).select(*schema.names)
+
+
+def _within(schema: T.StructType, key: str, start: dt.datetime, end: dt.datetime) -> Column:
+    """Whether the timestamp or date ``key`` is in ``[start, end)``."""
+    is_date = schema[key].dataType == T.DateType()
+    if is_date and (start.time() != dt.time(0) or end.time() != dt.time(0)):
+        raise ValueError("a date key needs window bounds at midnight")
+    lo, hi = (F.lit(v.date()) if is_date else ntz_literal(v) for v in (start, end))
+    return (F.col(key) >= lo) & (F.col(key) < hi)
+
+
 def _by_day(df: DataFrame, key: str) -> DataFrame:
     """Range-partition on (day, key) so each day is written by few tasks (few
     files) while a day holding many rows still spreads over several tasks."""

@@ -8,10 +8,13 @@ recomputing its lineage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import shared_root
+
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Overwrite a Parquet folder, optionally spread evenly over ``files`` files."""
@@ -46,6 +49,17 @@ def materialize_table(df: DataFrame, path: str, name: str | None = None) -> Data
     return stored
 
 
+def store_once(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder in the shared folder and return it read back.
+
+    Later steps then rest on the written rows, however often they are read and whichever
+    executors are lost.  The folder may be emptied once the final result is written.
+    """
+    path = f"{shared_root(df.sparkSession)}/quarry/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str,
                       cluster_by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Store a table in one folder per ``partition_by`` value, rows sorted by
@@ -74,7 +88,12 @@ def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str], sch
     return reader.parquet(path).select(*columns)
 
 
-def append_table(df: DataFrame, path: str) -> DataFrame:
-    """Add rows to a stored table and leave existing ones; reruns add again."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Add rows to a stored table and leave existing ones; reruns add again.
+
+    With ``partition_by``, rows go to one folder per value of that column, so readers that
+    filter on it open only the folders they need.
+    """
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("append")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

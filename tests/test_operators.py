@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pyarrow.parquet as pq
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators import aggregations as A
@@ -121,22 +124,27 @@ def test_check_report_statuses(spark):
     assert Q.check_report(empty, [Q.not_empty()]).first()["violations"] == 1
 
 
-def test_sequence_number_splits_hot_keys_without_changing_numbers(spark):
-    import random
-
+def test_sequence_number_equals_one_window_per_key(spark):
     rng = random.Random(7)
-    rows = [("hot", dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(300)), f"o{i:05d}")
-            for i in range(3000)]
-    rows += [(None, dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(30)), f"n{i:05d}")
-             for i in range(400)]
-    rows += [(f"c{i % 50}", dt.date(2024, 2, 1) + dt.timedelta(days=i % 9), f"x{i:05d}")
-             for i in range(500)]
-    rows += [("hot", None, "z00001"), ("hot", dt.date(2024, 1, 5), "o00003")]  # NULL date, tie
+    day = dt.date(2024, 1, 1)
+    rows = [("hot", day, f"o{i:05d}") for i in range(3000)]  # one busy date
+    rows += [(None, day + dt.timedelta(days=rng.randrange(30)), f"n{i:05d}") for i in range(400)]
+    rows += [(f"c{i % 50}", day + dt.timedelta(days=i % 9), f"x{i:05d}") for i in range(500)]
+    rows += [("hot", None, "z00001"), ("hot", day, "o00003")]  # NULL date, tie
+    rng.shuffle(rows)
     df = spark.createDataFrame(rows, "c string, d date, o string")
     order = [F.asc_nulls_first("d"), F.asc_nulls_first("o")]
-    plain = {(r["c"], r["o"], r["d"]): r["n"] for r in
-             W.sequence_number(df, ["c"], order, "n").collect()}
-    split = W.sequence_number(df, ["c"], order, "n", split_column="d", max_group_rows=100, buckets=8)
-    got = [(r["c"], r["o"], r["d"], r["n"]) for r in split.collect()]
-    assert len(got) == len(rows)
-    assert {(c, o, d): n for c, o, d, n in got} == plain
+    plain = df.withColumn("n", F.row_number().over(Window.partitionBy("c").orderBy(*order)))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        numbered = W.sequence_number(df, ["c"], order, "n")
+        assert sorted(numbered.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    hot = [len(pq.read_table(f)) for f in {f.removeprefix("file:") for f in numbered.inputFiles()}]
+    assert max(hot) < 1000  # the hot key's rows lie in several ranges
+    assert W.sequence_number(df.limit(0), ["c"], order, "n").count() == 0

@@ -3,12 +3,15 @@ filters pushed into the scan and pruned columns."""
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 import re
 
 import pytest
 
 from quarry.jobs import football, shop, streams, taxi
+from quarry.plans import incremental_taxi as inc
+from quarry.sources.incremental import DAY_COLUMN, read_interval
 
 # Jobs that return a lazy plan over the source tables (stored-table jobs return
 # a read-back of their output, whose plan is a plain scan).
@@ -49,7 +52,7 @@ def test_shop_order_mart_numbering_is_partitioned(spark):
 
     df = spark.createDataFrame([("c", "2024-01-01", "o")], "c string, d string, o string")
     plan = _plan(sequence_number(df.withColumn("d", F.to_date("d")), ["c"],
-                                 [F.asc_nulls_first("d"), F.asc_nulls_first("o")], "n", split_column="d"))
+                                 [F.asc_nulls_first("d"), F.asc_nulls_first("o")], "n"))
     for line in plan.splitlines():
         m = re.search(r"Window \[.*\], \[(.*?)\], \[", line)
         if m:
@@ -85,3 +88,21 @@ def test_every_job_takes_spark_and_a_folder():
                 continue
             params = list(inspect.signature(fn).parameters)
             assert params[0] == "spark", name
+
+
+def test_a_one_day_window_opens_one_day_of_folders(spark, scratch):
+    trips = spark.sql("""SELECT 1 AS VendorID, timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(id) AS
+        tpep_pickup_datetime, timestamp_ntz'2024-01-05' AS tpep_dropoff_datetime, 1 AS PULocationID,
+        2 AS DOLocationID, 5.0D AS fare_amount, 1 AS payment_type FROM range(4)""")
+    trips.write.parquet(f"{scratch}/landing/yellow_tripdata_2024-01.parquet")
+    tables = inc.PipelineTables(f"{scratch}/tables")
+    first, last = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
+    run = inc.run_window(spark, f"{scratch}/landing", tables, first, last)
+    assert run.staging.count() == run.report.count() == 1
+    assert [r["asset"] for r in run.checks if r["status"] != "pass"] == []
+    ingested = inc.read_ingested(spark, tables.ingestion, first, last)
+    stored = read_interval(spark, tables.staging, run.staging.schema, "pickup_datetime", first, last)
+    for frame, column in ((ingested, inc.INGEST_DAY), (stored, DAY_COLUMN)):
+        filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", _plan(frame)).group(1)
+        assert f"({column}" in filters and "2024-01-02" in filters
+    assert len(spark.read.parquet(tables.ingestion).inputFiles()) == 4

@@ -162,4 +162,4 @@ def test_ingest_with_no_files_gives_an_empty_load(spark, scratch):
                             table=table)
     assert load.count() == 0
     assert load.columns == [f.name for f in inc.INGEST_SCHEMA.fields]
-    assert spark.read.parquet(table).count() == 0
+    assert inc.read_ingested(spark, table).count() == 0
