@@ -11,7 +11,7 @@ from quarry.operators import relational as R
 from quarry.plans import builds, football
 from quarry.schemas import PLAYS_RAW_COLUMNS
 from quarry.session import prepare, work_dir
-from quarry.sources.files import copy_table, read_table
+from quarry.sources.files import copy_table, read_csv_raw, read_table
 from quarry.sources.sinks import materialize_table, materialize_view, write_partitioned
 
 
@@ -139,11 +139,16 @@ def plays_unexpected_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def football_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the football flow with its checks; row counts of the stored tables."""
+    """Run the football flow with its checks; row counts of its seven stored tables.
+
+    Exports hold NULL game ids and repeated plays, so failing checks are logged and block
+    no table.
+    """
     prepare(spark)
     result = builds.football_marts_build(
         land_plays(spark, data_dir), read_table(spark, data_dir, "roster"),
-        read_table(spark, data_dir, "team_seasons"), work_dir(spark, "football_marts_build", data_dir))
+        read_table(spark, data_dir, "team_seasons"), work_dir(spark, "football_marts_build", data_dir),
+        stop_on_failure=False)
     return result.row_counts(spark)
 
 
@@ -165,6 +170,19 @@ def football_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_NAME_CHECKS = [Q.not_null("name"), Q.unique("name"), Q.positive("player_count"), Q.not_empty()]
 
 
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular-season wins, losses, points and division rank of every team."""
+    prepare(spark)
+    plays, _, teams = _staged(spark, data_dir)
+    return football.season_standings(plays, football.dim_teams(teams))
+
+
+def plays_from_csv(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
+    """Land a play-by-play CSV export as an all-text table, replacing the last landing."""
+    prepare(spark)
+    return materialize_table(read_csv_raw(spark, csv_path, PLAYS_RAW_COLUMNS), table)
+
+
 def player_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the roster into the working store, count players per name and
     store the counts; the four declared checks are evaluated on the result."""

@@ -1,5 +1,5 @@
 """Shop jobs over a folder holding ``shop_customers``, ``shop_orders``,
-``shop_order_items``, ``shop_products`` and ``shop_supplies``
+``shop_order_items``, ``shop_products``, ``shop_supplies`` and ``shop_stores``
 (``<name>.parquet``).  Seeds are read with their declared schemas."""
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import quality as Q
 from quarry.plans import builds, shop
-from quarry.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, SHOP_SUPPLIES
+from quarry.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, SHOP_STORES, SHOP_SUPPLIES
 from quarry.session import prepare, work_dir
 from quarry.sources.files import table_path
 from quarry.sources.sinks import materialize_table, materialize_view
@@ -20,7 +20,7 @@ log = logging.getLogger("quarry")
 
 _SCHEMAS = {"shop_customers": SHOP_CUSTOMERS, "shop_orders": SHOP_ORDERS,
             "shop_order_items": SHOP_ORDER_ITEMS, "shop_products": SHOP_PRODUCTS,
-            "shop_supplies": SHOP_SUPPLIES}
+            "shop_supplies": SHOP_SUPPLIES, "shop_stores": SHOP_STORES}
 
 
 def read_shop(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,6 +79,35 @@ def shop_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir, "shop_supplies")
 
 
+def shop_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location mart: stores with name, tax rate and opening date, stored and replaced."""
+    prepare(spark)
+    return materialize_table(shop.shop_locations(read_shop(spark, data_dir, "shop_stores")),
+                             f"{work_dir(spark, 'shop_locations', data_dir)}/shop_locations")
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift for products found in one order."""
+    prepare(spark)
+    return shop.product_affinity(read_shop(spark, data_dir, "shop_order_items"))
+
+
+def store_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue, supply cost and gross profit per store and month."""
+    prepare(spark)
+    return shop.store_monthly_profit(*(read_shop(spark, data_dir, n) for n in (
+        "shop_orders", "shop_order_items", "shop_products", "shop_supplies", "shop_stores")))
+
+
+def shop_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key and relationship tests that the shop's check report leaves out."""
+    prepare(spark)
+    models = _models(spark, data_dir)
+    return builds.shop_key_report(
+        read_shop(spark, data_dir, "shop_customers"), models["stg_orders"], models["stg_order_items"],
+        models["shop_products"], models["shop_supplies"], read_shop(spark, data_dir, "shop_stores"))
+
+
 def shop_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-item mart with order date, product and supply cost, stored and replaced."""
     return _store(spark, data_dir, "shop_order_items")

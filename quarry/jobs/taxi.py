@@ -20,7 +20,7 @@ from quarry.plans import builds, taxi
 from quarry.schemas import FHV_TRIPS, TAXI_ZONES
 from quarry.session import prepare, work_dir
 from quarry.sources.convert import convert_csv_once, convert_months, converted_counts
-from quarry.sources.files import read_csv_inferred, read_table, table_path
+from quarry.sources.files import read_csv_inferred, read_table, sql_query, table_path
 from quarry.sources.jdbc import read_jdbc, write_jdbc
 from quarry.sources.sinks import materialize_table, materialize_view, write_parquet, write_single_file
 
@@ -90,6 +90,32 @@ def zone_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxi.zone_fare_quantiles(read_table(spark, data_dir, "yellow_trips"))
 
 
+def zone_fare_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile yellow fare per pickup zone and month."""
+    prepare(spark)
+    return taxi.zone_fare_quantiles_exact(read_table(spark, data_dir, "yellow_trips"))
+
+
+def zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups of all fleets per zone in the first half of 2024, ready for forecasting."""
+    prepare(spark)
+    green, yellow = _fleets(spark, data_dir)
+    trips = R.union_all(*[taxi.align_trip_columns(t).select("pickup_datetime", "PULocationID")
+                          for t in (yellow, green, read_table(spark, data_dir, "fhv_trips"))])
+    return taxi.zone_hourly_demand(trips, zones_seed(spark, data_dir), taxi.SPAN_START, taxi.SPAN_END)
+
+
+def route_travel_report(spark: SparkSession, data_dir: str, report: str = taxi.ROUTE_TRAVEL_REPORT) -> DataFrame:
+    """An SQL report over the yellow and green trips (``trips``) and the zone lookup (``zones``).
+
+    The default gives trips and mean duration, distance and fare per route.
+    """
+    prepare(spark)
+    green, yellow = _fleets(spark, data_dir)
+    return sql_query(spark, report, trips=taxi.tagged_trips({"green": green, "yellow": yellow}),
+                     zones=zones_seed(spark, data_dir))
+
+
 def trips_count_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips per pickup zone, largest count first."""
     prepare(spark)

@@ -12,9 +12,13 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.scalar import ColumnLike, col, ntz_literal, safe_parse_date
 
+WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 # -- projections --------------------------------------------------------------
 
@@ -51,11 +55,21 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def safe_cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Casts where a malformed value becomes NULL, in one projection.
 
-    Integer targets accept only whole numbers written as text (``'1.0'`` is
-    NULL); decimal targets accept any number.
+    Whole-number targets accept only whole numbers written as text (``'1.0'`` is
+    NULL); other numeric targets accept decimal numbers, but not what a cast would
+    also take for one, such as ``'NaN'``, ``'Infinity'`` and ``'1.5d'``.
     """
-    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
-                       for c in df.columns])
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+
+    def safe(c: str) -> Column:
+        target = T._parse_datatype_string(types[c])
+        value = F.col(c).try_cast(target)
+        if c not in texts or not isinstance(target, T.NumericType):
+            return value
+        pattern = WHOLE_NUMBER if isinstance(target, T.IntegralType) else DECIMAL_NUMBER
+        return F.when(F.col(c).rlike(pattern), value)
+
+    return df.select(*[safe(c).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
 def add_constants(df: DataFrame, **values) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import quality as Q
+from quarry.operators.relational import union_all
 from quarry.plans import football, shop, taxi
 from quarry.sources.sinks import materialize_table, materialize_view, write_partitioned
 
@@ -263,6 +264,21 @@ def shop_key_checks(customers: DataFrame, products_mart: DataFrame, supplies_mar
                 "customer_id", stg_customers, "customer_id", "orders:customer_id:relationship")])]
 
 
+def shop_key_report(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
+                    supplies: DataFrame, stores: DataFrame) -> DataFrame:
+    """Key and relationship tests of the shop's models: ``check_name, violations, status``."""
+    customer_ids = customers.select(F.col("ID").alias("customer_id"))
+    keyed = {("order_items", "order_item_id"): items, ("products", "product_id"): products,
+             ("supplies", "supply_uuid"): supplies, ("customers", "customer_id"): customer_ids,
+             ("locations", "location_id"): shop.shop_locations(stores)}
+    reports = [Q.check_report(df, [Q.not_null(c, f"{table}:{c}:not_null"), Q.unique(c, f"{table}:{c}:unique")])
+               for (table, c), df in keyed.items()]
+    for table, c, df, parent in (("order_items", "order_id", items, orders),
+                                 ("orders", "customer_id", orders, customer_ids)):
+        reports.append(Q.check_report(df, [Q.relationship(c, parent, c, f"{table}:{c}:relationship")]))
+    return union_all(*reports)
+
+
 def shop_models(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
                 supplies: DataFrame) -> dict[str, DataFrame]:
     """All shop models as lazy frames, in dependency order."""

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import clean_text, safe_parse_date, sum_or_zero, surrogate_key, week_start
 from quarry.operators.joins import role_join, unique_lookup_join
 from quarry.operators.quality import check_unique_key
+from quarry.operators.relational import safe_cast_columns
 from quarry.schemas import PLAYS_BIGINT_COLUMNS, PLAYS_DOUBLE_COLUMNS
 
 # Play types the staging model accepts; others are reported by a warning check.
@@ -31,10 +32,6 @@ FACT_CLUSTER = ["season", "possession_team", "defensive_team"]
 WEEKLY_PARTITION = "week_start_date"
 WEEKLY_CLUSTER = ["season", "team_abbr", "play_type"]
 
-_WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
-# Leaves out what a cast would also take for a number, such as "NaN", "Infinity" and "1.5d".
-_DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-
 
 def plays_typed(raw: DataFrame, bigint_columns: Sequence[str] = PLAYS_BIGINT_COLUMNS,
                 double_columns: Sequence[str] = PLAYS_DOUBLE_COLUMNS) -> DataFrame:
@@ -45,19 +42,10 @@ def plays_typed(raw: DataFrame, bigint_columns: Sequence[str] = PLAYS_BIGINT_COL
     The column lists default to the 42-column export; a wider export passes
     its own lists.  All casts happen in one projection.
     """
-    bigints, doubles = set(bigint_columns), set(double_columns)
-    cols = []
-    for c in raw.columns:
-        v = F.col(c)
-        if c in bigints:
-            cols.append(F.when(v.rlike(_WHOLE_NUMBER), v.try_cast("long")).alias(c))
-        elif c in doubles:
-            cols.append(F.when(v.rlike(_DECIMAL_NUMBER), v.try_cast("double")).alias(c))
-        elif c == "game_date":
-            cols.append(safe_parse_date(v, "yyyy-MM-dd").alias(c))
-        else:
-            cols.append(v)
-    return raw.select(*cols).where(F.col("game_date").isNotNull())
+    types = {c: "long" for c in bigint_columns} | {c: "double" for c in double_columns}
+    typed = safe_cast_columns(raw, {c: t for c, t in types.items() if c in raw.columns})
+    return (typed.withColumn("game_date", safe_parse_date("game_date", "yyyy-MM-dd"))
+            .where(F.col("game_date").isNotNull()))
 
 
 def _blank_id(c: str):
@@ -265,6 +253,37 @@ def team_game_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def season_standings(plays: DataFrame, teams: DataFrame) -> DataFrame:
+    """Regular-season record of each team with its rank in its division.
+
+    ``plays`` are staged plays, ``teams`` the team dimension.  A game's final score is the
+    largest of its plays; a game without one is left out.  Equal win rates share a rank; a
+    team without a division has none.
+    """
+    games = (plays.where((F.col("season_type") == "REG") & F.col("season").isNotNull()
+                         & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
+             .groupBy("season", "game_id", "home_team", "away_team")
+             .agg(F.max("total_home_score").alias("home"), F.max("total_away_score").alias("away"))
+             .where("home IS NOT NULL AND away IS NOT NULL"))
+    sides = games.select("season", F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("home").alias("own"), F.col("away").alias("other")),
+        F.struct(F.col("away_team").alias("team"), F.col("away").alias("own"), F.col("home").alias("other")))))
+    records = sides.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("own") > F.col("other")).alias("wins"),
+        F.count_if(F.col("own") < F.col("other")).alias("losses"),
+        F.count_if(F.col("own") == F.col("other")).alias("ties"),
+        F.sum("own").alias("points_for"), F.sum("other").alias("points_against"),
+    ).withColumn("win_rate", (F.col("wins") + F.col("ties") / 2) / F.col("games"))
+    names = (teams.groupBy("season", F.col("team_abbr").alias("team"))
+             .agg(F.min(F.struct("team_id", "team_name", "division")).alias("t"))
+             .select("season", "team", "t.team_name", "t.division"))
+    better = F.rank().over(Window.partitionBy("season", "division").orderBy(F.desc("win_rate")))
+    return records.join(names, ["season", "team"], "left").select(
+        "season", "team", "team_name", "division", "games", "wins", "losses", "ties", "points_for",
+        "points_against", "win_rate", F.when(F.col("division").isNotNull(), better).alias("division_rank"))
+
+
 def duplicate_plays(fact: DataFrame) -> DataFrame:
     """Every (game_id, play_id) found in more than one row, with its count."""
     return check_unique_key(fact, ["game_id", "play_id"])

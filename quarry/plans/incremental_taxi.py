@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 from quarry.functions import PAYMENT_LOOKUP_ROWS, ntz_literal
 from quarry.operators import quality as Q
 from quarry.operators.joins import lookup_join
-from quarry.operators.relational import filter_null, union_by_name
-from quarry.operators.windows import latest_load
+from quarry.operators.relational import filter_null, union_all, union_by_name
+from quarry.operators.windows import latest_load, sequence_number
 from quarry.schemas import GREEN_TRIPS, PAYMENT_LOOKUP, YELLOW_TRIPS
 from quarry.sources.files import path_exists
 from quarry.sources.incremental import read_interval, replace_interval
@@ -66,7 +66,9 @@ INGEST_DAY = "pickup_day"
 # Natural key of a trip in the staging table.
 TRIP_KEY = ["pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id",
             "fare_amount"]
-STAGING_COLUMNS = [*TRIP_KEY, "taxi_type", "payment_type_name"]
+STAGING_SCHEMA = T.StructType([*[INGEST_SCHEMA[c] for c in [*TRIP_KEY, "taxi_type"]],
+                               T.StructField("payment_type_name", T.StringType())])
+STAGING_COLUMNS = STAGING_SCHEMA.names
 
 
 def payment_lookup(spark: SparkSession) -> DataFrame:
@@ -182,6 +184,10 @@ class PipelineTables:
     def staging(self) -> str:
         return f"{self.root}/staging/trips"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine/trips"
+
     @property
     def report(self) -> str:
         return f"{self.root}/reports/trips_report"
@@ -216,6 +222,51 @@ def run_window(spark: SparkSession, base: str, tables: PipelineTables, start, en
     return WindowRun(staging, report, checks)
 
 
+def rejected_trips(ingested: DataFrame, payments: DataFrame) -> DataFrame:
+    """The rows that cleaning leaves out, whole, each with its ``reason``.
+
+    ``missing_field``: no dropoff, zone or fare; ``negative_fare``; ``superseded``: another
+    row of the same trip was kept, as :func:`clean_trips` chooses it.
+    """
+    missing = F.lit(False)
+    for c in ("dropoff_datetime", "pickup_location_id", "dropoff_location_id", "fare_amount"):
+        missing |= F.col(c).isNull()
+    reason = F.when(missing, "missing_field").when(F.col("fare_amount") < 0, "negative_fare")
+    judged = ingested.withColumn("reason", reason)
+    labels = payments.select(F.col("payment_type_id").alias("payment_type"), "payment_type_name")
+    complete = lookup_join(judged.where("reason IS NULL"), labels, "payment_type")
+    ranked = sequence_number(complete, TRIP_KEY, [F.desc_nulls_last("extracted_at"), F.asc_nulls_last("taxi_type"),
+                                                  F.asc_nulls_last("payment_type_name")], "place")
+    superseded = ranked.where("place > 1").withColumn("reason", F.lit("superseded"))
+    return judged.where("reason IS NOT NULL").unionByName(superseded.select(*judged.columns))
+
+
+def reconcile_load(spark: SparkSession, tables: PipelineTables, start, end) -> DataFrame:
+    """Set a window's rejected trips aside and count what became of every ingested row.
+
+    The rejected rows replace those of the window in the quarantine table.  One row per
+    fleet and pickup date: ``ingested`` rows, the rejected ones by reason, and the rows
+    ``kept`` in the staging table.  The last four add up to the first; if they don't, the
+    staging table is not that of the ingested rows.
+    """
+    ingested = _window_filter(read_ingested(spark, tables.ingestion, start, end), "pickup_datetime", start, end)
+    rejected = rejected_trips(ingested, payment_lookup(spark))
+    replace_interval(rejected, tables.quarantine, "pickup_datetime", start, end, f"{tables.root}/_work",
+                     grain=tables.grain)
+    aside = read_interval(spark, tables.quarantine, rejected.schema, "pickup_datetime", start, end, tables.grain)
+    kept = read_interval(spark, tables.staging, STAGING_SCHEMA, "pickup_datetime", start, end, tables.grain)
+    # Each table is counted on its own, and only the counts are stacked.
+    reasons = ("missing_field", "negative_fare", "superseded")
+    parts = [ingested.withColumn("outcome", F.lit("ingested")), aside.withColumn("outcome", F.col("reason")),
+             kept.withColumn("outcome", F.lit("kept"))]
+    group = ["taxi_type", "pickup_date"]
+    counts = union_all(*[p.groupBy("taxi_type", F.to_date("pickup_datetime").alias("pickup_date"), "outcome")
+                         .agg(F.count(F.lit(1)).alias("n")) for p in parts])
+    return counts.groupBy(*group).agg(*[
+        F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("n"))), F.lit(0)).alias(o)
+        for o in ("ingested", *reasons, "kept")])
+
+
 def _as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import cents_to_dollars, count_where, month_start_date, strict_surrogate_key, surrogate_key
@@ -253,6 +253,58 @@ def order_items_orphans(items: DataFrame, orders: DataFrame) -> DataFrame:
             .select("id", "order_id", "sku"))
 
 
+def product_affinity(items: DataFrame) -> DataFrame:
+    """Support, confidence and lift for every ordered pair of products found in one order.
+
+    An order's basket is its set of known products.  Equal baskets are counted before any
+    pair is formed, so the number of pairs depends on the different baskets, not on the
+    orders, and items are never joined to items.
+    """
+    baskets = (items.where(F.col("sku").isNotNull()).groupBy("order_id")
+               .agg(F.array_sort(F.collect_set("sku")).alias("basket"))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    held = baskets.select(F.explode("basket").alias("sku"), "n").groupBy("sku").agg(F.sum("n").alias("baskets"))
+    pairs = (baskets.select("basket", "n", F.posexplode("basket").alias("place", "first"))
+             .select("first", "n", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("second"))
+             .groupBy("first", "second").agg(F.sum("n").alias("baskets_together")))
+    both = pairs.select("baskets_together", F.inline(F.array(
+        F.struct(F.col("first").alias("sku_a"), F.col("second").alias("sku_b")),
+        F.struct(F.col("second").alias("sku_a"), F.col("first").alias("sku_b")))))
+    a, b = (held.select(F.col("sku").alias(f"sku_{s}"), F.col("baskets").alias(f"with_{s}")) for s in "ab")
+    total = baskets.agg(F.sum("n").alias("total"))
+    together = F.col("baskets_together")
+    return both.join(a, "sku_a").join(b, "sku_b").join(F.broadcast(total)).select(
+        "sku_a", "sku_b", "baskets_together", (together / F.col("total")).alias("support"),
+        (together / F.col("with_a")).alias("confidence"),
+        (together * F.col("total") / (F.col("with_a") * F.col("with_b"))).alias("lift"))
+
+
+def store_monthly_profit(orders: DataFrame, items: DataFrame, products: DataFrame, supplies: DataFrame,
+                         stores: DataFrame) -> DataFrame:
+    """Units, product revenue, supply cost and gross profit per store and month of order.
+
+    An order counts once; items of unknown orders are left out.  Only known products have
+    a price and a supply cost.  Items are summed per order before they meet the orders.
+    """
+    costs = supplies.groupBy("sku").agg(F.sum("cost").alias("cost"))
+    known = bounded_broadcast(products.select("sku", "price").join(costs, "sku", "left"))
+    sold = items.join(known, "sku", "left").groupBy(F.col("order_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("price").alias("price"), F.sum("cost").alias("cost"))
+    once = orders.select("id", "store_id", month_start_date("ordered_at").alias("order_month")).distinct()
+    sums = once.join(sold, "id", "left").groupBy("store_id", "order_month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("units", "price", "cost")])
+    names = bounded_broadcast(stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name")))
+
+    def dollars(cents: Column) -> Column:
+        return (cents.cast("decimal(28,0)") / F.lit(100)).cast("decimal(26,2)")
+
+    profit = F.col("price") - F.col("cost")
+    return sums.join(names, "store_id", "left").select(
+        "store_id", "order_month", "store_name", "units", dollars(F.col("price")).alias("revenue"),
+        dollars(F.col("cost")).alias("supply_cost"), dollars(profit).alias("gross_profit"),
+        F.when(F.col("price") != 0, profit / F.col("price")).alias("margin"))
+
+
 def location_monthly_revenue(orders: DataFrame) -> DataFrame:
     """Orders, distinct customers and money per store and calendar month,
     each order id counted once; money in exact dollars."""

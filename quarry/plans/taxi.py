@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import (
@@ -278,6 +278,70 @@ def zone_fare_quantiles(yellow: DataFrame, accuracy: int = 1_000) -> DataFrame:
              F.col("__q")[0].alias("median_fare"), F.col("__q")[1].alias("p90_fare"))
 
 
+def zone_fare_quantiles_exact(yellow: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile fare per pickup zone and month.
+
+    Rows are counted per fare first, then the fares are ranked by their running count, so
+    a hot zone costs no more than its number of different fares.  Both values occur in the
+    group: those at places ``ceil(n / 2)`` and ``ceil(9 n / 10)``, with NaN last.
+    """
+    group = ["PULocationID", "trip_month"]
+    per_fare = yellow.groupBy("PULocationID", month_start_date("tpep_pickup_datetime").alias("trip_month"),
+                              "fare_amount").agg(F.count(F.lit(1)).alias("n"))
+    fares = F.when(F.col("fare_amount").isNotNull(), F.col("n")).otherwise(0)
+    by_fare = Window.partitionBy(*group).orderBy(F.asc_nulls_last("fare_amount"))
+    ranked = per_fare.select(*group, "fare_amount", "n", F.sum(fares).over(by_fare).alias("place"),
+                             F.sum(fares).over(Window.partitionBy(*group)).alias("fares"))
+
+    def at(tenths: int) -> Column:
+        return F.min(F.when(F.col("place") * 10 >= F.col("fares") * tenths, F.col("fare_amount")))
+
+    return ranked.groupBy(*group).agg(F.sum("n").alias("trips"), F.max("fares").alias("fares"),
+                                      at(5).alias("median_fare"), at(9).alias("p90_fare"))
+
+
+def zone_hourly_demand(trips: DataFrame, zones: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Pickups per zone and hour in ``[start, end)``, empty hours included, with their past.
+
+    ``trips`` has ``pickup_datetime`` and ``PULocationID``.  ``pickups_week_ago`` is the value
+    168 hours earlier, ``avg_past_week`` the mean of the 168 hours before; both are NULL in
+    the first week.  Trips are counted before they meet the grid, and each zone's window
+    holds its hours only, however many trips it has.
+    """
+    week = 168
+    first = ntz_literal(start)
+    hours = int((end - start).total_seconds() // 3600)
+    hour = F.timestamp_diff("HOUR", first, F.col("pickup_datetime"))
+    counts = (trips.where((F.col("pickup_datetime") >= first) & (F.col("pickup_datetime") < ntz_literal(end)))
+              .groupBy(F.col("PULocationID").alias("locationid"), hour.alias("hour"))
+              .agg(F.count(F.lit(1)).alias("pickups")))
+    grid = zones.select("locationid", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hours - 1).cast("long"))).alias("hour"))
+    by_hour = Window.partitionBy("locationid").orderBy("hour")
+    return grid.join(counts, ["locationid", "hour"], "left").select(
+        "locationid", F.timestamp_add("HOUR", F.col("hour"), first).alias("hour_start"),
+        F.coalesce("pickups", F.lit(0)).alias("pickups"), "hour",
+    ).select(
+        "locationid", "hour_start", "pickups", F.lag("pickups", week).over(by_hour).alias("pickups_week_ago"),
+        F.when(F.col("hour") >= week, F.avg("pickups").over(by_hour.rowsBetween(-week, -1))).alias("avg_past_week"))
+
+
+# Trips between two zones, as an analyst would ask for them over the tables ``trips`` and ``zones``.
+ROUTE_TRAVEL_REPORT = """
+SELECT t.PULocationID, t.DOLocationID, f.zone AS from_zone, d.zone AS to_zone,
+       t.trips, t.avg_minutes, t.avg_distance, t.avg_fare
+FROM (
+    SELECT PULocationID, DOLocationID, count(*) AS trips,
+           avg(timestampdiff(MICROSECOND, pickup_datetime, dropoff_datetime) / 60e6D) AS avg_minutes,
+           avg(trip_distance) AS avg_distance, avg(fare_amount) AS avg_fare
+    FROM trips
+    WHERE dropoff_datetime > pickup_datetime
+    GROUP BY PULocationID, DOLocationID
+) t
+LEFT JOIN zones f ON f.locationid = t.PULocationID
+LEFT JOIN zones d ON d.locationid = t.DOLocationID
+"""
+
+
 def tip_rate_by_zone(yellow: DataFrame) -> DataFrame:
     """Total tips over total fares per pickup zone, 0 when undefined."""
     return yellow.groupBy("PULocationID").agg(

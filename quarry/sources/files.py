@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger("quarry")
@@ -53,17 +54,30 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
+# Stands for an unquoted empty field while a CSV is read, so that a quoted one stays text.
+_NO_VALUE = "\x00"
+
+
 def read_csv_raw(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Land every field as text: comma-delimited, one header row skipped,
-    quoted fields may hold newlines and doubled quotes."""
+    """Land every field of a comma-separated export as text, exactly as it was exported.
+
+    Each file starts with a header row, which names the columns in their order or the read
+    fails.  Quoted fields may hold line breaks, commas and doubled quotes; a backslash is
+    an ordinary character.  A quoted empty field is empty text, an unquoted one is NULL.  A
+    record with too few or too many fields fails the read.
+
+    As a record may span lines, a file is read by one task: a large export should come as
+    many files.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').csv(path))
+    return read_csv_typed(spark, path, schema, multiLine=True, quote='"', escape='"', nullValue=_NO_VALUE,
+                          emptyValue="", mode="FAILFAST", maxColumns=max(len(columns) + 1, 512))
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A small lookup CSV kept with the code, read with its declared schema."""
-    return read_csv_typed(spark, path, schema)
+    """A lookup or seed CSV read with its declared schema; fields may hold line breaks and quotes."""
+    text = read_csv_raw(spark, path, schema.names)
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
