@@ -2,7 +2,7 @@
 
 Small lookups (zones, payment codes, products, supplies, team seasons) are
 broadcast only after their size has been checked: :func:`bounded_broadcast`
-uses a row bound the optimizer proves, else counts at most ``max_rows + 1`` rows
+uses a row bound the optimizer proves, else fetches at most ``max_rows + 1`` rows
 of the lookup.  A lookup over the bound is joined by a shuffle, where adaptive
 execution splits skewed keys.
 """
@@ -23,13 +23,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     shuffle join.
 
     A row bound stated by the optimized plan (rows given inline, a limit, a global
-    aggregate) needs no job.  Otherwise at most ``max_rows + 1`` rows are counted.  The
-    planned size in bytes proves nothing, as it is that of compressed files; an oversized
-    side is therefore kept from Spark's own broadcast threshold too.
+    aggregate) needs no job.  Otherwise at most ``max_rows + 1`` rows are fetched, and if
+    that is all there are, these very rows are broadcast, so a lookup is computed once
+    however often it is joined.  The planned size in bytes proves nothing, as it is that of
+    compressed files; an oversized side is therefore kept from Spark's own broadcast
+    threshold too.
     """
     known = df._jdf.queryExecution().optimizedPlan().maxRows()
-    rows = known.get() if known.isDefined() and known.get() <= max_rows else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df.hint("merge")
+    if known.isDefined() and known.get() <= max_rows:
+        return F.broadcast(df)
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return df.hint("merge")
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, on: Sequence[str] | Column,

@@ -168,13 +168,14 @@ REPORT_CHECKS = [Q.not_null(c) for c in ("trip_date", "taxi_type", "payment_type
 class PipelineTables:
     """Locations of the pipeline's three stored tables.
 
-    The ingestion table has one folder per pickup day; staging and report tables have
+    The ingestion table has one folder per pickup day, the staging and quarantine tables
     one per ``grain`` ("day", or "month" for fewer, larger folders), so a run touches only
-    the folders of its window.
+    the folders of its window.  The report has a few rows a day and is kept by month.
     """
 
     root: str
     grain: str = "day"
+    report_grain: str = "month"
 
     @property
     def ingestion(self) -> str:
@@ -216,8 +217,8 @@ def run_window(spark: SparkSession, base: str, tables: PipelineTables, start, en
     stored_window = read_interval(spark, tables.staging, staging.schema, "pickup_datetime", start, end, tables.grain)
     checks += [r.asDict() for r in Q.check_report(stored_window, STAGING_CHECKS, asset="staging.trips").collect()]
     report = replace_interval(daily_trips_report(stored_window, start, end), tables.report, "trip_date", start, end,
-                              f"{tables.root}/_work", full_refresh, grain=tables.grain)
-    report_window = read_interval(spark, tables.report, report.schema, "trip_date", start, end, tables.grain)
+                              f"{tables.root}/_work", full_refresh, grain=tables.report_grain)
+    report_window = read_interval(spark, tables.report, report.schema, "trip_date", start, end, tables.report_grain)
     checks += [r.asDict() for r in Q.check_report(report_window, REPORT_CHECKS, asset="reports.trips_report").collect()]
     return WindowRun(staging, report, checks)
 

@@ -129,9 +129,9 @@ def _within(schema: T.StructType, key: str, start: dt.datetime, end: dt.datetime
 
 
 def _by_day(df: DataFrame, key: str) -> DataFrame:
-    """Range-partition on (day, key) so each day is written by few tasks (few
-    files) while a day holding many rows still spreads over several tasks."""
-    return df.repartitionByRange(F.col(DAY_COLUMN), F.col(key))
+    """Rows dealt so that each day is written by few tasks (few files) while a day
+    holding many rows still spreads over several; ``df`` is computed once."""
+    return df.hint("rebalance", DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, key)
 
 
 def _read(spark, path: str, columns, schema, keep_day: bool = False) -> DataFrame:
