@@ -10,9 +10,11 @@ corpus are at most ``1 / min_share``, whatever the corpus holds, so their counts
 broadcast.  Rarer words, and pairs that hold one, are looked up in tables partitioned by
 a 64-bit hash; ``min_share`` changes the way a count is found, not the count.
 
-Pairs are counted per document, then summed and joined to the documents' pairs.  A pair
-is no more frequent than its rarer word, so a frequent one is known beforehand: its rows
-are dealt over several partitions, and only its count is copied to each.
+The documents' pairs are shuffled by pair once, and most are counted where they meet to be
+scored.  Two kinds are counted beforehand.  A pair that holds a rare word needs that
+word's count as well.  And a pair is no more frequent than its rarer word, so a frequent
+one is known in advance: its rows are dealt over several partitions, and only its count is
+copied to each.
 
 A document without words has no score.  Rows that share an id, or have none, are scored
 as one document.
@@ -27,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
@@ -101,13 +103,20 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def places() -> dict[str, int]:
         return {w: i for i, w in enumerate(shared.value[0].to_pylist())}
 
+    def in_advance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether a pair of ids holds a rare word or may have over ``pair_rows`` rows."""
+        found = np.maximum(first, second) >= RARE_WORD
+        found[~found] = np.minimum(count[first[~found]], count[second[~found]]) >= pair_rows
+        return found
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = places()
         for batch in batches:
             ids, word, row = _words(batch.column(0), place)
             pair, n = np.unique(_pairs(word, len(ids))[row[1:] == row[:-1]], return_counts=True)
-            first, second = np.divmod(pair, max(1, len(ids)))
-            yield pa.record_batch([pa.array(ids[first]), pa.array(ids[second]), pa.array(n)],
+            first, second = (ids[i] for i in np.divmod(pair, max(1, len(ids))))
+            kept = in_advance(first, second)
+            yield pa.record_batch([pa.array(first[kept]), pa.array(second[kept]), pa.array(n[kept])],
                                   names=["first", "second", "n"])
 
     def ngrams_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,9 +143,10 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             key[~hashed] = a * size + b + at[~hashed] % parts * size**2
             # A document's own row has a negative key, which no word or pair has.
             own, none = np.arange(n), np.zeros(n + len(alone), np.int64)
+            own_key = -1 - (np.abs(batch.column(0).fill_null(0).to_numpy()) >> 1) - own
             yield pa.record_batch([
                 batch.column(0).take(pa.array(np.concatenate([own, alone // base, at]))),
-                pa.array(np.concatenate([-1 - own, ids[alone % base], key])),
+                pa.array(np.concatenate([own_key, ids[alone % base], key])),
                 pa.array(np.concatenate([none, second]), mask=np.concatenate([none == 0, ~hashed])),
                 pa.array(np.concatenate([length, times_alone, times])),
                 pa.array(np.concatenate([single, np.zeros(len(alone) + len(at))]))],
@@ -170,10 +180,20 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  .join(rare, "id").groupBy("key").agg((F.max("gain") - F.sum(F.log("n"))).alias("gain")))
     gains = frequent.unionByName(with_rare).unionByName(
         rare.select(F.col("id").alias("key"), (F.log("n") - log_total).alias("gain")))
-    return (rows.mapInArrow(ngrams_of_documents, "doc_id long, key long, second long, n long, score double")
-            .select("doc_id", F.when(F.col("second").isNull(), F.col("key")).otherwise(rare_pair("key", "second"))
-                    .alias("key"), "n", "score")
-            .join(gains, "key", "left").where("key < 0 OR gain IS NOT NULL")
+
+    ngrams = (rows.mapInArrow(ngrams_of_documents, "doc_id long, key long, second long, n long, score double")
+              .select("doc_id", F.when(F.col("second").isNull(), F.col("key")).otherwise(rare_pair("key", "second"))
+                      .alias("key"), "n", "score")
+              .withColumn("both", F.sum("n").over(Window.partitionBy("key"))))
+    # A pair of frequent words in one partition: its rows there are all that there are.
+    pair = F.when(F.col("key").between(0, size**2 - 1), F.col("key"))
+    here = F.least("n_first", "n_second") < pair_rows
+    known_gain = F.when(here, F.when(F.col("both") >= min_count, gain - F.col("log_first") - F.col("log_second"))
+                        ).otherwise(F.col("gain"))
+    return (ngrams.join(gains, "key", "left")
+            .withColumns({"first": ((pair - pair % size) / size).cast("long"), "second": pair % size})
+            .join(first, "first", "left").join(second, "second", "left")
+            .select("doc_id", "key", "n", "score", known_gain.alias("gain"))
             .groupBy("doc_id").agg(
                 F.sum(F.when(F.col("key") < 0, F.col("n")).otherwise(0)).alias("n_words"),
                 F.sum(F.col("score") + F.coalesce(F.col("gain") * F.col("n"), F.lit(0.0))).alias("total"))
