@@ -5,10 +5,9 @@ scores ``count(both) / count(first)`` if the pair occurs at least ``min_count``
 else ``backoff * count(word) / words``.  A document's score is the mean logarithm over
 its words.
 
-Every word scores by its own count.  Words that make up at least ``min_share`` of the
-corpus are at most ``1 / min_share``, whatever the corpus holds, so their counts are
-broadcast.  Rarer words, and pairs that hold one, are looked up in tables partitioned by
-a 64-bit hash; ``min_share`` changes the way a count is found, not the count.
+Every word scores by its own count.  The counts of the ``known_words`` most frequent words
+are broadcast.  Rarer words, and pairs that hold one, are looked up in tables partitioned by
+a 64-bit hash; ``known_words`` changes the way a count is found, not the count.
 
 The documents' pairs are shuffled by pair once, and most are counted where they meet to be
 scored.  Two kinds are counted beforehand.  A pair that holds a rare word needs that
@@ -85,7 +84,7 @@ def _pairs(word: np.ndarray, base: int) -> np.ndarray:
     return word[:-1] * base + word[1:]
 
 
-def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_share: float = 1e-6,
+def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", known_words: int = 200_000,
                     min_count: int = 2, backoff: float = 0.4, pair_rows: int = 1_000_000) -> DataFrame:
     """``doc_id, n_words, log_score`` per document.
 
@@ -93,8 +92,12 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     counts = word_counts(docs, text)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    is_frequent = F.col("n") >= max(2.0, total * min_share)
-    known = counts.where(is_frequent).toPandas()  # at most 1 / min_share rows
+    # Words are told apart by the magnitude of their counts, of which there are few.
+    magnitude = F.floor(F.log2("n") * 16)
+    sizes = dict(counts.where("n > 1").groupBy(magnitude).count().collect())
+    least = min((m for m in sizes if sum(k for i, k in sizes.items() if i >= m) <= known_words), default=math.inf)
+    is_frequent = (F.col("n") > 1) & (magnitude >= F.lit(least))
+    known = counts.where(is_frequent).toPandas()  # at most known_words rows
     count = known["n"].to_numpy(np.int64)
     size = max(1, len(count))
     log_total, log_backoff = math.log(max(1, total)), math.log(backoff)
@@ -141,16 +144,16 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             parts = 1 + np.minimum(count[a], count[b]) // pair_rows
             key = first.copy()
             key[~hashed] = a * size + b + at[~hashed] % parts * size**2
-            # A document's own row has a negative key, which no word or pair has.
-            own, none = np.arange(n), np.zeros(n + len(alone), np.int64)
-            own_key = -1 - (np.abs(batch.column(0).fill_null(0).to_numpy()) >> 1) - own
+            # A document's own two rows have negative keys, which no word or pair has: odd for
+            # its number of words, even for what they score alone.
+            own, none = np.arange(n), np.zeros(2 * n + len(alone), np.int64)
+            own_key = -2 * ((np.abs(batch.column(0).fill_null(0).to_numpy()) >> 3) + own) - 1
             yield pa.record_batch([
-                batch.column(0).take(pa.array(np.concatenate([own, alone // base, at]))),
-                pa.array(np.concatenate([own_key, ids[alone % base], key])),
+                batch.column(0).take(pa.array(np.concatenate([own, own, alone // base, at]))),
+                pa.array(np.concatenate([own_key, own_key - 1, ids[alone % base], key])),
                 pa.array(np.concatenate([none, second]), mask=np.concatenate([none == 0, ~hashed])),
-                pa.array(np.concatenate([length, times_alone, times])),
-                pa.array(np.concatenate([single, np.zeros(len(alone) + len(at))]))],
-                names=["doc_id", "key", "second", "n", "score"])
+                pa.array(np.concatenate([length, single, times_alone, times]).astype(float))],
+                names=["doc_id", "key", "second", "value"])
 
     def rare_pair(first: str, second: str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(first, second), 2).bitwiseOR(F.lit(RARE_PAIR))
@@ -181,10 +184,10 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     gains = frequent.unionByName(with_rare).unionByName(
         rare.select(F.col("id").alias("key"), (F.log("n") - log_total).alias("gain")))
 
-    ngrams = (rows.mapInArrow(ngrams_of_documents, "doc_id long, key long, second long, n long, score double")
+    ngrams = (rows.mapInArrow(ngrams_of_documents, "doc_id long, key long, second long, value double")
               .select("doc_id", F.when(F.col("second").isNull(), F.col("key")).otherwise(rare_pair("key", "second"))
-                      .alias("key"), "n", "score")
-              .withColumn("both", F.sum("n").over(Window.partitionBy("key"))))
+                      .alias("key"), "value")
+              .withColumn("both", F.sum("value").over(Window.partitionBy("key"))))
     # A pair of frequent words in one partition: its rows there are all that there are.
     pair = F.when(F.col("key").between(0, size**2 - 1), F.col("key"))
     here = F.least("n_first", "n_second") < pair_rows
@@ -193,9 +196,9 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return (ngrams.join(gains, "key", "left")
             .withColumns({"first": ((pair - pair % size) / size).cast("long"), "second": pair % size})
             .join(first, "first", "left").join(second, "second", "left")
-            .select("doc_id", "key", "n", "score", known_gain.alias("gain"))
-            .groupBy("doc_id").agg(
-                F.sum(F.when(F.col("key") < 0, F.col("n")).otherwise(0)).alias("n_words"),
-                F.sum(F.col("score") + F.coalesce(F.col("gain") * F.col("n"), F.lit(0.0))).alias("total"))
+            .select("doc_id", F.when((F.col("key") < 0) & (F.col("key") % 2 != 0), F.col("value")).alias("words"),
+                    F.when(F.col("key") >= 0, known_gain * F.col("value"))
+                    .when(F.col("key") % 2 == 0, F.col("value")).alias("score"))
+            .groupBy("doc_id").agg(F.sum("words").cast("long").alias("n_words"), F.sum("score").alias("total"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words"))
                     .alias("log_score")))

@@ -167,16 +167,17 @@ def test_packing_covers_every_id_once_with_little_padding(spark):
     assert padded <= 1.01 * sum(n + 1 for n in sizes)
 
 
-@pytest.mark.parametrize("min_share", [1e-6, 0.012, 1.0])
-def test_scores_match_a_plain_backoff_model(documents, min_share):
+@pytest.mark.parametrize("known_words", [200_000, 30, 0])
+@pytest.mark.parametrize("pair_rows", [1, 5, 1_000_000])
+def test_scores_match_a_plain_backoff_model(documents, known_words, pair_rows):
     # However few words count as frequent, each scores by its own count.
     texts = [*ODD, *made_up(30), "rare1 rare1 rare2 a rare2 a", "rare1 rare2 x once"]
     words = [WORD.findall((t or "").lower()) for t in texts]
     single = collections.Counter(w for x in words for w in x)
     total = sum(single.values())
     pairs = collections.Counter(p for x in words for p in zip(x, x[1:]))
-    # One row of a pair per task makes every pair a frequent one.
-    found = ngram_scores.score_documents(documents(texts), min_share=min_share, pair_rows=1).collect()
+    # One row of a pair per task makes every pair a frequent one, a million makes none.
+    found = ngram_scores.score_documents(documents(texts), known_words=known_words, pair_rows=pair_rows).collect()
     assert len(found) == len(texts)
     for r in found:
         x = words[r["doc_id"]]
