@@ -143,7 +143,12 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             a, b = first[~hashed], second[~hashed]
             parts = 1 + np.minimum(count[a], count[b]) // pair_rows
             key = first.copy()
-            key[~hashed] = a * size + b + at[~hashed] % parts * size**2
+            key[~hashed] = a * size + b + np.where(parts > 1, 1 + at[~hashed] % parts, 0) * size**2
+            # A pair counted where it is scored is taken to occur often enough; all that its
+            # score still needs then is its count.
+            here = np.flatnonzero(~hashed)[parts == 1]
+            weight = log_total - log_backoff - np.log(count[first[here]]) - np.log(count[second[here]])
+            single += np.bincount(at[here], times[here] * weight, n)
             # A document's own two rows have negative keys, which no word or pair has: odd for
             # its number of words, even for what they score alone.
             own, none = np.arange(n), np.zeros(2 * n + len(alone), np.int64)
@@ -168,7 +173,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    "pair-counts")
     # What a pair adds to the score of a second word that backs off.
     gain = F.log("both") + log_total - log_backoff
-    part = F.explode(F.sequence(F.lit(0), F.floor(F.least("n_first", "n_second") / pair_rows).cast("int")))
+    part = F.explode(F.sequence(F.lit(1), 1 + F.floor(F.least("n_first", "n_second") / pair_rows).cast("int")))
     frequent = (pairs.join(first, "first").join(second, "second")
                 .select((F.col("first") * size + F.col("second")).alias("pair"),
                         (gain - F.col("log_first") - F.col("log_second")).alias("gain"), part.alias("part"))
@@ -188,11 +193,11 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .select("doc_id", F.when(F.col("second").isNull(), F.col("key")).otherwise(rare_pair("key", "second"))
                       .alias("key"), "value")
               .withColumn("both", F.sum("value").over(Window.partitionBy("key"))))
-    # A pair of frequent words in one partition: its rows there are all that there are.
-    pair = F.when(F.col("key").between(0, size**2 - 1), F.col("key"))
-    here = F.least("n_first", "n_second") < pair_rows
-    known_gain = F.when(here, F.when(F.col("both") >= min_count, gain - F.col("log_first") - F.col("log_second"))
-                        ).otherwise(F.col("gain"))
+    # The rows of these pairs are all that there are; the few too rare ones lose their weight.
+    here = F.col("key").between(0, size**2 - 1)
+    pair = F.when(here & (F.col("both") < min_count), F.col("key"))
+    lost = F.col("log_first") + F.col("log_second") - log_total + log_backoff
+    known_gain = F.when(pair.isNotNull(), lost).when(here, F.log("both")).otherwise(F.col("gain"))
     return (ngrams.join(gains, "key", "left")
             .withColumns({"first": ((pair - pair % size) / size).cast("long"), "second": pair % size})
             .join(first, "first", "left").join(second, "second", "left")
