@@ -8,8 +8,9 @@ response with the largest page id; the other pages get revisit records that refe
 Tasks write archives into a folder that all machines share and report each once it is
 complete, so files of failed tasks are never read.
 
-A NULL page is an empty payload, and a NULL URL gives a record without a target.  Rows
-that repeat both id and payload are stored each for itself, and alike.
+A NULL page is an empty payload, and a NULL URL gives a record without a target.  A page
+without an id is always stored as a response, under an empty id.  Rows that repeat both id
+and payload are stored each for itself, and alike.  An empty table gives no archive.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from quarry.llm.storage import stored
 #: Magic number of the skippable frame that holds an archive's dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 END = b"\r\n"
+MOST_TASKS = 50_000
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload binary, "
            "payload_bytes long, payload_digest string")
 
@@ -54,15 +56,16 @@ def with_references(pages: DataFrame, page_id: str = "page_id", url: str = "url"
     return rows.join(revisits, ["page_id", "digest"], "left")
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:x-page:{page_id}>"
+def _record_id(page_id: int | None) -> str:
+    return f"<urn:x-page:{'' if page_id is None else page_id}>"
 
 
 def _page_of(record_id: str | None) -> int | None:
-    return int(record_id.rstrip(">").rpartition(":")[2]) if record_id else None
+    page_id = (record_id or "").rstrip(">").rpartition(":")[2]
+    return int(page_id) if page_id else None
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit keeps the HTTP head only, with the full payload's length."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -163,7 +166,8 @@ def read_records(source: io.RawIOBase) -> Iterator[dict]:
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """All records of the archives listed in ``path``, which lie in ``folder``."""
+    """All records of the archives listed in ``path``, which lie in ``folder``; one task per archive,
+    or for several if there are over ``MOST_TASKS``."""
     names = [field.split()[0] for field in RECORDS.split(", ")]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.string()]
 
@@ -183,4 +187,5 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield made(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(run, RECORDS)
+    tasks = min(max(1, archives.count()), MOST_TASKS)
+    return archives.select("path").repartition(tasks).mapInArrow(run, RECORDS)

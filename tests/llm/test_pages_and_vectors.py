@@ -59,6 +59,18 @@ def test_archives_give_back_every_page(spark, scratch):
         assert r["payload"] == (None if refers_to else payload)
 
 
+def test_pages_without_ids_and_empty_tables_are_archived(spark, scratch):
+    long = "<p>made up</p>" * 200
+    pages = spark.createDataFrame([(None, "u", long), (None, "v", long), (1, "w", long), (2, "w", long)],
+                                  "page_id long, url string, html string")
+    for n, table in enumerate((pages, pages.limit(0))):
+        folder = f"file://{scratch}/archives-{n}"
+        archives = warc.write_archives(warc.with_references(table), folder, "2024-01-01T00:00:00Z")
+        found = [(r["page_id"], r["record_type"], r["refers_to"]) for r in warc.read_archives(archives, folder).collect()]
+        assert sorted(found, key=repr) == ([] if n else [
+            (1, "revisit", 2), (2, "response", None), (None, "response", None), (None, "response", None)])
+
+
 def test_top_k_matches_scoring_all_rows(spark):
     rng = random.Random(7)
     rows = [(i, [rng.randint(-9, 9) + i // 50 for _ in range(6)]) for i in range(300)]
