@@ -26,7 +26,7 @@ def test_a_build_logs_failures_warnings_and_skipped_models(spark, caplog):
 def test_the_shop_build_reports_orders_of_unknown_customers(spark, sf_small, scratch):
     tables = {n: shop.read_shop(spark, sf_small, f"shop_{n}")
               for n in ("customers", "orders", "order_items", "products", "supplies")}
-    known = tables["customers"].limit(1).localCheckpoint()
+    known = spark.createDataFrame(tables["customers"].limit(1).collect(), tables["customers"].schema)
     unknown = tables["orders"].join(known, tables["orders"]["customer"] == known["ID"], "left_anti")
     want = unknown.where("customer IS NOT NULL").count()
     result = builds.shop_marts_build(*(tables | {"customers": known}).values(), root=f"file://{scratch}")
