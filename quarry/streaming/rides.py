@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +61,14 @@ class KafkaTopic:
     name: str = "rides"
 
 
-def ride_events(trips: DataFrame) -> DataFrame:
+def ride_events(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Five-field ride events: zones, distance, amount, pickup in epoch ms.
 
-    The same expression serves batch and streaming frames.
+    The same expression serves batch and streaming frames.  Trip columns named in ``keep``
+    come first.
     """
     return trips.select(
+        *keep,
         F.col("PULocationID").cast("long").alias("PULocationID"),
         F.col("DOLocationID").cast("long").alias("DOLocationID"),
         F.col("trip_distance").cast("double").alias("trip_distance"),
@@ -162,7 +164,11 @@ def read_topic(spark: SparkSession, topic: FileTopic | KafkaTopic, stream: bool
 
 def publish_stream(events: DataFrame, topic: FileTopic | KafkaTopic, checkpoint: str):
     """Start a streaming query that sends every event once to the topic."""
-    messages = ride_messages(events)
+    return publish_messages(ride_messages(events), topic, checkpoint)
+
+
+def publish_messages(messages: DataFrame, topic: FileTopic | KafkaTopic, checkpoint: str):
+    """Start a streaming query that sends every message (column ``value``) once to the topic."""
     if isinstance(topic, KafkaTopic):
         return (messages.writeStream.format("kafka")
                 .option("kafka.bootstrap.servers", topic.bootstrap_servers)
@@ -269,6 +275,43 @@ def read_first_messages(spark: SparkSession, topic: KafkaTopic, first: Mapping[i
     return decode_rides(rows.select(F.col("value").cast("string").alias("value"), "partition", "offset"), mode)
 
 
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Every message with its ``status`` and the five ride fields.
+
+    ``malformed``: the text is not one complete JSON object, and all fields are NULL.
+    ``missing_zone``: a zone is null, absent or no number.  ``ok``: all others, also those
+    without a distance or an amount.
+    """
+    value = F.col("value")
+    # A parser stops after the first object; as the only item of a list, nothing may follow it.
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    whole = F.coalesce(F.ltrim(value).startswith("{") & F.rtrim(value).endswith("}") & alone, F.lit(False))
+    ride = F.when(whole, decode_json(value, RIDE_EVENT, "PERMISSIVE"))
+    judged = messages.withColumn("__ride", ride).withColumn("__whole", whole)
+    missing = F.col("__ride.PULocationID").isNull() | F.col("__ride.DOLocationID").isNull()
+    status = F.when(~F.col("__whole"), "malformed").when(missing, "missing_zone").otherwise("ok")
+    return judged.select(*messages.columns, status.alias("status"), *[F.col(f"__ride.{f}").alias(f) for f in RIDE_FIELDS])
+
+
+def consume_with_dead_letters(spark: SparkSession, topic: FileTopic | KafkaTopic, rides: str, dead_letters: str,
+                              checkpoint: str):
+    """Start a query that stores good rides in one table and every other message in another.
+
+    The table of dead letters keeps the original text with its ``status``, so messages can
+    be mended and sent again; no message stops the stream.  Each micro-batch has a folder of
+    its own in both tables, which a replay rewrites, so a restart neither loses nor doubles
+    a message.
+    """
+    def store(batch: DataFrame, epoch: int) -> None:
+        judged = judge_messages(batch)
+        for rows, table in ((judged.where("status = 'ok'").select("partition", "offset", *RIDE_FIELDS), rides),
+                            (judged.where("status != 'ok'").select("partition", "offset", "value", "status"), dead_letters)):
+            rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={epoch}")
+
+    return (read_topic(spark, topic).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def event_log(messages: DataFrame) -> DataFrame:
     """One line per decoded message: partition, offset, zones, distance, amount."""
     return decode_rides(messages).select("partition", "offset", "PULocationID", "DOLocationID",

@@ -180,3 +180,22 @@ def test_streaks_in_any_order_of_arrival_and_after_restarts(spark, scratch, orde
         rides.keep_current(rides.busy_streaks(events), table, checkpoint).awaitTermination()
     found = [tuple(r) for r in rides.read_current(spark, table, None).collect()]
     assert len(found) == len(STREAKS) and set(found) == STREAKS
+
+
+def test_bad_messages_become_dead_letters_and_a_restart_doubles_none(spark, scratch):
+    fields = '"trip_distance": null, "total_amount": 2.5, "tpep_pickup_datetime": 3'
+    made_up = [('{"PULocationID": 1, "DOLocationID": 2, %s}' % fields, "ok"), ("{not json", "malformed"), ("", "malformed"),
+               (None, "malformed"), ("[1]", "malformed"), ('{"PULocationID": 1, "DOLocationID": 2, %s' % fields, "malformed"),
+               ('{"PULocationID": null, "DOLocationID": 2, %s}' % fields, "missing_zone"), ('{"DOLocationID": 2}', "missing_zone"),
+               ('{"PULocationID": "x", "DOLocationID": 2}', "missing_zone"), ('{"a": 1} {"a": 2}', "malformed")]
+    topic = rides.FileTopic(f"{scratch}/topic")
+    good, bad = f"{scratch}/rides", f"{scratch}/dead_letters"
+    for i in range(2):
+        rides.write_topic_batch(spark.createDataFrame([(m,) for m, _ in made_up], "value string"), i, topic)
+        for _ in range(2):
+            rides.consume_with_dead_letters(spark, topic, good, bad, f"{scratch}/checkpoint").awaitTermination()
+    found = [(r["value"], r["status"]) for r in spark.read.parquet(bad).collect()]
+    assert sorted(found, key=repr) == sorted([m for m in made_up if m[1] != "ok"] * 2, key=repr)
+    assert [tuple(r) for r in spark.read.parquet(good).select(*rides.RIDE_FIELDS).collect()] == [(1, 2, None, 2.5, 3)] * 2
+    judged = rides.judge_messages(spark.createDataFrame([made_up[5]], "value string, s string").drop("s")).first()
+    assert [judged[f] for f in rides.RIDE_FIELDS] == [None] * 5
