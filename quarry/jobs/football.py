@@ -177,6 +177,18 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return football.season_standings(plays, football.dim_teams(teams))
 
 
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per game of every team and season, corrected for its opponents."""
+    prepare(spark)
+    return football.team_ratings(_staged(spark, data_dir)[0])
+
+
+def game_drives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game's drives with their plays, yards, touchdowns and turnovers."""
+    prepare(spark)
+    return football.game_drives(_staged(spark, data_dir)[0])
+
+
 def plays_from_csv(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
     """Land a play-by-play CSV export as an all-text table, replacing the last landing."""
     prepare(spark)

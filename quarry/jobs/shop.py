@@ -92,6 +92,12 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.product_affinity(read_shop(spark, data_dir, "shop_order_items"))
 
 
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordering customer's recency, frequency and spend, each scored from 1 to 5."""
+    prepare(spark)
+    return shop.customer_value_scores(read_shop(spark, data_dir, "shop_orders"))
+
+
 def store_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue, supply cost and gross profit per store and month."""
     prepare(spark)

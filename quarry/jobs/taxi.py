@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import aggregations as A
 from quarry.operators import quality as Q
@@ -22,6 +24,7 @@ from quarry.session import prepare, work_dir
 from quarry.sources.convert import convert_csv_once, convert_months, converted_counts
 from quarry.sources.files import read_csv_inferred, read_table, sql_query, table_path
 from quarry.sources.jdbc import read_jdbc, write_jdbc
+from quarry.sources.monthly import read_layouts
 from quarry.sources.sinks import materialize_table, materialize_view, write_parquet, write_single_file
 
 
@@ -96,13 +99,34 @@ def zone_fare_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxi.zone_fare_quantiles_exact(read_table(spark, data_dir, "yellow_trips"))
 
 
+def _pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    green, yellow = _fleets(spark, data_dir)
+    return R.union_all(*[taxi.align_trip_columns(t).select("pickup_datetime", "PULocationID")
+                         for t in (yellow, green, read_table(spark, data_dir, "fhv_trips"))])
+
+
 def zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickups of all fleets per zone in the first half of 2024, ready for forecasting."""
     prepare(spark)
+    return taxi.zone_hourly_demand(_pickups(spark, data_dir), zones_seed(spark, data_dir),
+                                   taxi.SPAN_START, taxi.SPAN_END)
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected hourly pickups per zone in June 2024, learned from the months before."""
+    prepare(spark)
+    return taxi.zone_demand_forecast(_pickups(spark, data_dir), zones_seed(spark, data_dir),
+                                     taxi.SPAN_START, dt.datetime(2024, 6, 1), taxi.SPAN_END)
+
+
+def fleet_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most trips of each fleet under way at once per date, and when."""
+    prepare(spark)
     green, yellow = _fleets(spark, data_dir)
-    trips = R.union_all(*[taxi.align_trip_columns(t).select("pickup_datetime", "PULocationID")
-                          for t in (yellow, green, read_table(spark, data_dir, "fhv_trips"))])
-    return taxi.zone_hourly_demand(trips, zones_seed(spark, data_dir), taxi.SPAN_START, taxi.SPAN_END)
+    fleets = {"yellow": yellow, "green": green, "fhv": read_table(spark, data_dir, "fhv_trips")}
+    return taxi.fleet_daily_peak(R.union_all(*[
+        taxi.align_trip_columns(t).select(F.lit(fleet).alias("fleet"), "pickup_datetime", "dropoff_datetime")
+        for fleet, t in fleets.items()]))
 
 
 def route_travel_report(spark: SparkSession, data_dir: str, report: str = taxi.ROUTE_TRAVEL_REPORT) -> DataFrame:
@@ -251,6 +275,12 @@ def convert_trip_months(spark: SparkSession, raw_dir: str, out_dir: str,
     return converted_counts(spark, out_dir)
 
 
+def load_trip_layouts(spark: SparkSession, files: list[str], schema: T.StructType, table: str) -> DataFrame:
+    """Load trip files of all layouts into one table with ``schema``, replacing the last load."""
+    prepare(spark)
+    return materialize_table(read_layouts(spark, files, schema), table)
+
+
 def trips_table_load(spark: SparkSession, data_dir: str, url: str, table: str = "yellow_taxi_trips",
                      properties: dict | None = None) -> DataFrame:
     """Load the yellow trips into a relational table and read the table back.

@@ -75,3 +75,35 @@ def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         same &= local[k].eqNullSafe(offsets[f"__o_{k}"])
     number = (F.col(name) + F.coalesce("__offset", F.lit(0))).cast("long")
     return local.join(F.broadcast(offsets), same, "left").select(*df.columns, number.alias(name))
+
+
+def share_scores(df: DataFrame, scores: dict[str, str], parts: int = 5) -> DataFrame:
+    """Rate rows from 1 to ``parts`` by the share of rows with a smaller value.
+
+    ``scores`` maps a value column to the name of its score, which is 1 plus the whole part
+    of ``parts * smaller / rows``.  Equal values score alike and the smallest scores 1, as
+    does NULL, which counts as a row but is smaller than none.
+
+    Only the ``parts - 1`` values at which the score rises are looked for.  Rows are counted
+    per value first, and the counts are added up range by range of the sorted values, so no
+    task sorts all of them.
+    """
+    rows = store_once(df, "scored")
+    for column, score in scores.items():
+        ranges = store_once(rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+                            .repartitionByRange("value").withColumn("range", F.spark_partition_id()), "value-counts")
+        known = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+        # One row per range.
+        totals = ranges.groupBy("range").agg(F.sum("n").alias("all"), F.sum(known).alias("known"))
+        before = totals.select(
+            "range", F.sum("all").over(Window.partitionBy()).alias("rows"),
+            (F.sum("known").over(Window.orderBy("range")) - F.col("known")).alias("before"))
+        up_to = F.sum(known).over(Window.partitionBy("range").orderBy("value"))
+        smaller = ranges.join(F.broadcast(before), "range").select(
+            "value", "rows", (F.col("before") + up_to - known).alias("smaller"))
+        steps = smaller.agg(*[F.min(F.when(F.col("smaller") * parts >= F.col("rows") * k, F.col("value"))).alias(f"__{k}")
+                              for k in range(1, parts)])
+        reached = sum((F.coalesce(F.col(column) >= F.col(f"__{k}"), F.lit(False)).cast("int") for k in range(1, parts)),
+                      F.lit(1))
+        rows = rows.join(F.broadcast(steps)).withColumn(score, reached).drop(*steps.columns)
+    return rows

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import clean_text, safe_parse_date, sum_or_zero, surrogate_key, week_start
+from quarry.operators.aggregations import any_value_by
 from quarry.operators.joins import role_join, unique_lookup_join
 from quarry.operators.quality import check_unique_key
 from quarry.operators.relational import safe_cast_columns
@@ -253,21 +256,28 @@ def team_game_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def season_standings(plays: DataFrame, teams: DataFrame) -> DataFrame:
-    """Regular-season record of each team with its rank in its division.
+def final_scores(plays: DataFrame) -> DataFrame:
+    """``season, team, opponent, own, other``: each side of every regular-season game.
 
-    ``plays`` are staged plays, ``teams`` the team dimension.  A game's final score is the
-    largest of its plays; a game without one is left out.  Equal win rates share a rank; a
-    team without a division has none.
+    A game's final score is the largest of its plays; a game without one is left out.
     """
     games = (plays.where((F.col("season_type") == "REG") & F.col("season").isNotNull()
                          & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
              .groupBy("season", "game_id", "home_team", "away_team")
              .agg(F.max("total_home_score").alias("home"), F.max("total_away_score").alias("away"))
              .where("home IS NOT NULL AND away IS NOT NULL"))
-    sides = games.select("season", F.inline(F.array(
-        F.struct(F.col("home_team").alias("team"), F.col("home").alias("own"), F.col("away").alias("other")),
-        F.struct(F.col("away_team").alias("team"), F.col("away").alias("own"), F.col("home").alias("other")))))
+    home, away = (F.struct(F.col(f"{a}_team").alias("team"), F.col(f"{b}_team").alias("opponent"),
+                           F.col(a).alias("own"), F.col(b).alias("other")) for a, b in (("home", "away"), ("away", "home")))
+    return games.select("season", F.inline(F.array(home, away)))
+
+
+def season_standings(plays: DataFrame, teams: DataFrame) -> DataFrame:
+    """Regular-season record of each team with its rank in its division.
+
+    ``plays`` are staged plays, ``teams`` the team dimension.  Equal win rates share a rank; a
+    team without a division has none.
+    """
+    sides = final_scores(plays)
     records = sides.groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("own") > F.col("other")).alias("wins"),
@@ -317,3 +327,51 @@ def receiver_season(fact: DataFrame, players: DataFrame) -> DataFrame:
                       "targets", "receptions",
                       (F.col("receptions") / F.col("targets")).cast("double").alias("catch_rate"),
                       "receiving_yards", "receiving_touchdowns", "avg_epa")
+
+
+def team_ratings(plays: DataFrame) -> DataFrame:
+    """Points per game of each team, corrected for the opponents it met.
+
+    A rating is the team's mean margin plus the mean rating of its opponents.  These
+    equations leave one constant open for each group of teams that games link; the least
+    squares solution of smallest norm sets it so that the group's ratings add up to 0.
+
+    Games are summed per pair of teams first, so what is solved for a season has one row per
+    pair, however many plays there are.
+    """
+    pairs = final_scores(plays).groupBy("season", "team", "opponent").agg(
+        F.count(F.lit(1)).alias("games"), F.sum(F.col("own") - F.col("other")).alias("margin"))
+
+    def solve(season: pd.DataFrame) -> pd.DataFrame:
+        teams, row = np.unique(season["team"], return_inverse=True)
+        games, margin = (np.bincount(row, season[c]) for c in ("games", "margin"))
+        met = np.zeros((len(teams), len(teams)))
+        met[row, np.searchsorted(teams, season["opponent"])] = season["games"]
+        rating = np.linalg.lstsq(np.diag(games) - met, margin, rcond=None)[0]
+        return pd.DataFrame({"season": season["season"].iloc[0], "team": teams, "games": games.astype("int64"),
+                             "avg_margin": margin / games, "schedule_strength": met @ rating / games,
+                             "rating": rating})
+
+    return pairs.groupBy("season").applyInPandas(
+        solve, "season long, team string, games long, avg_margin double, schedule_strength double, rating double")
+
+
+def game_drives(plays: DataFrame) -> DataFrame:
+    """Plays, yards, touchdowns and turnovers of every drive, the unbroken possession of one team.
+
+    A drive also ends with a half; each overtime period is a half of its own.  A play that
+    was delivered more than once counts once.
+    """
+    once = any_value_by(plays, ["game_id", "play_id"], ["possession_team", "quarter", "yards_gained", "touchdown",
+                                                        "interception", "fumble_lost"])
+    half = F.when(F.col("quarter") <= 2, 1).when(F.col("quarter") <= 4, 2).otherwise(F.col("quarter"))
+    in_game = Window.partitionBy("game_id").orderBy("play_id")
+    side = F.struct("possession_team", half.alias("half"))
+    drives = (once.where(F.col("possession_team") != "")
+              .withColumn("starts", (~side.eqNullSafe(F.lag(side).over(in_game))).cast("int"))
+              .withColumn("drive_number", F.sum("starts").over(in_game)))
+    return drives.groupBy("game_id", "drive_number").agg(
+        F.min("possession_team").alias("team"), F.min("play_id").alias("first_play_id"),
+        F.max("play_id").alias("last_play_id"), F.count(F.lit(1)).alias("plays"),
+        sum_or_zero("yards_gained").alias("yards"), sum_or_zero("touchdown").alias("touchdowns"),
+        (sum_or_zero("interception") + sum_or_zero("fumble_lost")).alias("turnovers"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from quarry.functions import cents_to_dollars, count_where, month_start_date, strict_surrogate_key, surrogate_key
 from quarry.operators.joins import bounded_broadcast, summary_join
 from quarry.operators.relational import recent_records
-from quarry.operators.windows import keep_first, sequence_number
+from quarry.operators.windows import keep_first, sequence_number, share_scores
+from quarry.sources.merge import merge_rows
 
 MONEY = "decimal(16,2)"
 
@@ -319,3 +320,22 @@ def location_monthly_revenue(orders: DataFrame) -> DataFrame:
     )
     return out.withColumn("avg_order_total",
                           (F.col("order_total") / F.col("orders")).cast("double"))
+
+
+def customer_value_scores(orders: DataFrame) -> DataFrame:
+    """Customers rated from 1 to 5 by how recently, how often and for how much they ordered."""
+    once = orders.where(F.col("customer").isNotNull()).dropDuplicates(["id"])
+    customers = once.groupBy(F.col("customer").alias("customer_id")).agg(
+        F.max("ordered_at").alias("last_ordered_at"), F.count(F.lit(1)).alias("orders"),
+        _dollar_sum("order_total").alias("spend"))
+    return share_scores(customers, {"last_ordered_at": "recency_score", "orders": "frequency_score",
+                                    "spend": "spend_score"})
+
+
+def apply_order_changes(changes: DataFrame, table: str) -> DataFrame:
+    """Bring the stored order table up to date with one delivery and return it.
+
+    A delivery has the columns of the orders and ``withdrawn``; a withdrawn order may lack
+    all values but its id.
+    """
+    return merge_rows(changes, table, "id", F.date_format("ordered_at", "yyyy-MM"), "withdrawn")

@@ -325,6 +325,56 @@ def zone_hourly_demand(trips: DataFrame, zones: DataFrame, start: dt.datetime, e
         F.when(F.col("hour") >= week, F.avg("pickups").over(by_hour.rowsBetween(-week, -1))).alias("avg_past_week"))
 
 
+def zone_demand_forecast(trips: DataFrame, zones: DataFrame, start: dt.datetime, end: dt.datetime,
+                         until: dt.datetime, prior_weeks: float = 8.0) -> DataFrame:
+    """Expected pickups per zone and hour in ``[end, until)``, learned from ``[start, end)``.
+
+    Each zone expects the mean of its past pickups at the same weekday and hour.  Few weeks
+    say little about a quiet zone, so ``prior_weeks`` weeks of what the city's weekly rhythm
+    gives for the zone's overall demand are added to the mean.  Trips outside the learned
+    span have no influence.
+    """
+    slot = F.weekday("hour_start") * 24 + F.hour("hour_start")
+    past = (zone_hourly_demand(trips, zones, start, end).groupBy("locationid", slot.alias("slot"))
+            .agg(F.sum("pickups").alias("pickups"), F.count(F.lit(1)).alias("weeks")))
+    rate = F.sum("pickups") / F.sum("weeks")
+    by_zone, by_slot = (past.groupBy(c).agg(rate.alias(f"{c}_rate")) for c in ("locationid", "slot"))
+    city = past.agg(rate.alias("city_rate"))
+    prior = F.when(F.col("city_rate") > 0, F.col("locationid_rate") * F.col("slot_rate") / F.col("city_rate")).otherwise(0.0)
+    expected = (past.join(by_zone, "locationid").join(by_slot, "slot").join(F.broadcast(city))
+                .select("locationid", "slot", ((F.col("pickups") + prior_weeks * prior) / (F.col("weeks") + prior_weeks))
+                        .alias("expected_pickups")))
+    first, hours = ntz_literal(end), int((until - end).total_seconds() // 3600)
+    ahead = zones.select("locationid", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("hour")).select(
+        "locationid", F.timestamp_add("HOUR", F.col("hour"), first).alias("hour_start"))
+    return ahead.withColumn("slot", slot).join(expected, ["locationid", "slot"], "left").select(
+        "locationid", "hour_start", F.coalesce("expected_pickups", F.lit(0.0)).alias("expected_pickups"))
+
+
+def fleet_daily_peak(trips: DataFrame) -> DataFrame:
+    """Most trips under way at once per fleet and date, and the first instant with that many.
+
+    ``trips`` has ``fleet, pickup_datetime, dropoff_datetime``.  A trip counts from its pickup
+    until just before its dropoff, on every date that it touches; one that does not end after
+    it began is left out.  Starts and ends are added up per instant before a date's instants
+    are put in order, so a busy date holds no more rows than it has different instants.
+    """
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    last_date = F.to_date(dropoff - F.expr("INTERVAL '0.000001' SECOND"))
+    dated = trips.where(dropoff > pickup).select(
+        "fleet", pickup, dropoff, F.explode(F.sequence(F.to_date(pickup), last_date)).alias("trip_date"))
+    midnight, next_midnight = (d.cast("timestamp_ntz") for d in (F.col("trip_date"), F.date_add("trip_date", 1)))
+    changes = dated.select("fleet", "trip_date", F.inline(F.array(
+        F.struct(F.greatest(pickup, midnight).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.when(dropoff < next_midnight, dropoff).alias("at"), F.lit(-1).alias("change")))))
+    instants = changes.where(F.col("at").isNotNull()).groupBy("fleet", "trip_date", "at").agg(F.sum("change").alias("change"))
+    in_date = Window.partitionBy("fleet", "trip_date").orderBy("at")
+    peak = F.min(F.struct((-F.col("trips")).alias("trips"), "at"))
+    return (instants.withColumn("trips", F.sum("change").over(in_date)).groupBy("fleet", "trip_date")
+            .agg(peak.alias("peak"))
+            .select("fleet", "trip_date", (-F.col("peak.trips")).alias("peak_trips"), F.col("peak.at").alias("peak_at")))
+
+
 # Trips between two zones, as an analyst would ask for them over the tables ``trips`` and ``zones``.
 ROUTE_TRAVEL_REPORT = """
 SELECT t.PULocationID, t.DOLocationID, f.zone AS from_zone, d.zone AS to_zone,

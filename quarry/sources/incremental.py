@@ -9,7 +9,7 @@ replaced folder by folder:
    the window are set aside in the shared folder, so that the table is not
    rewritten from itself; a window that covers whole folders needs no such copy;
 3. Spark's dynamic partition overwrite replaces the folders that get rows, and
-   those that get none are removed.
+   those that get none are left empty.
 
 Rerunning a window yields the same table; adjacent windows equal one run over
 their union.  One writer per table is assumed.  Rows set aside are removed only
@@ -100,7 +100,7 @@ def replace_interval(df: DataFrame, target: str, key: str, start, end,
      .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(target))
     for d, path in folders.items():
         if before[d] and set(list_dir(spark, path)) == before[d]:
-            delete_path(spark, path)  # no rows are left in it
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
     if aside:
         delete_path(spark, aside)
     return _read(spark, target, columns, df.schema)

@@ -16,8 +16,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quarry.operators.relational import union_by_name
+from quarry.operators.relational import union_all, union_by_name
 from quarry.sources.files import path_exists
 
 log = logging.getLogger("quarry")
@@ -84,3 +85,25 @@ def existing_months(spark: SparkSession, base: str, taxi_types: Sequence[str], s
     """(fleet, month) pairs whose file exists, for reporting."""
     return [(t, m) for t in taxi_types for m in month_starts(start, end)
             if path_exists(spark, monthly_file(base, t, m))]
+
+
+def read_layouts(spark: SparkSession, paths: Sequence[str], schema: T.StructType, threads: int = 8) -> DataFrame:
+    """Files whose column names, types and columns changed over time, with one ``schema``.
+
+    Columns are matched by name whatever its case; a column that a file lacks is NULL for its
+    rows, one that ``schema`` lacks is left out.  Files of one layout are read by one scan.
+    A file that cannot be read fails the load.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths)))) as pool:
+        found = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
+    layouts: dict[str, list[str]] = {}
+    for path, layout in zip(paths, found):
+        layouts.setdefault(layout.json(), []).append(path)
+    frames = []
+    for group in layouts.values():
+        df = spark.read.parquet(*group)
+        names = {c.lower(): c for c in df.columns}
+        frames.append(df.select(*[
+            (F.col(names[f.name.lower()]) if f.name.lower() in names else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields]))
+    return union_all(*frames)

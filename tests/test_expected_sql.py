@@ -17,7 +17,7 @@ ORDERED = {"trips_count_by_zone": "count", "fare_sum_by_vendor": "total",
 
 
 def _job(name):
-    for module in ("taxi", "football", "shop", "streams"):
+    for module in ("taxi", "football", "shop", "streams", "profile"):
         mod = importlib.import_module(f"quarry.jobs.{module}")
         if hasattr(mod, name):
             return getattr(mod, name)

@@ -68,12 +68,12 @@ def test_replace_interval_laws(spark, scratch):
     again = incremental.replace_interval(part, target, "k", day + dt.timedelta(hours=6),
                                          day + dt.timedelta(hours=12), stage)
     assert _rows(again, "v") == before
-    # an emptied window leaves no old rows, and empty days disappear
+    # an emptied window leaves no old rows, and empty days hold no rows
     empty = _trips(spark, [])
     cleared = incremental.replace_interval(empty, target, "k", day + dt.timedelta(days=1),
                                            day + dt.timedelta(days=2), stage)
     assert _rows(cleared, "v") == [(0,), (12,), (18,), (100,)]
-    assert not os.path.exists(os.path.join(target, "__day=2024-01-02"))
+    assert spark.read.parquet(os.path.join(target, "__day=2024-01-02")).count() == 0
     # rows outside the window are not inserted
     outside = _trips(spark, [(day + dt.timedelta(days=5), 7)])
     kept = incremental.replace_interval(outside, target, "k", day, day + dt.timedelta(days=1), stage)
