@@ -118,11 +118,14 @@ def _bucket_links(first: np.ndarray, bucket: np.ndarray, prints: np.ndarray, max
     return _forest(a, b, n) if len(a) else (a, b)
 
 
-def near_links(prints: DataFrame, max_bits: int = 4, rows_at_once: int = 1 << 18) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int = 4, rows_at_once: int = 1 << 18,
+               block_rows: int = 1 << 14) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints within ``max_bits`` bits.
 
-    ``prints`` has one row per distinct fingerprint.  Buckets are dealt over the
-    cluster and read in order, at least ``rows_at_once`` rows or one bucket at a time.
+    ``prints`` has one row per distinct fingerprint.  A bucket of more than ``block_rows``
+    rows is cut into blocks, and every pair of its blocks becomes a bucket of its own.
+    Buckets are dealt over the cluster and read in order, at least ``rows_at_once`` rows or
+    one bucket at a time.
     """
     if max_bits == 0:
         return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
@@ -157,9 +160,17 @@ def near_links(prints: DataFrame, max_bits: int = 4, rows_at_once: int = 1 << 18
             yield links(pa.Table.from_batches(held))
 
     dealt = (prints.select("fingerprint", F.explode(F.array(*keys)).alias("k"))
-             .select("k.first", "k.bucket", "fingerprint")
+             .select("k.first", "k.bucket", "fingerprint"))
+    # At most one row for every block_rows rows, so this stays small.
+    large = (dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > block_rows)
+             .select("bucket", F.ceil(F.col("rows") / block_rows).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda other: F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)))
+    buckets = F.when(F.col("blocks").isNull(), F.array("bucket")).otherwise(pairs)
+    tiles = (dealt.join(F.broadcast(large), "bucket", "left").select("first", F.explode(buckets).alias("bucket"), "fingerprint")
              .repartition("bucket").sortWithinPartitions("bucket"))
-    return dealt.mapInArrow(run, "a long, b long")
+    return tiles.mapInArrow(run, "a long, b long")
 
 
 def _bits(column: str, low: int, width: int):

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from quarry.llm import language_id, line_dedup, ngram_scores, packing, quality_rules, simhash, tokenization
+from quarry.llm import components, language_id, line_dedup, ngram_scores, packing, quality_rules, simhash, tokenization
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -108,6 +108,45 @@ def test_every_near_pair_meets_in_a_bucket(spark, max_bits):
     assert {frozenset(x % 2**64 for x in link) for link in links} == {frozenset(p) for p in pairs}
 
 
+def test_cut_buckets_lose_no_link(spark):
+    rng = random.Random(9)
+    prints = {0}
+    while len(prints) < 400:  # one crowded region, so that buckets are large
+        prints.add(sum(1 << b for b in rng.sample(range(30), rng.randint(0, 4))))
+    near = {frozenset((a, b)) for a in prints for b in prints if a != b and (a ^ b).bit_count() <= 2}
+    df = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    assert _groups(prints, simhash.near_links(df, 2, block_rows=16).collect()) == _groups(prints, near)
+
+
+def _groups(nodes, links):
+    group = {n: n for n in nodes}
+    for link in links:
+        a, b = sorted(group[n] for n in link)
+        group = {n: a if g == b else g for n, g in group.items()}
+    return group
+
+
+@pytest.mark.parametrize("name", ["chain", "star", "forest", "none"])
+def test_components_take_few_passes(spark, monkeypatch, name):
+    rng = random.Random(3)
+    links = {"chain": [(i, i + 1) for i in range(1000)], "star": [(500, i) for i in range(1000)],
+             "forest": [(i, rng.randrange(i)) for i in range(1, 1000) if i % 50], "none": [(7, 7)]}[name]
+    passes, stored = [], components.stored
+
+    def counted(df, name):
+        passes.append(name)
+        return stored(df, name)
+
+    monkeypatch.setattr(components, "stored", counted)
+    found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    linked = [link for link in links if link[0] != link[1]]
+    want = _groups({n for link in linked for n in link}, linked)
+    assert found.keys() == want.keys()
+    pairs = {(found[n], want[n]) for n in want}
+    assert len(pairs) == len(set(found.values())) == len(set(want.values()))
+    assert passes.count("pointers") <= {"star": 2}.get(name, 12)
+
+
 def test_encoding_and_decoding_match_the_tokenizer(documents, definition):
     tokenizer = Tokenizer.from_str(definition)
     texts = [*ODD, *made_up(5), "a\x01b \x01 c", "It's 2 o'clock<|endoftext|> now, isn't it?! ́x ÀB c"]
