@@ -48,11 +48,15 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; any without an id."""
+    """The document with the smallest id of each near-duplicate group; any without an id.
+
+    Rows that share an id stay or go together.  They go only if each of them has a near
+    duplicate with a smaller id, so no text is lost.
+    """
     prepare(spark)
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns)
+    repeated = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("repeated"))
+    return docs.join(repeated.where("repeated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
