@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -10,6 +11,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 from quarry.jobs import shop, taxi
+from quarry.plans import shop as shop_plans
 
 
 def test_zone_fare_quantiles_within_rank_error(spark, sf_medium):
@@ -46,6 +48,16 @@ def test_store_daily_customers_approx_within_bound(spark, sf_medium):
         assert abs(r.customers_approx - e["customers"]) <= 0.05 * e["customers"] + 1
 
 
+def test_customers_per_store_and_day_with_missing_values(spark):
+    day = dt.datetime(2024, 1, 1, 9)
+    rows = [("a", "s", "x", day), ("a", "s", "y", day), ("a", "s", "y", day), (None, "s", "z", day),
+            ("b", None, "x", day), ("c", None, None, None), ("d", "t", None, day)]
+    orders = spark.createDataFrame(rows, "id string, store_id string, customer string, ordered_at timestamp")
+    got = shop_plans.store_daily_customers_approx(orders).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("s", day.date(), 1, 3), (None, day.date(), 1, 1), (None, None, 1, 0), ("t", day.date(), 1, 0)], key=str)
+
+
 def test_sample_rows_come_from_the_input(spark, sf_medium):
     rows = taxi.yellow_trip_sample(spark, sf_medium).collect()
     table = pq.read_table(os.path.join(sf_medium, "yellow_trips.parquet")).to_pandas()

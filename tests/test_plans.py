@@ -45,6 +45,15 @@ def test_no_python_udf_and_partitioned_windows(spark, sf_small, module, name):
             assert m.group(1).strip(), f"window without partition key: {line}"
 
 
+def test_customer_sketches_are_kept_per_store_and_day(spark, sf_small):
+    plan = _plan(shop.store_daily_customers_approx(spark, sf_small))
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct(customer" in line]
+    assert sketches
+    for line in sketches:
+        keys = re.search(r"keys=\[(.*?)\], functions", line).group(1)
+        assert not re.search(r"\bid#", keys), f"a sketch per order id: {line}"
+
+
 def test_shop_order_mart_numbering_is_partitioned(spark):
     from pyspark.sql import functions as F
 
