@@ -97,28 +97,33 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sizes = dict(counts.where("n > 1").groupBy(magnitude).count().collect())
     least = min((m for m in sizes if sum(k for i, k in sizes.items() if i >= m) <= known_words), default=math.inf)
     is_frequent = (F.col("n") > 1) & (magnitude >= F.lit(least))
-    known = counts.where(is_frequent).toPandas()  # at most known_words rows
-    count = known["n"].to_numpy(np.int64)
+    known = counts.where(is_frequent).select("word", "n").toArrow()  # at most known_words rows
+    count = known["n"].to_numpy()
     size = max(1, len(count))
     log_total, log_backoff = math.log(max(1, total)), math.log(backoff)
-    shared = docs.sparkSession.sparkContext.broadcast((pa.array(known["word"], pa.string()), count))
+    shared = docs.sparkSession.sparkContext.broadcast((pa.array(known["word"].to_pylist(), pa.string()), count))
 
     def places() -> dict[str, int]:
         return {w: i for i, w in enumerate(shared.value[0].to_pylist())}
 
-    def in_advance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def counts_of_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = shared.value[1][batch.column(0).to_numpy()]
+            yield pa.record_batch([batch.column(0), pa.array(n)], names=["id", "n"])
+
+    def in_advance(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> np.ndarray:
         """Whether a pair of ids holds a rare word or may have over ``pair_rows`` rows."""
         found = np.maximum(first, second) >= RARE_WORD
         found[~found] = np.minimum(count[first[~found]], count[second[~found]]) >= pair_rows
         return found
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = places()
+        place, count = places(), shared.value[1]
         for batch in batches:
             ids, word, row = _words(batch.column(0), place)
             pair, n = np.unique(_pairs(word, len(ids))[row[1:] == row[:-1]], return_counts=True)
             first, second = (ids[i] for i in np.divmod(pair, max(1, len(ids))))
-            kept = in_advance(first, second)
+            kept = in_advance(first, second, count)
             yield pa.record_batch([pa.array(first[kept]), pa.array(second[kept]), pa.array(n[kept])],
                                   names=["first", "second", "n"])
 
@@ -164,8 +169,9 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return F.shiftrightunsigned(F.xxhash64(first, second), 2).bitwiseOR(F.lit(RARE_PAIR))
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _normal(text).alias("text"))
-    words = docs.sparkSession.createDataFrame(
-        pa.table({"id": np.arange(len(count)), "n": count}), "id long, n long")
+    # Made from the broadcast by the tasks: rows given to Spark here would be copied into every
+    # plan that joins them.
+    words = docs.sparkSession.range(len(count)).mapInArrow(counts_of_ids, "id long, n long")
     first, second = (F.broadcast(words.select(F.col("id").alias(c), F.log("n").alias(f"log_{c}"),
                                               F.col("n").alias(f"n_{c}"))) for c in ("first", "second"))
     pairs = stored(rows.select("text").mapInArrow(count_pairs, "first long, second long, n long")

@@ -230,6 +230,14 @@ def test_scores_match_a_plain_backoff_model(documents, known_words, pair_rows):
         assert r["log_score"] is None if not x else math.isclose(r["log_score"], score / len(x))
 
 
+def test_scoring_plan_holds_no_rows(documents, spark, tmp_path):
+    # Rows given to a plan are copied in the session's own memory by every join that uses them.
+    documents(made_up(20)).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    plan = ngram_scores.score_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation" not in plan and "LogicalRDD" not in plan
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rows = [(t, lang) for lang, letters in (("l1", "abcde"), ("l2", "defgh"), ("l3", "каво"))
             for t in made_up(60, 40, letters=letters)]
