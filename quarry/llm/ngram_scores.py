@@ -6,14 +6,16 @@ else ``backoff * count(word) / words``.  A document's score is the mean logarith
 its words.
 
 Every word scores by its own count.  The counts of the ``known_words`` most frequent words
-are broadcast.  Rarer words, and pairs that hold one, are looked up in tables partitioned by
-a 64-bit hash; ``known_words`` changes the way a count is found, not the count.
+are broadcast.  Rarer words are told apart by a 64-bit hash and counted where their pairs
+meet; ``known_words`` changes the way a count is found, not the count.
 
-The documents' pairs are shuffled by pair once, and most are counted where they meet to be
-scored.  Two kinds are counted beforehand.  A pair that holds a rare word needs that
-word's count as well.  And a pair is no more frequent than its rarer word, so a frequent
-one is known in advance: its rows are dealt over several partitions, and only its count is
-copied to each.
+The documents' pairs are shuffled once and counted where they meet to be scored.  They are
+dealt over parts by their words, and the pairs that some documents send to one part travel
+as one row of packed numbers.  A pair that holds a rare word goes to the part of that word,
+which therefore sees the word's every occurrence; a pair of two rare words goes to both
+parts, each of which scores what depends on its own word.  Only a pair with ``pair_rows``
+occurrences or more, of which there are few, is counted beforehand and scored without a
+shuffle, so that no part is much larger than the others.
 
 A document without words has no score.  Rows that share an id, or have none, are scored
 as one document.
@@ -28,14 +30,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
 from quarry.llm.text import WHITE_SPACE
 
-#: Ids of rare words start at the first, keys of pairs that hold one at the second.
-RARE_WORD, RARE_PAIR = 1 << 61, 1 << 62
+#: Ids of rare words start here.
+RARE_WORD = 1 << 61
+#: Spreads the ids of words over all 64 bits.
+MIX = -7046029254386353131
+#: Words of documents per part, about.
+PART_ROWS = 1_000_000
+#: Columns of packed numbers.
+PACKED = ("doc", "times", "score", "pair", "rare", "beside")
 
 
 def _normal(text: str) -> Column:
@@ -59,17 +67,6 @@ def _rare_id(word: str) -> int:
     return RARE_WORD | xxhash.xxh64_intdigest(word) >> 3
 
 
-def _rare_counts(counts: DataFrame) -> DataFrame:
-    """``id, n`` of rare words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array([_rare_id(w) for w in batch.column(0).to_pylist()], pa.int64())
-            yield pa.record_batch([ids, batch.column(1)], names=["id", "n"])
-
-    return counts.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-
-
 def _words(texts: pa.Array, place: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of the distinct words; for every word, its place among them and the text it is from."""
     split = pc.ascii_split_whitespace(texts)
@@ -79,16 +76,45 @@ def _words(texts: pa.Array, place: dict[str, int]) -> tuple[np.ndarray, np.ndarr
     return np.array(ids, np.int64), coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(texts)), length)
 
 
-def _pairs(word: np.ndarray, base: int) -> np.ndarray:
-    """Every word but the last with its follower, as one number."""
-    return word[:-1] * base + word[1:]
+def _blocks(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values from each edge to the next."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _joined(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(b.as_buffer(), kind) for b in blocks)])
+
+
+def _sums(key: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the place of every key among them, and the sum of each one's times."""
+    distinct, place = np.unique(key, return_inverse=True)
+    return distinct, place, np.bincount(place, times, len(distinct))
+
+
+def _frequent_pairs(texts: DataFrame, words: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of these words that occur ``least`` times or more, as numbers in order, and their counts."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = pc.ascii_split_whitespace(batch.column(0))
+            word = pc.index_in(split.flatten(), shared.value).fill_null(-1).to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(batch)), np.diff(split.offsets.to_numpy()))
+            both = (word[:-1] >= 0) & (word[1:] >= 0) & (row[1:] == row[:-1])
+            pair, n = np.unique(word[:-1][both] * len(shared.value) + word[1:][both], return_counts=True)
+            yield pa.record_batch([pair, n], names=["pair", "n"])
+
+    found = (texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= least).orderBy("pair").toArrow())
+    return found["pair"].to_numpy(), found["n"].to_numpy()
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", known_words: int = 200_000,
                     min_count: int = 2, backoff: float = 0.4, pair_rows: int = 1_000_000) -> DataFrame:
     """``doc_id, n_words, log_score`` per document.
 
-    The rows of one pair are spread so that about ``pair_rows`` of them meet in a task.
+    Fewer than ``pair_rows`` rows of one pair meet in a task.
     """
     counts = word_counts(docs, text)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -96,120 +122,112 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     magnitude = F.floor(F.log2("n") * 16)
     sizes = dict(counts.where("n > 1").groupBy(magnitude).count().collect())
     least = min((m for m in sizes if sum(k for i, k in sizes.items() if i >= m) <= known_words), default=math.inf)
-    is_frequent = (F.col("n") > 1) & (magnitude >= F.lit(least))
-    known = counts.where(is_frequent).select("word", "n").toArrow()  # at most known_words rows
-    count = known["n"].to_numpy()
-    size = max(1, len(count))
+    known = counts.where((F.col("n") > 1) & (magnitude >= F.lit(least))).toArrow()  # at most known_words rows
+    known_word, count = pa.array(known["word"].to_pylist(), pa.string()), known["n"].to_numpy()
     log_total, log_backoff = math.log(max(1, total)), math.log(backoff)
-    shared = docs.sparkSession.sparkContext.broadcast((pa.array(known["word"].to_pylist(), pa.string()), count))
-
-    def places() -> dict[str, int]:
-        return {w: i for i, w in enumerate(shared.value[0].to_pylist())}
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _normal(text).alias("text"))
 
-    def counts_of_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A pair of known words is the number first * base + second. Its remainder by the number of
+    # parts is its part, which depends on both words, and its quotient fits 32 bits.
+    parts = 1 + max(total // PART_ROWS, len(count) ** 2 >> 31)
+    base = max(1, len(count) + (1 - len(count)) % parts)
+    # A pair is no more frequent than its rarer word.
+    often = np.flatnonzero(count >= pair_rows)
+    frequent, frequent_n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(often):
+        pair, frequent_n = _frequent_pairs(rows.select("text"), known_word.take(pa.array(often)),
+                                           max(pair_rows, min_count))
+        frequent = often[pair // len(often)] * base + often[pair % len(often)]
+    shared = docs.sparkSession.sparkContext.broadcast((known_word, np.log(count), frequent, np.log(frequent_n)))
+
+    def pairs_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_word, log_count, frequent, log_frequent = shared.value
+        place = {w: i for i, w in enumerate(known_word.to_pylist())}
         for batch in batches:
-            n = shared.value[1][batch.column(0).to_numpy()]
-            yield pa.record_batch([batch.column(0), pa.array(n)], names=["id", "n"])
+            doc, no_id = batch.column(0).fill_null(0).to_numpy(), batch.column(0).is_null().to_numpy(False)
+
+            def packed(part: np.ndarray, at: np.ndarray, times: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+                """One row per part; ``at`` is the document of each value."""
+                order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+                part = part[order]
+                edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+                # The complement, which is negative, marks rows without an id.
+                values |= {"doc": doc[at], "times": np.where(no_id[at], ~times, times).astype(np.int32)}
+                blocks = {c: _blocks(v[order], edges) for c, v in values.items()}
+                none = pa.nulls(len(edges) - 1, pa.binary())
+                return pa.record_batch({"part": pa.array(part[edges[:-1]])} | {c: blocks.get(c, none) for c in PACKED})
 
-    def in_advance(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Whether a pair of ids holds a rare word or may have over ``pair_rows`` rows."""
-        found = np.maximum(first, second) >= RARE_WORD
-        found[~found] = np.minimum(count[first[~found]], count[second[~found]]) >= pair_rows
-        return found
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, count = places(), shared.value[1]
-        for batch in batches:
-            ids, word, row = _words(batch.column(0), place)
-            pair, n = np.unique(_pairs(word, len(ids))[row[1:] == row[:-1]], return_counts=True)
-            first, second = (ids[i] for i in np.divmod(pair, max(1, len(ids))))
-            kept = in_advance(first, second, count)
-            yield pa.record_batch([pa.array(first[kept]), pa.array(second[kept]), pa.array(n[kept])],
-                                  names=["first", "second", "n"])
-
-    def ngrams_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, count = places(), shared.value[1]
-        for batch in batches:
-            n = len(batch)
             ids, word, row = _words(batch.column(1), place)
-            length = np.bincount(row, minlength=n)
-            rare = ids >= RARE_WORD
-            log_share = np.zeros(len(ids))
-            log_share[~rare] = np.log(count[ids[~rare]]) - log_total
-            # What every word scores when it backs off, less the shares of rare words; the
-            # first of a document always does.
-            single = np.bincount(row, log_share[word] + log_backoff, n) - np.where(length > 0, log_backoff, 0)
-            base = max(1, len(ids))
-            alone, times_alone = np.unique((row * base + word)[rare[word]], return_counts=True)
-            both, times = np.unique((row[1:] * base**2 + _pairs(word, base))[row[1:] == row[:-1]], return_counts=True)
-            at, pair = np.divmod(both, base**2)
-            first, second = ids[pair // base], ids[pair % base]
-            hashed = np.maximum(first, second) >= RARE_WORD
-            a, b = first[~hashed], second[~hashed]
-            parts = 1 + np.minimum(count[a], count[b]) // pair_rows
-            key = first.copy()
-            key[~hashed] = a * size + b + np.where(parts > 1, 1 + at[~hashed] % parts, 0) * size**2
-            # A pair counted where it is scored is taken to occur often enough; all that its
-            # score still needs then is its count.
-            here = np.flatnonzero(~hashed)[parts == 1]
-            weight = log_total - log_backoff - np.log(count[first[here]]) - np.log(count[second[here]])
-            single += np.bincount(at[here], times[here] * weight, n)
-            # A document's own two rows have negative keys, which no word or pair has: odd for
-            # its number of words, even for what they score alone.
-            own, none = np.arange(n), np.zeros(2 * n + len(alone), np.int64)
-            own_key = -2 * ((np.abs(batch.column(0).fill_null(0).to_numpy()) >> 3) + own) - 1
-            yield pa.record_batch([
-                batch.column(0).take(pa.array(np.concatenate([own, own, alone // base, at]))),
-                pa.array(np.concatenate([own_key, own_key - 1, ids[alone % base], key])),
-                pa.array(np.concatenate([none, second]), mask=np.concatenate([none == 0, ~hashed])),
-                pa.array(np.concatenate([length, single, times_alone, times]).astype(float))],
-                names=["doc_id", "key", "second", "value"])
-
-    def rare_pair(first: str, second: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(first, second), 2).bitwiseOR(F.lit(RARE_PAIR))
-
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _normal(text).alias("text"))
-    # Made from the broadcast by the tasks: rows given to Spark here would be copied into every
-    # plan that joins them.
-    words = docs.sparkSession.range(len(count)).mapInArrow(counts_of_ids, "id long, n long")
-    first, second = (F.broadcast(words.select(F.col("id").alias(c), F.log("n").alias(f"log_{c}"),
-                                              F.col("n").alias(f"n_{c}"))) for c in ("first", "second"))
-    pairs = stored(rows.select("text").mapInArrow(count_pairs, "first long, second long, n long")
-                   .groupBy("first", "second").agg(F.sum("n").alias("both")).where(F.col("both") >= min_count),
-                   "pair-counts")
-    # What a pair adds to the score of a second word that backs off.
-    gain = F.log("both") + log_total - log_backoff
-    part = F.explode(F.sequence(F.lit(1), 1 + F.floor(F.least("n_first", "n_second") / pair_rows).cast("int")))
-    frequent = (pairs.join(first, "first").join(second, "second")
-                .select((F.col("first") * size + F.col("second")).alias("pair"),
-                        (gain - F.col("log_first") - F.col("log_second")).alias("gain"), part.alias("part"))
-                .select((F.col("pair") + F.col("part") * F.lit(size**2).cast("long")).alias("key"), "gain"))
-    rare = _rare_counts(counts.where(~is_frequent))
-    rare_words = F.filter(F.array("first", "second"), lambda w: w >= RARE_WORD)
-    with_rare = (pairs.where(F.greatest("first", "second") >= RARE_WORD)
-                 .join(first, "first", "left").join(second, "second", "left")
-                 .select(rare_pair("first", "second").alias("key"), F.explode(rare_words).alias("id"),
-                         (gain - F.coalesce("log_first", F.lit(0.0)) - F.coalesce("log_second", F.lit(0.0)))
-                         .alias("gain"))
-                 .join(rare, "id").groupBy("key").agg((F.max("gain") - F.sum(F.log("n"))).alias("gain")))
-    gains = frequent.unionByName(with_rare).unionByName(
-        rare.select(F.col("id").alias("key"), (F.log("n") - log_total).alias("gain")))
-
-    ngrams = (rows.mapInArrow(ngrams_of_documents, "doc_id long, key long, second long, value double")
-              .select("doc_id", F.when(F.col("second").isNull(), F.col("key")).otherwise(rare_pair("key", "second"))
-                      .alias("key"), "value")
-              .withColumn("both", F.sum("value").over(Window.partitionBy("key"))))
-    # The rows of these pairs are all that there are; the few too rare ones lose their weight.
-    here = F.col("key").between(0, size**2 - 1)
-    pair = F.when(here & (F.col("both") < min_count), F.col("key"))
-    lost = F.col("log_first") + F.col("log_second") - log_total + log_backoff
-    known_gain = F.when(pair.isNotNull(), lost).when(here, F.log("both")).otherwise(F.col("gain"))
-    return (ngrams.join(gains, "key", "left")
-            .withColumns({"first": ((pair - pair % size) / size).cast("long"), "second": pair % size})
-            .join(first, "first", "left").join(second, "second", "left")
-            .select("doc_id", F.when((F.col("key") < 0) & (F.col("key") % 2 != 0), F.col("value")).alias("words"),
-                    F.when(F.col("key") >= 0, known_gain * F.col("value"))
-                    .when(F.col("key") % 2 == 0, F.col("value")).alias("score"))
-            .groupBy("doc_id").agg(F.sum("words").cast("long").alias("n_words"), F.sum("score").alias("total"))
+            size = max(1, len(ids))
+            pair = row[1:] * size**2 + word[:-1] * size + word[1:]
+            pair, times = np.unique(pair[row[1:] == row[:-1]], return_counts=True)
+            at, pair = np.divmod(pair, size**2)
+            first, second = (ids[i] for i in np.divmod(pair, size))
+            start = np.flatnonzero(np.diff(row, prepend=-1))
+            start_at, start = row[start], ids[word[start]]
+
+            # What a document scores without the pairs that are still to be counted.
+            score = np.zeros(len(batch))
+            is_known = start < RARE_WORD
+            score[start_at[is_known]] = log_count[start[is_known]] - log_total
+            is_known = np.maximum(first, second) < RARE_WORD
+            key, key_at, key_times = first[is_known] * base + second[is_known], at[is_known], times[is_known]
+            if len(frequent):
+                found = np.minimum(np.searchsorted(frequent, key), len(frequent) - 1)
+                done = frequent[found] == key
+                gain = log_frequent[found[done]] - log_count[key[done] // base]
+                score += np.bincount(key_at[done], key_times[done] * gain, len(batch))
+                key, key_at, key_times = key[~done], key_at[~done], key_times[~done]
+            length = np.bincount(row, minlength=len(batch))
+            yield packed(np.full(len(batch), len(word) % parts), np.arange(len(batch)), length, score=score)
+            yield packed(key % parts, key_at, key_times, pair=(key // parts).astype(np.uint32))
+
+            # Rare words, each with twice the word beside it, plus one if that one follows; -2 if
+            # the rare word begins its document.
+            a, b, c = (np.flatnonzero(w >= RARE_WORD) for w in (first, second, start))
+            rare = np.concatenate([first[a], second[b], start[c]])
+            beside = np.concatenate([second[a] * 2 + 1, first[b] * 2, np.full(len(c), -2)])
+            yield packed(rare % parts, np.concatenate([at[a], at[b], start_at[c]]),
+                         np.concatenate([times[a], times[b], np.ones(len(c), np.int64)]), rare=rare, beside=beside)
+
+    def scores_of_part(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        log_count = shared.value[1]
+
+        def scored(n: np.ndarray, log_first: np.ndarray, log_second: np.ndarray) -> np.ndarray:
+            return np.where(n >= min_count, np.log(n) - log_first, log_backoff + log_second - log_total)
+
+        kinds = alone, pairs, rare = [rows.filter(rows[c].is_valid()) for c in ("score", "pair", "rare")]
+        times = [_joined(k["times"], np.int32) for k in kinds]
+        no_id = np.concatenate(times) < 0
+        length, pair_times, rare_times = (np.maximum(t, ~t) for t in times)
+
+        pair, place, n = _sums(_joined(pairs["pair"], np.uint32), pair_times)
+        first, second = np.divmod(pair.astype(np.int64) * parts + part[0].as_py(), base)
+        pair_score = scored(n, log_count[first], log_count[second])[place] * pair_times
+
+        word, beside = _joined(rare["rare"], np.int64), _joined(rare["beside"], np.int64)
+        other, is_first = beside >> 1, beside % 2 == 1
+        # Every occurrence of a word either follows another word or begins a document.
+        _, place, n = _sums(word, rare_times * ~is_first)
+        log_word, log_other = np.log(n)[place], np.zeros(len(word))
+        is_known = (other >= 0) & (other < RARE_WORD)
+        log_other[is_known] = log_count[other[is_known]]
+        _, place, n = _sums(word * MIX + beside, rare_times)
+        n = n[place]
+        rare_score = scored(n, np.where(is_first, log_word, log_other), np.where(is_first, log_other, log_word))
+        # Two rare words are scored in the part of the one whose count the score takes.
+        rare_score[~is_known & ((n >= min_count) != is_first)] = 0
+        rare_score[other < 0] = log_word[other < 0] - log_total
+
+        # Spark adds up a document's rows. Sums made here would be one per part, and parts grow in number.
+        doc = np.concatenate([_joined(k["doc"], np.int64) for k in kinds])
+        score = np.concatenate([_joined(alone["score"], np.float64), pair_score, rare_score * rare_times])
+        words = np.concatenate([length, np.zeros(len(doc) - len(length), np.int64)])
+        return pa.table({"doc_id": pa.array(doc, mask=no_id), "words": words, "score": score})
+
+    packed = ", ".join(f"{c} binary" for c in PACKED)
+    return (rows.mapInArrow(pairs_of_documents, f"part long, {packed}")
+            .groupBy("part").applyInArrow(scores_of_part, "doc_id long, words long, score double")
+            .groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("score").alias("total"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words"))
                     .alias("log_score")))

@@ -238,6 +238,32 @@ def test_scoring_plan_holds_no_rows(documents, spark, tmp_path):
     assert "LocalRelation" not in plan and "LogicalRDD" not in plan
 
 
+@pytest.mark.parametrize("known_words", [200_000, 30])
+def test_scores_do_not_depend_on_the_number_of_parts(spark, monkeypatch, known_words):
+    # Texts made up for the test; some rows share an id or have none.
+    texts = [*made_up(40), "rare1 rare1 rare2 a rare2 a", "rare1 rare2 x once", "", None]
+    ids = [None if i % 7 == 0 else i // 2 for i in range(len(texts))]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+
+    def scores():
+        found = ngram_scores.score_documents(docs, known_words=known_words).collect()
+        assert len(found) == len(set(ids))
+        return {r["doc_id"]: (r["n_words"], r["log_score"]) for r in found}
+
+    together = scores()
+    monkeypatch.setattr(ngram_scores, "PART_ROWS", 50)
+    apart = scores()
+    assert together.keys() == apart.keys() == set(ids)
+    for i, (n, score) in together.items():
+        assert apart[i][0] == n and apart[i][1] == (score and pytest.approx(score))
+
+
+def test_scoring_sorts_and_joins_no_row_per_pair(documents):
+    # A row for every pair of every document makes most of the work, as pairs outnumber documents by far.
+    plan = ngram_scores.score_documents(documents(made_up(20)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rows = [(t, lang) for lang, letters in (("l1", "abcde"), ("l2", "defgh"), ("l3", "каво"))
             for t in made_up(60, 40, letters=letters)]
