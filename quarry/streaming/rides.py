@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -301,12 +302,19 @@ def consume_with_dead_letters(spark: SparkSession, topic: FileTopic | KafkaTopic
     be mended and sent again; no message stops the stream.  Each micro-batch has a folder of
     its own in both tables, which a replay rewrites, so a restart neither loses nor doubles
     a message.
+
+    A micro-batch is read and judged once for both tables.  Meanwhile the executors keep it
+    on disk, not in memory, and the text only of messages that are not passed on.
     """
     def store(batch: DataFrame, epoch: int) -> None:
-        judged = judge_messages(batch)
-        for rows, table in ((judged.where("status = 'ok'").select("partition", "offset", *RIDE_FIELDS), rides),
-                            (judged.where("status != 'ok'").select("partition", "offset", "value", "status"), dead_letters)):
-            rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={epoch}")
+        text = F.when(F.col("status") != "ok", F.col("value"))
+        judged = judge_messages(batch).withColumn("value", text).persist(StorageLevel.DISK_ONLY)
+        try:
+            for rows, table in ((judged.where("status = 'ok'").select("partition", "offset", *RIDE_FIELDS), rides),
+                                (judged.where("status != 'ok'").select("partition", "offset", "value", "status"), dead_letters)):
+                rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={epoch}")
+        finally:
+            judged.unpersist()
 
     return (read_topic(spark, topic).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -199,3 +199,19 @@ def test_bad_messages_become_dead_letters_and_a_restart_doubles_none(spark, scra
     assert [tuple(r) for r in spark.read.parquet(good).select(*rides.RIDE_FIELDS).collect()] == [(1, 2, None, 2.5, 3)] * 2
     judged = rides.judge_messages(spark.createDataFrame([made_up[5]], "value string, s string").drop("s")).first()
     assert [judged[f] for f in rides.RIDE_FIELDS] == [None] * 5
+
+
+def test_each_message_is_read_once_for_both_tables(spark, scratch):
+    # Made-up messages: good rides, one without a zone, one cut off and one without text.
+    rides_sent = ['{"PULocationID": %d, "DOLocationID": 2}' % i for i in range(20)]
+    sent = [*rides_sent, rides_sent[0], '{"DOLocationID": 2}', '{"PULocationID": 1', None]
+    topic = rides.FileTopic(f"{scratch}/topic")
+    rides.write_topic_batch(spark.createDataFrame([(m,) for m in sent], "value string"), 0, topic)
+    good, bad = f"{scratch}/rides", f"{scratch}/dead_letters"
+    query = rides.consume_with_dead_letters(spark, topic, good, bad, f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(sent)
+    assert sorted(r["PULocationID"] for r in spark.read.parquet(good).collect()) == [0, *range(20)]
+    assert {(r["value"], r["status"]) for r in spark.read.parquet(bad).collect()} == {
+        (sent[-3], "missing_zone"), (sent[-2], "malformed"), (None, "malformed")}
+    assert spark.read.parquet(good).columns == ["partition", "offset", *rides.RIDE_FIELDS, "batch"]
