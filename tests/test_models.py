@@ -65,6 +65,35 @@ def test_orders_count_food_and_drink(spark):
     assert got["o3"] == (None, None, None, None, None, 1)  # no items: NULL measures
 
 
+def test_orders_are_joined_once_to_be_numbered(spark, monkeypatch):
+    first, last = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [("o1", "st", "c1", 100, 0, 100, last), ("o1", "st", "c1", 100, 0, 100, last),  # a repeated order
+            ("o2", "st", "c1", 50, 0, 50, first), ("o3", "st", None, 50, 0, 50, last), ("o4", "st", None, 50, 0, 50, first)]
+    items = spark.createDataFrame(
+        [("o1", "p1", True, False), ("o1", "p2", None, True), (None, "p1", True, False)],
+        "order_id string, product_id string, is_food_item boolean, is_drink_item boolean").selectExpr(
+        "*", "1.50BD as product_price", "0.50BD as supply_cost")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def counted_summary(*tables, summary=shop.order_summary):
+        joined = summary(*tables)
+        return joined.mapInArrow(counted, joined.schema)
+
+    monkeypatch.setattr(shop, "order_summary", counted_summary)
+    orders = shop.stg_orders(spark.createDataFrame(rows, S.SHOP_ORDERS))
+    mart = shop.shop_orders(orders, items)
+    assert computed.value == len(rows)
+    got = sorted(mart.select("order_id", "customer_order_number", "count_order_items", "order_items_subtotal").collect())
+    assert [tuple(r) for r in got] == [("o1", 2, 2, D("3.00")), ("o1", 3, 2, D("3.00")), ("o2", 1, None, None),
+                                       ("o3", 2, None, None), ("o4", 1, None, None)]
+    assert mart.columns[:len(orders.columns)] == orders.columns and mart.columns[-1] == "customer_order_number"
+
+
 def test_customers_without_orders_are_new(spark):
     customers = spark.createDataFrame([("c1", "Ann"), ("c2", "Bo")], S.SHOP_CUSTOMERS)
     orders = shop.stg_orders(spark.createDataFrame(
